@@ -61,6 +61,6 @@ def ingest_lines(lines: DataFrame, output: str, labelled: bool) -> Ingested:
         return Ingested(stored, write_table(ledger, f"{folder}/files"))
 
 
-def ingest_folder(spark: SparkSession, uploads: str, output: str, labelled: bool) -> Ingested:
+def ingest_folder(spark: SparkSession, uploads: str, output: str, labelled: bool = False) -> Ingested:
     """Load all CSV files below a folder, as :func:`ingest_lines` does."""
     return ingest_lines(read_upload_folder(spark, uploads), output, labelled)

@@ -52,6 +52,7 @@ def cluster_churn_rates(subscribers: DataFrame, clusters: int = CLUSTERS, seed:
             predictionCol="cluster_id",
             maxIter=_MAX_ITERATIONS,
             tol=_SETTLED_WITHIN,
+            solver="row",
             seed=seed,
         ).fit(points)
         points, customers = model.transform(points), model.transform(customers)

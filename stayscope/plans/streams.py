@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.jobs.preparation import learn_vocabulary
 from stayscope.plans.scoring import trained_store
-from stayscope.schema import TABLES
 from stayscope.session import new_workspace
 from stayscope.sources.tables import read_table, table_path
 from stayscope.streaming.customers import start_scoring, start_unseen_monitor
-from stayscope.streaming.runtime import read_appended, read_summary, stream_parquet
+from stayscope.streaming.runtime import read_appended, read_summary
 from stayscope.streaming.scores import start_daily_risk, start_outcome_matching, start_retention_alerts
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, table), TABLES[table])
-
-
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per streamed request, equal to the batch job's with the same saved model."""
     store, output = trained_store(spark, data_dir), new_workspace(spark)
-    start_scoring(_stream(spark, data_dir, "score_requests"), store, output).awaitTermination()
+    start_scoring(spark, table_path(data_dir, "score_requests"), store, output).awaitTermination()
     return read_appended(spark, output)
 
 
@@ -27,21 +22,21 @@ def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and column, the share of streamed requests with a value that training never saw."""
     state, output = new_workspace(spark), new_workspace(spark)
     learn_vocabulary(read_table(spark, data_dir, "subscribers"), state)
-    start_unseen_monitor(_stream(spark, data_dir, "score_requests"), state, output).awaitTermination()
+    start_unseen_monitor(spark, table_path(data_dir, "score_requests"), state, output).awaitTermination()
     return read_summary(spark, output)
 
 
 def stream_retention_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one alert for each streamed score that the conservative blend flags."""
     output = new_workspace(spark)
-    start_retention_alerts(_stream(spark, data_dir, "live_scores"), output).awaitTermination()
+    start_retention_alerts(spark, table_path(data_dir, "live_scores"), output).awaitTermination()
     return read_appended(spark, output)
 
 
 def stream_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table of streamed tree scores per day and risk level."""
     output = new_workspace(spark)
-    start_daily_risk(_stream(spark, data_dir, "live_scores"), output).awaitTermination()
+    start_daily_risk(spark, table_path(data_dir, "live_scores"), output).awaitTermination()
     return read_summary(spark, output)
 
 

@@ -17,12 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "stayscope") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

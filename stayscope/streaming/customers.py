@@ -1,6 +1,6 @@
 """Streaming jobs on arriving customer records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.cleaning import utc_date
@@ -10,19 +10,24 @@ from stayscope.jobs.scoring import predictions
 from stayscope.models.store import load_model
 from stayscope.operators.cleaning import clean
 from stayscope.operators.reshape import stack
-from stayscope.schema import MODEL_CATEGORIES
-from stayscope.streaming.runtime import append_rows, keep_summary
+from stayscope.schema import MODEL_CATEGORIES, SCORE_REQUESTS
+from stayscope.streaming.runtime import append_rows, keep_summary, stream_parquet
 
 
-def start_scoring(requests: DataFrame, store: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start_scoring(
+    spark: SparkSession, requests: str, store: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append one prediction per request, from the tree model that is the latest when the job starts."""
-    return append_rows(predictions(requests, load_model(requests.sparkSession, store, "tree")), output, interval)
+    model = load_model(spark, store, "tree")
+    return append_rows(predictions(stream_parquet(spark, requests, SCORE_REQUESTS), model), output, interval)
 
 
-def start_unseen_monitor(requests: DataFrame, state: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start_unseen_monitor(
+    spark: SparkSession, requests: str, state: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep, per day and category column, the share of requests with a value that training never saw."""
-    vocabulary = load_vocabulary(requests.sparkSession, state, MODEL_CATEGORIES)
-    flags = vocabulary.only_unseen(clean(requests)).selectExpr(
+    vocabulary = load_vocabulary(spark, state, MODEL_CATEGORIES)
+    flags = vocabulary.only_unseen(clean(stream_parquet(spark, requests, SCORE_REQUESTS))).selectExpr(
         "request_id",
         f"{utc_date('requested_at')} AS request_date",
         *(f"{name} IS NOT NULL AS {name}" for name in MODEL_CATEGORIES),

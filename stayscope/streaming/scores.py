@@ -26,7 +26,8 @@ _LANES = 256
 
 
 def start_retention_alerts(
-    scores: DataFrame,
+    spark: SparkSession,
+    scores: str,
     output: str,
     interval: str | None = None,
     rule: str = RECOMMENDED_RULE,
@@ -34,7 +35,7 @@ def start_retention_alerts(
 ) -> StreamingQuery:
     """Append one alert per score that the blend flags. Only alerts enter the job's state."""
     alerts = (
-        with_ensemble_decision(scores, rule, threshold)
+        with_ensemble_decision(stream_parquet(spark, scores, LIVE_SCORES), rule, threshold)
         .where("customer_id IS NOT NULL AND predicted_churn = 1")
         .select("score_id", "customer_id", "scored_at", "churn_probability", "confidence", "risk_level")
     )
@@ -42,11 +43,15 @@ def start_retention_alerts(
 
 
 def start_daily_risk(
-    scores: DataFrame, output: str, interval: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession, scores: str, output: str, interval: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamingQuery:
     """Keep the number of tree scores per UTC day and risk level."""
-    levels = scores.where(is_probability("p_tree")).selectExpr(
-        "score_id", "p_tree", f"{utc_date('scored_at')} AS score_date", f"{risk_level('p_tree', threshold)} AS risk_level"
+    usable = stream_parquet(spark, scores, LIVE_SCORES).where(is_probability("p_tree"))
+    levels = usable.selectExpr(
+        "score_id",
+        "p_tree",
+        f"{utc_date('scored_at')} AS score_date",
+        f"{risk_level('p_tree', threshold)} AS risk_level",
     )
     daily = aggregate(levels.dropDuplicates(["score_id"]), ["score_date", "risk_level"], risk_level_figures(threshold))
     return keep_summary(daily, output, interval)

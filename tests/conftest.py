@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stayscope.session import CHECKPOINT_SETTING
+from tests.builders import awkward_tables, customer, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,20 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def barren_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Three equal subscribers of one class, and nothing in any other table."""
+    subscribers = [customer(name, monthly_charges=0.5) for name in "abc"]
+    return write_data_dir(tmp_path_factory.mktemp("barren"), {"subscribers": subscribers})
