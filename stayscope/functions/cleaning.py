@@ -3,10 +3,10 @@
 from stayscope.functions.expressions import text
 
 MISSING_CATEGORY = "0"
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 # Spark's own cast is more lenient than decimal text: it also takes 'NaN', '1d' and '0x1p3'.
 _DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
-_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def is_finite(number: str) -> str:
@@ -62,7 +62,7 @@ def outcome_label(value: str) -> str:
 
 def period_number(timestamp: str, days: int) -> str:
     """Which period of ``days`` days since 1970 holds the instant, whatever the session's time zone."""
-    micros, width = f"unix_micros({timestamp})", days * _MICROSECONDS_PER_DAY
+    micros, width = f"unix_micros({timestamp})", days * MICROSECONDS_PER_DAY
     return f"int(({micros} - pmod({micros}, {width})) div {width})"
 
 

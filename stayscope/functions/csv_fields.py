@@ -1,11 +1,13 @@
 """Strict splitting of one-line CSV records.
 
 Spark's CSV reader repairs bad quoting silently and needs one column order for all files. Uploads
-need neither: a damaged line must be noticed, and every file brings its own header.
+allow neither: a damaged line must be noticed, and every file brings its own header.
 """
 
-# A quoted or bare RFC 4180 field. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The inside of a quoted and of a bare RFC 4180 field. Possessive quantifiers keep long fields off
+# the regex engine's stack.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_BARE = '[^",]*+'
 
 
 def without_byte_order_mark(line: str) -> str:
@@ -14,10 +16,14 @@ def without_byte_order_mark(line: str) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The record's fields without their quotes, or null if it is badly quoted."""
-    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    """The record's fields without their enclosing quotes, or null if it is badly quoted."""
+    record = f"concat({line}, ',')"
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
-            THEN transform(regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1), field -> {unquoted})
-        END"""
+        WHEN {record} RLIKE r'\A(?:"{_QUOTED}",|{_BARE},)++\z'
+            THEN regexp_extract_all({record}, r'"?+((?<="){_QUOTED}|{_BARE})"?+,', 1) END"""
+
+
+def field_text(fields: str, position: str) -> str:
+    """One of those fields with its doubled quotes undone; null if it is empty or absent."""
+    return f"""nullif(replace(get({fields}, {position}), '""', '"'), '')"""

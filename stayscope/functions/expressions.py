@@ -22,10 +22,15 @@ def text(value: str) -> str:
 
 
 def texts(values: Iterable[str]) -> str:
-    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    """Comma-separated string literals, for ``IN (...)``."""
     return ", ".join(text(value) for value in values)
 
 
+def text_array(values: Iterable[str]) -> str:
+    """An array of string literals, which may be empty."""
+    return f"CAST(array({texts(values)}) AS ARRAY<STRING>)"
+
+
 def quoted(name: str) -> str:
     """A column name as an identifier."""
     return "`" + name.replace("`", "``") + "`"

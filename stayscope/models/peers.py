@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from stayscope.functions.cleaning import finite_or_zero
-from stayscope.functions.expressions import aggregate, double, text, with_columns
+from stayscope.functions.expressions import aggregate, double, text_array, with_columns
 from stayscope.operators.quantiles import exact_quantile
 from stayscope.session import run_together
 
@@ -42,9 +42,8 @@ class PeerMeans:
 
     def transform(self, featured: DataFrame) -> DataFrame:
         """Add ``spend_vs_peer`` and ``tenure_vs_peer``. An unseen bundle is compared with everyone."""
-        peer_charges = double(self.charges)
-        for bundle, mean in self.bundle_charges.items():
-            peer_charges = f"IF(service_bundle = {text(bundle)}, {double(mean)}, {peer_charges})"
+        means = ", ".join(map(double, [self.charges, *self.bundle_charges.values()]))
+        peer_charges = f"array({means})[int(array_position({text_array(self.bundle_charges)}, service_bundle))]"
         return with_columns(
             featured,
             {

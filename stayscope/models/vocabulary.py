@@ -25,6 +25,11 @@ def _code(column: str) -> str:
     return f"_{column}_code"
 
 
+def _code_map(values: Sequence[str]) -> str:
+    entries = ", ".join(f"{text(value)}, {code}" for code, value in enumerate(values))
+    return f"CAST(map({entries}) AS MAP<STRING, INT>)"
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Each column's distinct values, numbered from 0 in Unicode code point order.
@@ -57,17 +62,23 @@ class Vocabulary:
 
     def _with_codes(self, frame: DataFrame) -> DataFrame:
         """Add a code column for each text column, null where the value was never seen."""
-        coded, expressions = frame, {}
+        coded, inlined = frame, [column for column in self.columns if column in self._inlined]
+        if inlined:
+            # One lookup for all columns: separate ones would make the stage's generated method too
+            # long for the JVM to compile, and the stage several times slower.
+            maps = ", ".join(_code_map(self._inlined[column]) for column in inlined)
+            lookup = f"zip_with(array({', '.join(inlined)}), array({maps}), (value, codes) -> codes[value])"
+            coded = with_columns(
+                with_columns(coded, {"_codes": lookup}),
+                {_code(column): f"get(_codes, {position})" for position, column in enumerate(inlined)},
+            )
         for column in self.columns:
-            if column in self._inlined:
-                cases = " ".join(f"WHEN {text(value)} THEN {code}" for code, value in enumerate(self._inlined[column]))
-                expressions[_code(column)] = f"CASE {column} {cases} END" if cases else "int(NULL)"
-            else:
+            if column not in inlined:
                 codes = self.table.where(f"column_name = {text(column)}").selectExpr(
                     f"category AS {column}", f"code AS {_code(column)}"
                 )
                 coded = lookup_join(coded, codes, column, source=frame)
-        return with_columns(coded, expressions)
+        return coded
 
     def encode(self, frame: DataFrame, count_unseen_in: str | None = None) -> DataFrame:
         """Replace each text by its code, or by 0 if unseen; optionally count a row's unseen values."""

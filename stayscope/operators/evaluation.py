@@ -15,6 +15,7 @@ from stayscope.functions.metrics import RATES, confusion_counts, row_log_loss
 from stayscope.operators.ordering import SLICE, running_totals, sum_before, with_slices
 from stayscope.operators.reshape import stack
 
+_SCORE_BANDS = 1024
 _CLASS_SIZES = {"churners": "count_if(actual_churn = 1)", "stayers": "count_if(actual_churn = 0)"}
 
 
@@ -58,9 +59,11 @@ def _pairs_won(keys: Sequence[str]) -> str:
 
 def _auc_with_sums(scores: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """The exact AUC, and the totals of further expressions over the class counts of each score."""
-    slice_keys = [*keys, SLICE]
+    slice_keys = [SLICE, *keys]
     totals = {name: f"sum({name})" for name in ("churners", "stayers", "won", *sums)}
     counts = with_slices(aggregate(scores, [*keys, "score"], _CLASS_SIZES), [*keys, "score"])
+    # Many small windows sort faster and spread more evenly than one per task.
+    counts = with_columns(counts, {SLICE: f"bigint({SLICE}) * {_SCORE_BANDS + 1} + floor(score * {_SCORE_BANDS})"})
     slices = aggregate(with_columns(counts, {"won": _pairs_won(slice_keys), **sums}), slice_keys, totals)
     across = with_columns(slices, {"won": f"won + double(churners) * {sum_before('stayers', keys, SLICE)}"})
     return aggregate(across, keys, totals).selectExpr(

@@ -48,8 +48,15 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
-    Rows that tie on ``order`` stay in one slice, so count repeated values before calling this.
+    Rows that tie on ``order`` stay in one slice, so count repeated values before calling this. Such
+    counts often turn out to be a single partition, which needs no slicing.
     """
+    frame = materialize(frame)
+    if frame.rdd.getNumPartitions() <= 1:
+        before = {f"{amount}_before": sum_before(amount, keys, ", ".join(order)) for amount in amounts}
+        totals = {f"{amount}_total": f"sum({amount}) {over(keys)}" for amount in amounts}
+        return with_columns(frame.coalesce(1), before | totals)
+
     sliced = materialize(with_slices(frame, [*keys, *order]))
     slice_keys = [*keys, SLICE]
     summaries = aggregate(sliced, slice_keys, {amount: f"sum({amount})" for amount in amounts}).selectExpr(

@@ -1,13 +1,11 @@
 """Checking and parsing the numbered lines of uploaded CSV files against a declared schema."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.cleaning import has_training_label, is_finite, parse_decimal, parse_integer
-from stayscope.functions.csv_fields import csv_fields, without_byte_order_mark
-from stayscope.functions.expressions import aggregate, named, texts, with_columns
+from stayscope.functions.csv_fields import csv_fields, field_text, without_byte_order_mark
+from stayscope.functions.expressions import aggregate, named, text, text_array, with_columns
 from stayscope.operators.joins import lookup_join
 from stayscope.schema import CUSTOMERS, SUBSCRIBERS, Schema
 
@@ -15,10 +13,6 @@ LABELLED_FOLDER = "raw/"
 UNLABELLED_FOLDER = "new/"
 
 
-def _names(columns: Iterable[str]) -> str:
-    return f"array({texts(columns)})"
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, with its fields in ``header``. A badly quoted header has none."""
     latest_start = lines.groupBy("file_path").agg(F.min("line_no").alias("start")).agg(F.max("start")).scalar()
@@ -45,7 +39,7 @@ def check_files(lines: DataFrame, labelled_folder: str = LABELLED_FOLDER) -> Dat
     Lines are counted by their number of fields first, so the join with the headers is small.
     """
     widths = lines.selectExpr("file_path", f"array_size({csv_fields('line_text')}) AS width")
-    required = f"IF(startswith(file_path, {texts([labelled_folder])}), {_names(SUBSCRIBERS)}, {_names(CUSTOMERS)})"
+    required = f"IF(startswith(file_path, {text(labelled_folder)}), {text_array(SUBSCRIBERS)}, {text_array(CUSTOMERS)})"
     headers = file_headers(lines).selectExpr(
         "file_path",
         *named(_header_faults(required)),
@@ -73,14 +67,14 @@ def file_layouts(lines: DataFrame, schema: Schema) -> DataFrame:
     """Where each file keeps the declared columns, or in ``file_fault`` why it is rejected."""
     faults = ", ".join(
         f"concat('{name.replace('_', ' ')}: ', nullif({names}, ''))"
-        for name, names in _header_faults(_names(schema)).items()
+        for name, names in _header_faults(text_array(schema)).items()
     )
     return file_headers(lines).selectExpr(
         "file_path",
         "header_line",
         "header_text",
         "size(header) AS width",
-        f"transform({_names(schema)}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"transform({text_array(schema)}, name -> int(array_position(header, name)) - 1) AS positions",
         f"nullif(concat_ws('; ', {faults}), '') AS file_fault",
     )
 
@@ -94,10 +88,9 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, schema: Schema) -> DataFra
         lookup_join(lines, layouts.drop("header_text"), "file_path")
         .where("line_no IS DISTINCT FROM header_line")
         .selectExpr("*", f"{csv_fields('line_text')} AS fields")
+        .selectExpr("*", f"transform(positions, position -> {field_text('fields', 'position')}) AS cells")
     )
-    values = with_columns(
-        split, {name: f"nullif(get(fields, positions[{index}]), '')" for index, name in enumerate(schema)}
-    )
+    values = with_columns(split, {name: f"get(cells, {index})" for index, name in enumerate(schema)})
     numbers = [name for name, kind in schema.items() if kind != "string"]
     parsed = with_columns(
         values,

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.errors import SchemaError
-from stayscope.functions.expressions import quoted
+from stayscope.functions.expressions import quoted, with_columns
 from stayscope.schema import TABLES, Schema, ddl
 
 # RFC 4180 quoting, with padding and line breaks inside values kept as they are.
@@ -33,9 +33,8 @@ def conform(frame: DataFrame, schema: Schema, what: str = "the input", key: Sequ
     schema = {name: found[name] for name in key} | dict(schema)
     if list(found.items()) == list(schema.items()):
         return frame
-    return frame.selectExpr(
-        *(f"try_cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
-    )
+    casts = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in schema.items() if found[name] != kind}
+    return with_columns(frame.selectExpr(*map(quoted, schema)), casts)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,29 +11,45 @@ from stayscope.models.store import load_model
 from stayscope.operators.cleaning import clean
 from stayscope.operators.reshape import stack
 from stayscope.schema import MODEL_CATEGORIES, SCORE_REQUESTS
-from stayscope.streaming.runtime import append_rows, keep_summary, stream_parquet
+from stayscope.streaming.runtime import append_rows, expiring, keep_summary, stream_parquet
+
+_DELIVERY = ["request_id", "requested_at"]
+
+
+def _requests(spark: SparkSession, path: str, lateness: str | None) -> DataFrame:
+    return expiring(stream_parquet(spark, path, SCORE_REQUESTS), "requested_at", lateness)
 
 
 def start_scoring(
-    spark: SparkSession, requests: str, store: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    requests: str,
+    store: str,
+    output: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Append one prediction per request, from the tree model that is the latest when the job starts."""
-    model = load_model(spark, store, "tree")
-    return append_rows(predictions(stream_parquet(spark, requests, SCORE_REQUESTS), model), output, interval)
+    scored = predictions(_requests(spark, requests, lateness), load_model(spark, store, "tree"), _DELIVERY)
+    return append_rows(scored.drop("requested_at"), output, interval)
 
 
 def start_unseen_monitor(
-    spark: SparkSession, requests: str, state: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    requests: str,
+    state: str,
+    output: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep, per day and category column, the share of requests with a value that training never saw."""
     vocabulary = load_vocabulary(spark, state, MODEL_CATEGORIES)
-    flags = vocabulary.only_unseen(clean(stream_parquet(spark, requests, SCORE_REQUESTS))).selectExpr(
-        "request_id",
+    flags = vocabulary.only_unseen(clean(_requests(spark, requests, lateness))).selectExpr(
+        *_DELIVERY,
         f"{utc_date('requested_at')} AS request_date",
         *(f"{name} IS NOT NULL AS {name}" for name in MODEL_CATEGORIES),
     )
     daily = aggregate(
-        flags.dropDuplicates(["request_id"]),
+        flags.dropDuplicates(_DELIVERY),
         ["request_date"],
         {"requests": "count(*)"} | {name: f"count_if({name})" for name in MODEL_CATEGORIES},
     )

@@ -3,6 +3,9 @@
 A job keeps its checkpoint in ``<output>/checkpoint`` and its result in ``<output>/table``. Without
 an ``interval`` it works through everything that has arrived and stops; with one, such as
 ``"1 minute"``, it keeps running.
+
+By default a row counts however late it comes, so a job remembers every key it has seen. Where the
+source bounds the delay, a ``lateness`` such as ``"14 days"`` lets older state expire instead.
 """
 
 import posixpath
@@ -18,12 +21,13 @@ from stayscope.sources.outputs import publish, read_output, read_stored
 
 _BATCH_BYTES_PER_TASK = 64 * 2**20
 
-# Rows count however late they come, so state cannot expire by a watermark and belongs on disk.
+# The state holds an entry per row, which belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,6 +45,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return paced_reader(spark).schema(ddl(schema)).parquet(path)
 
 
+def expiring(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
+    """Let state keyed by the event time expire after ``lateness``, if one is given."""
+    return stream.withWatermark(event_time, lateness) if lateness else stream
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a job. It keeps its state in RocksDB unless the session has chosen another store."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.blending import RECOMMENDED_RULE
-from stayscope.functions.cleaning import period_number, utc_date
+from stayscope.functions.cleaning import MICROSECONDS_PER_DAY, period_number, utc_date
 from stayscope.functions.decisions import DEFAULT_THRESHOLD, is_flagged, is_probability, risk_level, verdict_columns
 from stayscope.functions.expressions import aggregate, with_columns
 from stayscope.operators.joins import every_lane, hot_keys, own_lane
@@ -17,43 +17,55 @@ from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES, ddl
 from stayscope.session import run_together
 from stayscope.sources.outputs import finished_versions, publish, read_output
 from stayscope.sources.tables import small_table
-from stayscope.streaming.runtime import append_rows, keep_summary, stream_parquet
+from stayscope.streaming.runtime import append_rows, expiring, keep_summary, stream_parquet
 
 MATCH_WITHIN_DAYS = 30
 
+_DELIVERY = ["score_id", "scored_at"]
+
 # Part of the keys of the join's state, so it must not change while a checkpoint is in use.
 _LANES = 256
 
 
+def _scores(spark: SparkSession, path: str, lateness: str | None) -> DataFrame:
+    return expiring(stream_parquet(spark, path, LIVE_SCORES), "scored_at", lateness)
+
+
 def start_retention_alerts(
     spark: SparkSession,
     scores: str,
     output: str,
     interval: str | None = None,
+    lateness: str | None = None,
     rule: str = RECOMMENDED_RULE,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Append one alert per score that the blend flags. Only alerts enter the job's state."""
     alerts = (
-        with_ensemble_decision(stream_parquet(spark, scores, LIVE_SCORES), rule, threshold)
+        with_ensemble_decision(_scores(spark, scores, lateness), rule, threshold)
         .where("customer_id IS NOT NULL AND predicted_churn = 1")
         .select("score_id", "customer_id", "scored_at", "churn_probability", "confidence", "risk_level")
     )
-    return append_rows(alerts.dropDuplicates(["score_id"]), output, interval)
+    return append_rows(alerts.dropDuplicates(_DELIVERY), output, interval)
 
 
 def start_daily_risk(
-    spark: SparkSession, scores: str, output: str, interval: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    scores: str,
+    output: str,
+    interval: str | None = None,
+    lateness: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Keep the number of tree scores per UTC day and risk level."""
-    usable = stream_parquet(spark, scores, LIVE_SCORES).where(is_probability("p_tree"))
+    usable = _scores(spark, scores, lateness).where(is_probability("p_tree"))
     levels = usable.selectExpr(
-        "score_id",
+        *_DELIVERY,
         "p_tree",
         f"{utc_date('scored_at')} AS score_date",
         f"{risk_level('p_tree', threshold)} AS risk_level",
     )
-    daily = aggregate(levels.dropDuplicates(["score_id"]), ["score_date", "risk_level"], risk_level_figures(threshold))
+    daily = aggregate(levels.dropDuplicates(_DELIVERY), ["score_date", "risk_level"], risk_level_figures(threshold))
     return keep_summary(daily, output, interval)
 
 
@@ -90,7 +102,7 @@ def match_outcomes(
     decisions = (
         scores.where(f"customer_id IS NOT NULL AND {is_probability('p_tree')}")
         .selectExpr("score_id", "customer_id", "scored_at", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn")
-        .dropDuplicates(["score_id"])
+        .dropDuplicates(_DELIVERY)
         .selectExpr(
             "*",
             f"{period_number('scored_at', within_days)} AS period",
@@ -101,7 +113,7 @@ def match_outcomes(
     period = period_number("observed_at", within_days)
     observations = (
         readable_outcomes(outcomes)
-        .dropDuplicates(["outcome_id"])
+        .dropDuplicates(["outcome_id", "observed_at"])
         .selectExpr("*", f"explode(array({period} - 1, {period})) AS period")
         .selectExpr(
             "*",
@@ -109,8 +121,11 @@ def match_outcomes(
             f"{own_lane('customer_id', hot.in_outcomes, _LANES, ['outcome_id'])} AS outcome_lane",
         )
     )
-    pairs = decisions.join(observations, ["customer_id", "period", "score_lane", "outcome_lane"]).where(
-        f"unix_micros(observed_at) - unix_micros(scored_at) BETWEEN 0 AND {within_days * 24 * 3600 * 10**6}"
+    pairs = (
+        decisions.join(observations, ["customer_id", "period", "score_lane", "outcome_lane"])
+        .where(f"unix_micros(observed_at) - unix_micros(scored_at) <= {within_days * MICROSECONDS_PER_DAY}")
+        # Spark expires state only by intervals. These follow daylight saving time, hence the spare day.
+        .where(f"observed_at >= scored_at AND observed_at <= scored_at + INTERVAL {within_days + 1} DAYS")
     )
     return with_columns(pairs, verdict_columns()).select(
         "score_id", "outcome_id", "customer_id", "predicted_churn", "actual_churn", "prediction_status"
@@ -118,7 +133,12 @@ def match_outcomes(
 
 
 def start_outcome_matching(
-    spark: SparkSession, scores: str, outcomes: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    scores: str,
+    outcomes: str,
+    output: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Append the matches between the scores and the outcomes that arrive at two locations."""
 
@@ -131,8 +151,8 @@ def start_outcome_matching(
         return HotCustomers(in_scores, sorted(set(in_outcomes) - set(in_scores)))
 
     matches = match_outcomes(
-        stream_parquet(spark, scores, LIVE_SCORES),
-        stream_parquet(spark, outcomes, CHURN_OUTCOMES),
+        _scores(spark, scores, lateness),
+        expiring(stream_parquet(spark, outcomes, CHURN_OUTCOMES), "observed_at", lateness),
         HotCustomers.pinned(spark, f"{output}/hot_customers", hot_so_far),
     )
     return append_rows(matches, output, interval)

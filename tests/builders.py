@@ -10,10 +10,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.models.boosted import BoostedSettings
+from stayscope.models.forest import ForestSettings
+from stayscope.models.network import NetworkSettings
+from stayscope.operators.training_runs import Patience
 from stayscope.schema import CATEGORY_COLUMNS, CUSTOMERS, DOMAINS, SUBSCRIBERS, TABLES, Schema
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
+# Short training runs that still end by patience.
+BRIEF_TREES = BoostedSettings(max_depth=3, learning_rate=0.4, max_iterations=40, patience=Patience(3))
+BRIEF_NETWORK = NetworkSettings(hidden_sizes=(8,), max_epochs=20, patience=Patience(2, 0.0005))
+SMALL_FOREST = ForestSettings(trees=20, max_depth=4)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -44,6 +53,13 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: Schema) -> str:
     return str(path)
 
 
+def write_files(folder: Path, files: Mapping[str, list[str]], line_end: str = "\n") -> str:
+    for path, lines in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
 def write_data_dir(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """A data folder with all declared tables; those not given are empty."""
     for name, schema in TABLES.items():
@@ -110,6 +126,12 @@ def _damaged(draw: random.Random, row: dict, odd_text: list) -> dict:
     )
 
 
+def training_extract() -> list[dict]:
+    """Subscribers that a model can learn from, a tenth of them damaged."""
+    draw, rows = random.Random(3), learnable_subscribers(1500)
+    return [_damaged(draw, row, _ODD_TEXT) for row in rows[:150]] + rows[150:]
+
+
 def _redelivered(draw: random.Random, rows: list[dict]) -> list[dict]:
     rows = rows + draw.choices(rows, k=len(rows) // 10) + rows[:1] * 30
     draw.shuffle(rows)
@@ -135,12 +157,12 @@ def awkward_files() -> dict[str, list[str]]:
             for value in ('""', '""""', '"a ""b"", c"', 'a"b', '"a"b', ' "a"', '"open', " x ", "a\rb", '"' + 'x""' * 9000 + '"')
         ]
         changes += [{"customer_id": ""}, {"churn": "yes"}, {"churn": ""}, {"total_charges": " "}]
-        body = [good, good, "", header, good + ",", good.rpartition(",")[0], "﻿" + good]
+        body = [good, good, "", header, good + ",", good.rpartition(",")[0], "\ufeff" + good]
         body += [csv_line(customer() | change, names) for change in changes]
         shuffled = ["", "remarks", *reversed(SUBSCRIBERS), "remarks"]
         files |= {
             f"{folder}/lines.csv": [header, *body],
-            f"{folder}/a b+c%20/é.csv": ["﻿" + ",".join(f'"{name}"' for name in names), good],
+            f"{folder}/a b+c%20/é.csv": ["\ufeff" + ",".join(f'"{name}"' for name in names), good],
             f"{folder}/reordered.csv": [",".join(shuffled), csv_line(customer(remarks='"a, b"'), shuffled)],
             f"{folder}/header only.csv": [header],
             f"{folder}/doubled.csv": [header + ",tenure,gender", good + ",1,Male"],

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +47,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-11)
 
 
+def pairwise_auc(scores: pd.Series, labels: pd.Series) -> float:
+    """The AUC by its definition, from every pair of a churner and a stayer."""
+    margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
+    return (np.sign(margins).mean() + 1) / 2
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stayscope.jobs.training import train_and_compare
+from stayscope.schema import SUBSCRIBERS
 from stayscope.session import CHECKPOINT_SETTING
-from tests.builders import awkward_tables, customer, write_data_dir
+from tests.builders import (
+    BRIEF_NETWORK,
+    BRIEF_TREES,
+    awkward_tables,
+    customer,
+    training_extract,
+    write_data_dir,
+    write_parquet,
+)
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +68,31 @@ def barren_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Three equal subscribers of one class, and nothing in any other table."""
     subscribers = [customer(name, monthly_charges=0.5) for name in "abc"]
     return write_data_dir(tmp_path_factory.mktemp("barren"), {"subscribers": subscribers})
+
+
+@pytest.fixture(scope="session")
+def extract(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_parquet(tmp_path_factory.mktemp("extract") / "subscribers.parquet", training_extract(), SUBSCRIBERS)
+
+
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, extract: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The output of one whole training run: ``prepared``, ``models`` and ``comparison``."""
+    output = str(tmp_path_factory.mktemp("trained"))
+    train_and_compare(spark, extract, output, BRIEF_TREES, BRIEF_NETWORK)
+    return output
+
+
+@pytest.fixture(scope="session")
+def prepared(trained: str) -> str:
+    return f"{trained}/prepared"
+
+
+@pytest.fixture(scope="session")
+def store(trained: str) -> str:
+    return f"{trained}/models"
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    return str(tmp_path / "output")
