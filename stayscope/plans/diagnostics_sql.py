@@ -12,9 +12,10 @@ def _ranked(measure: str) -> str:
     return f"(row_number() OVER (ORDER BY round({measure}, 9) DESC NULLS LAST, feature))::INT AS feature_rank"
 
 
+_MEASURED = (*FEATURE_NAMES, "paperless_billing", "churn")
+
 _WITH_CELLS = f"""{WITH_STATE},
-cells AS (
-    {unpivoted("encoded", [*FEATURE_NAMES, "paperless_billing", "churn"], "feature", "x", "customer_id, churn,", "::DOUBLE")}),
+cells AS ({unpivoted("encoded", _MEASURED, "feature", "x", "customer_id, churn,", "::DOUBLE")}),
 correlations AS (
     SELECT feature, CASE WHEN min(x) < max(x) AND min(churn) < max(churn) THEN abs(corr(x, churn)) END
         AS abs_correlation
@@ -30,6 +31,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for name, kind in SUBSCRIBERS.items()
 )
 
+MISSING_VALUES = f"SELECT column_name, missing_count, missing_percent FROM ({COLUMN_PROFILE}) WHERE missing_count > 0"
+
 CLASS_DISTRIBUTION = """
 SELECT CASE WHEN churn IS NULL THEN 'missing' WHEN churn = 'Yes' THEN 'churned' WHEN churn = 'No' THEN 'stayed'
     ELSE 'invalid' END AS label_class, count(*) AS customers, count(*) / sum(count(*)) OVER () AS share
@@ -51,11 +54,15 @@ SELECT *, {_ranked("abs_correlation")}
 FROM (SELECT unnest({list(FEATURE_NAMES)}) AS feature) LEFT JOIN correlations USING (feature)
 QUALIFY feature_rank <= 15"""
 
-COLLINEAR_PAIRS = f"""{_WITH_CELLS}
-SELECT a.feature AS feature_a, b.feature AS feature_b, abs(corr(a.x, b.x)) AS abs_correlation
+FEATURE_CORRELATIONS = f"""{_WITH_CELLS}
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
 FROM cells a JOIN cells b ON a.customer_id = b.customer_id AND a.feature < b.feature
-WHERE 'paperless_billing' NOT IN (a.feature, b.feature)
-GROUP BY 1, 2 HAVING min(a.x) < max(a.x) AND min(b.x) < max(b.x) AND abs_correlation > 0.8"""
+WHERE 'paperless_billing' NOT IN (a.feature, b.feature) GROUP BY 1, 2"""
+
+COLLINEAR_PAIRS = f"""
+SELECT feature_a, feature_b, abs(correlation) AS abs_correlation
+FROM ({FEATURE_CORRELATIONS}) WHERE abs_correlation > 0.8"""
 
 MUTUAL_INFORMATION = f"""{_WITH_CELLS},
 sorted AS (SELECT feature, list(x ORDER BY x) AS xs, count(DISTINCT x) AS kinds FROM cells GROUP BY 1),
