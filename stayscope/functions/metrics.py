@@ -6,6 +6,7 @@ from stayscope.functions.expressions import double
 PROBABILITY_CLIP = 1e-7
 
 COUNTS = ("tp", "fp", "fn", "tn")
+CLASS_SIZES = {"churners": "count_if(actual_churn = 1)", "stayers": "count_if(actual_churn = 0)"}
 
 # F1 comes straight from the counts, so that equal values compare equal when thresholds tie.
 RATES = {

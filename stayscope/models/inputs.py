@@ -43,13 +43,14 @@ def both_classes(frame: DataFrame, what: str) -> Mapping[int, int]:
     return counts
 
 
-def laid_out(frame: DataFrame, rows: int, identity: Sequence[str] = ("customer_id",)) -> DataFrame:
+def laid_out(frame: DataFrame, rows: int, identity: Sequence[str] = ("customer_id",), effort: int = 1) -> DataFrame:
     """Store rows in an even, repeatable layout for a learner that passes over them many times.
 
     MLlib samples by position, so a fixed layout makes a seed give the same model whatever the input
     files look like, and after the loss of an executor. Small sets get few tasks, as scheduling
-    would otherwise take longer than the work.
+    would otherwise take longer than the work; ``effort`` is the work per row, that of one tree being 1.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+    worthwhile = min(cores, math.ceil(rows * effort / _FEWEST_ROWS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
     return materialize(frame.repartition(tasks, *identity).sortWithinPartitions(*identity))

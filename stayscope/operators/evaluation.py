@@ -5,18 +5,17 @@ plus the columns to group by, so one job measures any number of models, releases
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from stayscope.functions.decisions import DEFAULT_THRESHOLD, Threshold, is_flagged, is_probability
 from stayscope.functions.expressions import aggregate, named, with_columns
-from stayscope.functions.metrics import RATES, confusion_counts, row_log_loss
+from stayscope.functions.metrics import CLASS_SIZES, RATES, confusion_counts, row_log_loss
 from stayscope.operators.ordering import SLICE, running_totals, sum_before, with_slices
 from stayscope.operators.reshape import stack
 
-_SCORE_BANDS = 1024
-_CLASS_SIZES = {"churners": "count_if(actual_churn = 1)", "stayers": "count_if(actual_churn = 0)"}
+_SCORE_BANDS = 64
 
 
 def scores_by_model(
@@ -57,18 +56,29 @@ def _pairs_won(keys: Sequence[str]) -> str:
     return f"churners * ({sum_before('stayers', keys, 'score')} + stayers / 2)"
 
 
+def _totals(extra: Iterable[str]) -> dict[str, str]:
+    return {name: f"sum({name})" for name in ("churners", "stayers", "won", *extra)}
+
+
+def auc_from_slices(slices: DataFrame, keys: Sequence[str], sums: Collection[str] = ()) -> DataFrame:
+    """Each group's AUC, given the ``churners``, ``stayers`` and pairs ``won`` inside each of its slices.
+
+    A slice's churners also beat all stayers of the slices before it. Further ``sums`` are added up.
+    """
+    across = with_columns(slices, {"won": f"won + double(churners) * {sum_before('stayers', keys, SLICE)}"})
+    return aggregate(across, keys, _totals(sums)).selectExpr(
+        *keys, "churners", "stayers", "try_divide(won, double(churners) * stayers) AS auc", *sums
+    )
+
+
 def _auc_with_sums(scores: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """The exact AUC, and the totals of further expressions over the class counts of each score."""
     slice_keys = [SLICE, *keys]
-    totals = {name: f"sum({name})" for name in ("churners", "stayers", "won", *sums)}
-    counts = with_slices(aggregate(scores, [*keys, "score"], _CLASS_SIZES), [*keys, "score"])
-    # Many small windows sort faster and spread more evenly than one per task.
+    counts = with_slices(aggregate(scores, [*keys, "score"], CLASS_SIZES), [*keys, "score"])
+    # Many small windows spread over the tasks more evenly than a few large ones.
     counts = with_columns(counts, {SLICE: f"bigint({SLICE}) * {_SCORE_BANDS + 1} + floor(score * {_SCORE_BANDS})"})
-    slices = aggregate(with_columns(counts, {"won": _pairs_won(slice_keys), **sums}), slice_keys, totals)
-    across = with_columns(slices, {"won": f"won + double(churners) * {sum_before('stayers', keys, SLICE)}"})
-    return aggregate(across, keys, totals).selectExpr(
-        *keys, "churners", "stayers", "try_divide(won, double(churners) * stayers) AS auc", *sums
-    )
+    slices = aggregate(with_columns(counts, {"won": _pairs_won(slice_keys), **sums}), slice_keys, _totals(sums))
+    return auc_from_slices(slices, keys, sums)
 
 
 def exact_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,7 +122,7 @@ def approximate_auc(scores: DataFrame, keys: Sequence[str], error: float = 0.005
     )
     class_sizes = {f"size{label}": f"max(IF(actual_churn = {label}, size, 0))" for label in (0, 1)}
     counts = aggregate(
-        sketches.selectExpr("*", "explode(quantiles) AS score"), [*keys, "score"], _CLASS_SIZES | class_sizes
+        sketches.selectExpr("*", "explode(quantiles) AS score"), [*keys, "score"], CLASS_SIZES | class_sizes
     )
     return aggregate(
         with_columns(counts, {"won": _pairs_won(keys)}),
@@ -127,7 +137,7 @@ def approximate_auc(scores: DataFrame, keys: Sequence[str], error: float = 0.005
 
 def curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves, flagging from each distinct score upwards."""
-    counts = aggregate(scores, [*keys, "score"], _CLASS_SIZES)
+    counts = aggregate(scores, [*keys, "score"], CLASS_SIZES)
     flagged = with_columns(
         running_totals(counts, keys, ["score"], ["churners", "stayers"]),
         {"tp": "churners_total - churners_before", "fp": "stayers_total - stayers_before"},

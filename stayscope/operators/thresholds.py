@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from stayscope.functions.blending import all_blends
 from stayscope.functions.decisions import is_flagged
 from stayscope.functions.expressions import aggregate, double, with_columns
-from stayscope.functions.metrics import COUNTS, RATES
+from stayscope.functions.metrics import CLASS_SIZES, COUNTS, RATES
 from stayscope.operators.evaluation import scores_by_model
 from stayscope.operators.ordering import latest_per_key, over
 
@@ -68,7 +68,7 @@ def sweep(scores: DataFrame, keys: Sequence[str], grid: Sequence[float] = FULL_G
     histogram = aggregate(
         with_columns(scores, {"exceeded": f"CASE {steps} ELSE {len(grid)} END"}),
         [*keys, "exceeded"],
-        {"churners": "count_if(actual_churn = 1)", "stayers": "count_if(actual_churn = 0)"},
+        CLASS_SIZES,
     )
     counts = aggregate(
         histogram.selectExpr("*", f"posexplode(array({', '.join(map(double, grid))})) AS (step, threshold)"),

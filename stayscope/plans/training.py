@@ -27,7 +27,7 @@ def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and log-loss on each split as trees are added, up to where training stops."""
     sets = PreparedSets.load(spark, prepared_sets(spark, data_dir))
-    return training.learning_curve(fit_boosted(sets.train, sets.validation), sets)
+    return fit_boosted(sets.train, sets.validation).learning_curve(sets.rows)
 
 
 def boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from stayscope.schema import Schema, ddl
-from stayscope.session import shuffle_partitions
+from stayscope.session import is_local, shuffle_partitions
 from stayscope.sources import files
 from stayscope.sources.outputs import publish, read_output, read_stored
 
@@ -53,7 +53,11 @@ def expiring(stream: DataFrame, event_time: str, lateness: str | None) -> DataFr
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a job. It keeps its state in RocksDB unless the session has chosen another store."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Streams cannot coalesce partitions, and Spark's default would open 200 stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:
