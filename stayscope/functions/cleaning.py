@@ -29,6 +29,11 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def exact_mean(number: str) -> str:
+    """An aggregate for the mean that has no floating-point residue when all values are equal."""
+    return f"IF(min({number}) = max({number}), min({number}), avg({number}))"
+
+
 def parse_decimal(value: str, *, padded: bool = True) -> str:
     """Decimal text as a double, or null. ``padded`` allows spaces around the number."""
     spaces = " *+" if padded else ""

@@ -6,7 +6,7 @@ A merge keeps the newest row per customer, so repeating it or reordering loads c
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.blending import RECOMMENDED_RULE
+from stayscope.functions.blending import RECOMMENDED_RULE, Rule
 from stayscope.functions.cleaning import period_number
 from stayscope.functions.decisions import is_probability
 from stayscope.functions.expressions import aggregate
@@ -31,7 +31,7 @@ CURRENT_RISK: Schema = {
 _LOADS: Schema = {"first_micros": "bigint", "last_micros": "bigint", "row_count": "bigint"}
 
 
-def merge_risk(current: DataFrame, load: DataFrame, rule: str = RECOMMENDED_RULE) -> DataFrame:
+def merge_risk(current: DataFrame, load: DataFrame, rule: Rule = RECOMMENDED_RULE) -> DataFrame:
     """The risk table after a load of scores: new customers inserted, known ones updated by newer scores."""
     usable = load.where(f"customer_id IS NOT NULL AND {is_probability('p_tree', 'p_net')}")
     arrivals = with_ensemble_decision(usable, rule).selectExpr(*CURRENT_RISK)
@@ -61,7 +61,7 @@ def update_current_risk(scores: DataFrame, output: str, load_days: int = LOAD_DA
         applied.add(load)
         tables = {
             "current_risk": merge_risk(current, scores.where(arrived)),
-            "loads": small_table(spark, sorted(applied), _LOADS).coalesce(1),
+            "loads": small_table(spark, sorted(applied), _LOADS),
         }
         current = publish(tables, output)["current_risk"]
     return current
@@ -76,7 +76,9 @@ def merge_training_rows(stored: DataFrame, requests: DataFrame, outcomes: DataFr
     attributes = ", ".join(ATTRIBUTES)
     records = latest_per_key(
         requests.where("customer_id IS NOT NULL").selectExpr(
-            "customer_id", f"struct({attributes}) AS new_record", "struct(requested_at, request_id) AS new_record_version"
+            "customer_id",
+            f"struct({attributes}) AS new_record",
+            "struct(requested_at, request_id) AS new_record_version",
         ),
         ["customer_id"],
         ["new_record_version"],

@@ -71,7 +71,7 @@ def standardise(subscribers: DataFrame, output: str) -> DataFrame:
     scaler = Scaler.fit(unscaled, SCALED_FEATURES)
     figures = [(name, scaler.means[name], scaler.deviations[name]) for name in SCALED_FEATURES]
     table = small_table(subscribers.sparkSession, figures, {"feature": "string", "mean": "double", "std": "double"})
-    publish({"scaler": table.coalesce(1)}, output)
+    publish({"scaler": table}, output)
     return scaler.transform(unscaled)
 
 

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.cleaning import finite_or_zero
+from stayscope.functions.cleaning import exact_mean, finite_or_zero
 from stayscope.functions.expressions import aggregate, double, text_array, with_columns
 from stayscope.operators.quantiles import exact_quantile
 from stayscope.session import run_together
@@ -15,11 +15,6 @@ HIGH_VALUE_QUANTILE = 0.75
 NEW_CUSTOMER_MONTHS = 6
 
 
-def mean_of(column: str) -> str:
-    """An aggregate for the mean that is free of floating-point residue when all values are equal."""
-    return f"IF(min({column}) = max({column}), min({column}), avg({column}))"
-
-
 @dataclass(frozen=True)
 class PeerMeans:
     """Mean monthly charges of each service bundle (seven at most), and the means over everyone."""
@@ -31,7 +26,7 @@ class PeerMeans:
     @classmethod
     def fit(cls, featured: DataFrame) -> Self:
         """Learn from rows that carry the row-level features."""
-        figures = {"rows": "count(*)", "charges": mean_of("monthly_charges"), "months": "sum(tenure)"}
+        figures = {"rows": "count(*)", "charges": exact_mean("monthly_charges"), "months": "sum(tenure)"}
         bundles = aggregate(featured, ["service_bundle"], figures).collect()
         rows = max(sum(bundle.rows for bundle in bundles), 1)
         return cls(

@@ -75,7 +75,7 @@ class Preprocessor:
 
     def save(self, folder: str) -> None:
         """Write the state as two Parquet tables, ``statistics`` and ``vocabulary``."""
-        write_tables({"statistics": self.statistics().coalesce(1), "vocabulary": self.encoder.vocabulary.table}, folder)
+        write_tables({"statistics": self.statistics(), "vocabulary": self.encoder.vocabulary.table}, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -1,75 +1,89 @@
 """Joins that stay balanced when one key, such as a shared walk-in account, holds many rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.expressions import quoted, texts, with_columns
+from stayscope.functions.expressions import aggregate, quoted, text, texts, with_columns
 from stayscope.operators.ordering import fill_forward, last_value_so_far
 from stayscope.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 
-_SAMPLED_ROWS_PER_TASK = 400
-_HOT_SAMPLED_ROWS = 100
+_LANES_PER_TASK = 4
+_SAMPLED_ROWS_PER_LANE = 100
 _LANE = "_lane"
 
+HotKeys = Mapping[str, int]
+"""For each hot key, the number of lanes that its rows are spread over."""
 
-def hot_keys(frame: DataFrame, key: str) -> list[str]:
-    """The text keys that would fill a quarter of a shuffle task or more: four per task at most.
 
-    A sample of the key column finds them. It only decides how rows are spread, never which count.
+def _all_lanes(spark: SparkSession) -> int:
+    return _LANES_PER_TASK * shuffle_partitions(spark)
+
+
+def hot_keys(frame: DataFrame, key: str) -> HotKeys:
+    """The text keys that need several lanes, where a lane holds a quarter of a shuffle task's rows.
+
+    There are at most four such keys per task. A sample of the key column finds them; it only decides
+    how rows are spread, never which rows count.
     """
-    sample_size = _SAMPLED_ROWS_PER_TASK * shuffle_partitions(frame.sparkSession)
-    keys = frame.select(key)
-    hottest = (
-        keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
-        .groupBy(key)
-        .count()
-        .where(f"count >= {_HOT_SAMPLED_ROWS} AND {key} IS NOT NULL")
-        .orderBy(F.desc("count"))
-        .limit(sample_size // _HOT_SAMPLED_ROWS)
-    )
-    return [row[key] for row in hottest.collect()]
+    lanes, keys = _all_lanes(frame.sparkSession), frame.select(key)
+    sample = keys.sample(min(1.0, lanes * _SAMPLED_ROWS_PER_LANE / max(keys.count(), 1)), seed=0)
+    needs = aggregate(sample, [key], {"lanes": f"ceil(count(*) / {_SAMPLED_ROWS_PER_LANE})"})
+    return dict(needs.where(f"lanes > 1 AND {key} IS NOT NULL").orderBy(F.desc("lanes")).limit(lanes).collect())
 
 
 def _is_hot(key: str, hot: Collection[str]) -> str:
     return f"({key} IS NOT NULL AND {key} IN ({texts(hot)}))" if hot else "false"
 
 
-def own_lane(key: str, hot: Collection[str], lanes: int, identity: Sequence[str]) -> str:
-    """The lane of a row on the side that is spread. A hash keeps it the same when a task is retried."""
-    spread = f"int(pmod(xxhash64({', '.join(map(quoted, identity))}), {lanes}))"
-    return f"IF({key} IS NULL OR {_is_hot(key, hot)}, {spread}, 0)"
+def _lanes_of(key: str, hot: HotKeys) -> str:
+    lanes = ", ".join(f"{text(value)}, {count}" for value, count in hot.items())
+    return f"IF({_is_hot(key, hot)}, map({lanes})[{key}], 1)" if hot else "1"
+
 
+def _lane_among(lanes: int | str, identity: Sequence[str]) -> str:
+    """A lane chosen by a hash, so that it stays the same when a task is retried."""
+    return f"int(pmod(xxhash64({', '.join(map(quoted, identity))}), {lanes}))"
 
-def every_lane(key: str, hot: Collection[str], lanes: int) -> str:
+
+def own_lane(key: str, hot: HotKeys, identity: Sequence[str]) -> str:
+    """The lane of a row on the side of a join that is spread."""
+    return f"IF({_is_hot(key, hot)}, {_lane_among(_lanes_of(key, hot), identity)}, 0)"
+
+
+def every_lane(key: str, hot: HotKeys) -> str:
     """A generator that repeats a row of the other side in each lane that its key uses."""
-    return f"explode(sequence(0, IF({_is_hot(key, hot)}, {lanes - 1}, 0)))"
+    return f"explode(sequence(0, {_lanes_of(key, hot)} - 1))"
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Collection[str]) -> DataFrame:
-    """Left join that spreads the facts of hot and null keys over all tasks.
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Left join that spreads the facts of hot and null keys over many tasks.
 
     Facts are spread by a hash of their columns, so they should still carry their identifier.
     """
-    lanes = 4 * shuffle_partitions(facts.sparkSession)
-    spread = with_columns(facts, {_LANE: own_lane(key, hot, lanes, facts.columns)})
-    repeated = with_columns(lookup, {_LANE: every_lane(key, hot, lanes)})
+    anywhere = _lane_among(_all_lanes(facts.sparkSession), facts.columns)
+    spread = with_columns(facts, {_LANE: f"IF({key} IS NULL, {anywhere}, {own_lane(key, hot, facts.columns)})"})
+    repeated = with_columns(lookup, {_LANE: every_lane(key, hot)})
     return spread.join(repeated, [key, _LANE], "left").drop(_LANE)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to be sent to every executor."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Left join to a stored or materialized lookup table whose size is not known in advance.
 
-    The lookup is measured and broadcast if it is small; otherwise the join is salted. ``source``
-    is a cheaper frame with the same keys as the facts, in which to look for the hot ones.
+    The lookup is broadcast if it measures small; otherwise the join is salted. ``source`` is a
+    cheaper frame with the same keys as the facts, in which to look for the hot ones.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    hot = [] if facts.isStreaming else hot_keys(facts if source is None else source, key)
+    hot = {} if facts.isStreaming else hot_keys(facts if source is None else source, key)
     return salted_join(facts, lookup, key, hot)
 
 

@@ -1,36 +1,51 @@
 """Descriptive counts over the columns of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from stayscope.functions.expressions import aggregate, text
-from stayscope.operators.reshape import aggregate_columns, stack
+from stayscope.functions.cleaning import exact_mean
+from stayscope.functions.expressions import aggregate, quoted, text, text_array
+from stayscope.operators.reshape import aggregate_columns
 from stayscope.sources.tables import small_table
 
 _SKETCH_BITS = 14
 
 
-def _is_number(frame: DataFrame, column: str) -> bool:
-    return isinstance(frame.schema[column].dataType, NumericType)
+def _cells(frame: DataFrame) -> dict[str, tuple[str, str]]:
+    """Each column as a text and a number expression, of which at least one is null. NaN is null."""
+    return {
+        field.name: ("string(NULL)", f"nanvl(double({quoted(field.name)}), NULL)")
+        if isinstance(field.dataType, NumericType)
+        else (f"string({quoted(field.name)})", "double(NULL)")
+        for field in frame.schema
+    }
+
+
+def _is_missing(text_value: str, number_value: str) -> str:
+    return f"({text_value} IS NULL AND {number_value} IS NULL)"
+
+
+def _row_per_column(frame: DataFrame, figures: Mapping[str, str], name: str) -> DataFrame:
+    """One aggregate per column, from a single pass, as rows beside the table's ``row_count``."""
+    rows = ", ".join(f"struct({text(column)} AS column_name, {figure} AS {name})" for column, figure in figures.items())
+    totals = frame.selectExpr("count(*) AS row_count", f"array({rows}) AS figures")
+    return totals.selectExpr("row_count", "inline(figures)")
 
 
 def value_frequencies(frame: DataFrame) -> DataFrame:
     """How often each value occurs in each column. Nulls and NaN share one row without a value."""
-    cells = ", ".join(
-        f"{text(name)}, string(NULL), nanvl(double({name}), NULL)"
-        if _is_number(frame, name)
-        else f"{text(name)}, string({name}), double(NULL)"
-        for name in frame.columns
+    cells = ", ".join(f"{position}, {', '.join(cell)}" for position, cell in enumerate(_cells(frame).values()))
+    values = frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (position, text_value, number_value)")
+    return aggregate(values, values.columns, {"frequency": "count(*)"}).selectExpr(
+        f"{text_array(frame.columns)}[position] AS column_name", "text_value", "number_value", "frequency"
     )
-    values = frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (column_name, text_value, number_value)")
-    return aggregate(values, values.columns, {"frequency": "count(*)"})
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
     """Type, size, gaps and exact distinct count of every column, from one scan."""
-    missing = "(text_value IS NULL AND number_value IS NULL)"
+    missing = _is_missing("text_value", "number_value")
     tallies = aggregate(
         value_frequencies(frame),
         ["column_name"],
@@ -50,15 +65,11 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 
 def missing_counts(frame: DataFrame) -> DataFrame:
     """The columns that have nulls or NaN, with their number and percentage. Needs no shuffle of rows."""
-    gaps = {
-        name: f"count_if({name} IS NULL OR isnan({name}))" if _is_number(frame, name) else f"count_if({name} IS NULL)"
-        for name in frame.columns
-    }
-    totals = aggregate(frame, [], {**gaps, "_rows": "count(*)"})
+    gaps = {name: f"count_if({_is_missing(*cell)})" for name, cell in _cells(frame).items()}
     return (
-        stack(totals, {name: name for name in gaps}, ["_rows"], "column_name", "missing_count")
+        _row_per_column(frame, gaps, "missing_count")
         .where("missing_count > 0")
-        .selectExpr("column_name", "missing_count", "100 * missing_count / _rows AS missing_percent")
+        .selectExpr("column_name", "missing_count", "100 * missing_count / row_count AS missing_percent")
     )
 
 
@@ -73,7 +84,7 @@ def describe_numbers(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
         columns,
         {
             "row_count": "count(value)",
-            "mean": "IF(min(value) = max(value), min(value), avg(value))",
+            "mean": exact_mean("value"),
             "std": "IF(min(value) = max(value), 0, stddev_pop(value))",
             "min": "double(min(value))",
             "max": "double(max(value))",
@@ -87,10 +98,8 @@ def estimate_distinct(frame: DataFrame) -> DataFrame:
 
     Values are hashed first, since the sketch takes no doubles and would skip empty text.
     """
-
-    def estimate(name: str) -> str:
-        value = f"nanvl(double({name}), NULL)" if _is_number(frame, name) else name
-        return f"hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS}))"
-
-    estimates = aggregate(frame, [], {name: estimate(name) for name in frame.columns})
-    return stack(estimates, {name: name for name in frame.columns}, [], "column_name", "distinct_estimate")
+    hashes = {
+        name: f"IF({_is_missing(*cell)}, NULL, xxhash64({', '.join(cell)}))" for name, cell in _cells(frame).items()
+    }
+    sketches = {name: f"hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_BITS}))" for name, value in hashes.items()}
+    return _row_per_column(frame, sketches, "distinct_estimate").drop("row_count")

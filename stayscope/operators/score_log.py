@@ -5,7 +5,7 @@ The log holds exact redeliveries, and one shared account can hold a large part o
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.blending import DEFAULT_RULE, blend
+from stayscope.functions.blending import DEFAULT_RULE, Rule, blend
 from stayscope.functions.cleaning import outcome_label
 from stayscope.functions.decisions import (
     DEFAULT_THRESHOLD,
@@ -53,7 +53,7 @@ def latest_tree_risk(scores: DataFrame) -> DataFrame:
 
 
 def with_ensemble_decision(
-    scores: DataFrame, rule: str = DEFAULT_RULE, threshold: float = DEFAULT_THRESHOLD
+    scores: DataFrame, rule: Rule = DEFAULT_RULE, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Add the blend of ``p_tree`` and ``p_net`` as ``churn_probability``, and the decision on it."""
     blended = with_columns(scores, {"churn_probability": blend(rule)})

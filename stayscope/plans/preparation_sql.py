@@ -24,6 +24,7 @@ def codes(columns: Sequence[str]) -> str:
     return ", ".join(f"coalesce({_code(column)}, 0) AS {column}" for column in columns)
 
 
+_REQUEST = "request_id, customer_id, requested_at,"
 _Z_SCORES = ", ".join(
     f"(SELECT ({name} - mean) / if(std = 0, 1, std) FROM scaler WHERE item = '{name}') AS {name}"
     for name in SCALED_FEATURES
@@ -45,7 +46,7 @@ encoded AS (
     SELECT * REPLACE ({codes([*TEXT_FEATURES, "paperless_billing"])}, (churn = 'Yes')::INT AS churn)
     FROM (SELECT * FROM features WHERE {LABELLED})),
 request_categories AS (
-    {unpivoted("request_features", MODEL_CATEGORIES, "column_name", "category", "request_id, customer_id, requested_at,")})"""
+    {unpivoted("request_features", MODEL_CATEGORIES, "column_name", "category", _REQUEST)})"""
 
 CLEAN_SUBSCRIBERS = f"""
 SELECT * REPLACE (CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS churn) FROM ({cleaned("subscribers")})"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.functions.blending import DEFAULT_RULE, all_blends
+from stayscope.functions.blending import DEFAULT_RULE, Rule, all_blends
 from stayscope.functions.decisions import DEFAULT_THRESHOLD
 from stayscope.functions.expressions import named
 from stayscope.jobs import maintenance
@@ -50,7 +50,7 @@ def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_decisions(
-    spark: SparkSession, data_dir: str, rule: str = DEFAULT_RULE, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The ensemble's prediction table for the logged scores."""
     scores = score_log.delivered_once(_scores(spark, data_dir), "customer_id", "p_tree", "p_net")

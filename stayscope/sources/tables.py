@@ -73,4 +73,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     """A frame of a few figures, such as a row per feature, that needs no Python workers to run."""
     rows = list(rows)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
+    return spark.createDataFrame(pa.table(columns), ddl(schema)).coalesce(1)

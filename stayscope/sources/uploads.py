@@ -1,9 +1,11 @@
 """A folder of uploaded files as a table of numbered lines: ``file_path``, ``line_no``, ``line_text``."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stayscope.functions.expressions import aggregate
+from stayscope.operators.joins import fits_broadcast
 from stayscope.operators.ordering import sum_before
 from stayscope.session import materialize
 from stayscope.sources import files
@@ -34,7 +36,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     blocks = aggregate(lines, ["file_path", "block"], {"size": "count(*)", "start": "min(position)"}).selectExpr(
         "file_path", "block", f"{sum_before('size', ['file_path'], 'block')} - start + 1 AS shift"
     )
-    return lines.join(blocks, ["file_path", "block"]).selectExpr(
+    return lines.join(F.broadcast(blocks) if fits_broadcast(blocks) else blocks, ["file_path", "block"]).selectExpr(
         "file_path", "position + shift AS line_no", "line_text"
     )
 

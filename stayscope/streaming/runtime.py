@@ -86,7 +86,8 @@ def keep_summary(
     def replace(rows: DataFrame, _batch_id: int) -> None:
         publish({"summary": finish(rows).repartition(1)}, f"{output}/table")
 
-    return start(summary.sparkSession, summary.writeStream.outputMode("complete").foreachBatch(replace), output, interval)
+    writer = summary.writeStream.outputMode("complete").foreachBatch(replace)
+    return start(summary.sparkSession, writer, output, interval)
 
 
 def read_summary(spark: SparkSession, output: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """Streaming jobs on the log of production scores."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscope.functions.blending import RECOMMENDED_RULE
+from stayscope.functions.blending import RECOMMENDED_RULE, Rule
 from stayscope.functions.cleaning import MICROSECONDS_PER_DAY, period_number, utc_date
 from stayscope.functions.decisions import DEFAULT_THRESHOLD, is_flagged, is_probability, risk_level, verdict_columns
 from stayscope.functions.expressions import aggregate, with_columns
-from stayscope.operators.joins import every_lane, hot_keys, own_lane
+from stayscope.operators.joins import HotKeys, every_lane, hot_keys, own_lane
 from stayscope.operators.score_log import readable_outcomes, risk_level_figures, with_ensemble_decision
-from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES, ddl
+from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES
 from stayscope.session import run_together
-from stayscope.sources.outputs import finished_versions, publish, read_output
+from stayscope.sources.outputs import finished_versions, publish, read_output, read_stored
 from stayscope.sources.tables import small_table
 from stayscope.streaming.runtime import append_rows, expiring, keep_summary, stream_parquet
 
@@ -23,9 +21,6 @@ MATCH_WITHIN_DAYS = 30
 
 _DELIVERY = ["score_id", "scored_at"]
 
-# Part of the keys of the join's state, so it must not change while a checkpoint is in use.
-_LANES = 256
-
 
 def _scores(spark: SparkSession, path: str, lateness: str | None) -> DataFrame:
     return expiring(stream_parquet(spark, path, LIVE_SCORES), "scored_at", lateness)
@@ -37,7 +32,7 @@ def start_retention_alerts(
     output: str,
     interval: str | None = None,
     lateness: str | None = None,
-    rule: str = RECOMMENDED_RULE,
+    rule: Rule = RECOMMENDED_RULE,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Append one alert per score that the blend flags. Only alerts enter the job's state."""
@@ -71,20 +66,28 @@ def start_daily_risk(
 
 @dataclass(frozen=True)
 class HotCustomers:
-    """The customers with so many scores, or outcomes, that these are spread over several tasks."""
+    """The customers with so many scores, or else outcomes, that these are spread over several tasks."""
+
+    in_scores: HotKeys = field(default_factory=dict)
+    in_outcomes: HotKeys = field(default_factory=dict)
 
-    in_scores: Collection[str] = ()
-    in_outcomes: Collection[str] = ()
 
-    @classmethod
-    def pinned(cls, spark: SparkSession, location: str, find: Callable[[], Self]) -> Self:
-        """Find them on a job's first start and keep them, because its state is laid out by them."""
-        if not finished_versions(spark, location):
-            rows = [(side, customer) for side, customers in vars(find()).items() for customer in customers]
-            table = small_table(spark, rows, {"side": "string", "customer_id": "string"})
-            publish({"customers": table.coalesce(1)}, location)
-        rows = read_output(spark, location, "customers").collect()
-        return cls(*([row.customer_id for row in rows if row.side == side] for side in ("in_scores", "in_outcomes")))
+def _hot_customers(spark: SparkSession, scores: str, outcomes: str, location: str) -> HotCustomers:
+    """Find them on a job's first start and keep them, because the join's state is laid out by them."""
+    if not finished_versions(spark, location):
+        in_scores, in_outcomes = run_together(
+            spark,
+            lambda: hot_keys(read_stored(spark, scores, LIVE_SCORES), "customer_id"),
+            lambda: hot_keys(read_stored(spark, outcomes, CHURN_OUTCOMES), "customer_id"),
+        )
+        rows = [(customer, lanes, customer in in_scores) for customer, lanes in {**in_outcomes, **in_scores}.items()]
+        table = small_table(spark, rows, {"customer_id": "string", "lanes": "int", "in_scores": "boolean"})
+        publish({"customers": table}, location)
+    rows = read_output(spark, location, "customers").collect()
+    return HotCustomers(
+        in_scores={row.customer_id: row.lanes for row in rows if row.in_scores},
+        in_outcomes={row.customer_id: row.lanes for row in rows if not row.in_scores},
+    )
 
 
 def match_outcomes(
@@ -101,13 +104,13 @@ def match_outcomes(
     """
     decisions = (
         scores.where(f"customer_id IS NOT NULL AND {is_probability('p_tree')}")
-        .selectExpr("score_id", "customer_id", "scored_at", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn")
+        .selectExpr(*_DELIVERY, "customer_id", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn")
         .dropDuplicates(_DELIVERY)
         .selectExpr(
             "*",
             f"{period_number('scored_at', within_days)} AS period",
-            f"{own_lane('customer_id', hot.in_scores, _LANES, ['score_id'])} AS score_lane",
-            f"{every_lane('customer_id', hot.in_outcomes, _LANES)} AS outcome_lane",
+            f"{own_lane('customer_id', hot.in_scores, ['score_id'])} AS score_lane",
+            f"{every_lane('customer_id', hot.in_outcomes)} AS outcome_lane",
         )
     )
     period = period_number("observed_at", within_days)
@@ -117,8 +120,8 @@ def match_outcomes(
         .selectExpr("*", f"explode(array({period} - 1, {period})) AS period")
         .selectExpr(
             "*",
-            f"{every_lane('customer_id', hot.in_scores, _LANES)} AS score_lane",
-            f"{own_lane('customer_id', hot.in_outcomes, _LANES, ['outcome_id'])} AS outcome_lane",
+            f"{every_lane('customer_id', hot.in_scores)} AS score_lane",
+            f"{own_lane('customer_id', hot.in_outcomes, ['outcome_id'])} AS outcome_lane",
         )
     )
     pairs = (
@@ -141,18 +144,9 @@ def start_outcome_matching(
     lateness: str | None = None,
 ) -> StreamingQuery:
     """Append the matches between the scores and the outcomes that arrive at two locations."""
-
-    def hot_so_far() -> HotCustomers:
-        in_scores, in_outcomes = run_together(
-            spark,
-            lambda: hot_keys(spark.read.schema(ddl(LIVE_SCORES)).parquet(scores), "customer_id"),
-            lambda: hot_keys(spark.read.schema(ddl(CHURN_OUTCOMES)).parquet(outcomes), "customer_id"),
-        )
-        return HotCustomers(in_scores, sorted(set(in_outcomes) - set(in_scores)))
-
     matches = match_outcomes(
         _scores(spark, scores, lateness),
         expiring(stream_parquet(spark, outcomes, CHURN_OUTCOMES), "observed_at", lateness),
-        HotCustomers.pinned(spark, f"{output}/hot_customers", hot_so_far),
+        _hot_customers(spark, scores, outcomes, f"{output}/hot_customers"),
     )
     return append_rows(matches, output, interval)

@@ -34,9 +34,10 @@ def read_ingested(spark: SparkSession, output: str) -> Ingested:
     batches = finished_versions(spark, f"{output}/batches/*")
 
     def read(table: str, schema: Schema) -> DataFrame:
-        if not batches:
+        paths = [f"{batch}/{table}" for batch in batches]
+        if not paths:
             return small_table(spark, [], schema)
-        return spark.read.schema(ddl(schema)).parquet(*(f"{batch}/{table}" for batch in batches), recursiveFileLookup=True)
+        return spark.read.schema(ddl(schema)).parquet(*paths, recursiveFileLookup=True)
 
     lines = read("lines", {**UPLOAD_LINES, **CUSTOMERS, "reason": "string"})
     return Ingested(

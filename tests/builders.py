@@ -152,10 +152,8 @@ def awkward_files() -> dict[str, list[str]]:
             {"tenure": value} for value in ("7 months", "+7", "-0", " 7", "7.0", "2147483648", "-2147483648", "", '"7"')
         ]
         changes += [{"monthly_charges": value} for value in ('"49,90"', "1e999", "NaN", " 5", ".5", "5.e1", "1d", "")]
-        changes += [
-            {"gender": value}
-            for value in ('""', '""""', '"a ""b"", c"', 'a"b', '"a"b', ' "a"', '"open', " x ", "a\rb", '"' + 'x""' * 9000 + '"')
-        ]
+        quotings = ['""', '""""', '"a ""b"", c"', 'a"b', '"a"b', ' "a"', '"open', '"' + 'x""' * 9000 + '"']
+        changes += [{"gender": value} for value in (*quotings, " x ", "a\rb")]
         changes += [{"customer_id": ""}, {"churn": "yes"}, {"churn": ""}, {"total_charges": " "}]
         body = [good, good, "", header, good + ",", good.rpartition(",")[0], "\ufeff" + good]
         body += [csv_line(customer() | change, names) for change in changes]

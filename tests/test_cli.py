@@ -20,9 +20,9 @@ def test_train_then_score_a_csv_export(spark, prepared, tmp_path, output):
     store = str(tmp_path / "store")
     assert main(["train-tree", prepared, store, "--tree.max-iterations", "1", "--no-evaluate"]) == 0
     assert load_model(spark, store, "tree").settings["max_iterations"] == 1
-    write_files(tmp_path, {"new.csv": [",".join(CUSTOMERS), csv_line(customer(), CUSTOMERS)]})
-    assert main(["score", f"{tmp_path}/new.csv", store, output, "--key", "customer_id", "--threshold", "0"]) == 0
-    assert [row.predicted_churn for row in read_output(spark, output, "predictions").collect()] == [1]
+    write_files(tmp_path, {"new.csv": [",".join(CUSTOMERS), *[csv_line(customer(), CUSTOMERS)] * 2]})
+    assert main(["score", f"{tmp_path}/new.csv", store, output, "--key", "--threshold", "0"]) == 0
+    assert [row.predicted_churn for row in read_output(spark, output, "predictions").collect()] == [1, 1]
 
 
 def test_an_expected_failure_is_one_line(spark, output, capsys):

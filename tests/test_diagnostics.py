@@ -48,7 +48,8 @@ def neighbours_by_hand(values: np.ndarray, labels: np.ndarray, k: int = 3) -> fl
     for me in range(len(values)):
         distances, same = np.delete(np.abs(values - values[me]).round(12), me), np.delete(labels == labels[me], me)
         inside = distances <= np.sort(distances[same])[:k][-1]
-        gains.append(digamma[len(values)] - digamma[same.sum() + 1] + digamma[(inside & same).sum()] - digamma[inside.sum()])
+        nearby = digamma[(inside & same).sum()] - digamma[inside.sum()]
+        gains.append(nearby - (digamma[same.sum() + 1] - digamma[len(values)]))
     return max(float(np.mean(gains)), 0)
 
 
@@ -87,7 +88,8 @@ def test_distinct_estimates(spark, awkward_dir):
     exact = dict(profile_columns(requests).select("column_name", "distinct_count").collect())
     assert dict(diagnostics.approx_distinct_profile(spark, awkward_dir).collect()) == pytest.approx(exact, abs=2)
     large = spark.range(300_000).selectExpr("string(id) AS many", "string(NULL) AS nothing", "'' AS blank")
-    assert dict(estimate_distinct(large).collect()) == pytest.approx({"many": 300_000, "nothing": 0, "blank": 1}, rel=0.05)
+    estimates = dict(estimate_distinct(large).collect())
+    assert estimates == pytest.approx({"many": 300_000, "nothing": 0, "blank": 1}, rel=0.05)
 
 
 def test_diagnosis_report_and_shortlist(spark, tmp_path, output):
@@ -122,7 +124,9 @@ def test_diagnosis_report_and_shortlist(spark, tmp_path, output):
 
 
 def test_forest_finds_a_planted_cause(spark):
-    rows = spark.range(600).selectExpr("string(id) customer_id", "id % 7 noise", "id % 10 cause", "int(id % 10 > 7) churn")
+    rows = spark.range(600).selectExpr(
+        "string(id) AS customer_id", "id % 7 AS noise", "id % 10 AS cause", "int(id % 10 > 7) AS churn"
+    )
     ranking = rank_by_forest(rows, 1, settings=SMALL_FOREST, features=["noise", "cause"])
     assert [row.feature for row in ranking.where("selected").collect()] == ["cause"]
 
@@ -134,9 +138,10 @@ def test_one_class_gives_no_findings(spark, barren_dir):
     assert [row.mutual_information for row in estimates] == pytest.approx([0] * len(FEATURE_NAMES))
 
 
-def test_selection_writes_the_narrowed_table(spark, extract, output):
-    ranking = select_features(spark.read.parquet(extract), output, count=3).orderBy("feature_rank").collect()
-    assert len(ranking) == 3
+@pytest.mark.parametrize("by", ["correlation", "information", "forest"])
+def test_selection_writes_the_narrowed_table(spark, extract, output, by):
+    ranking = select_features(spark.read.parquet(extract), output, 8, by).orderBy("feature_rank").collect()
+    assert len(ranking) == 8 and "tenure" in [row.feature for row in ranking]
     assert read_output(spark, output, "narrowed").columns == ["customer_id", *(row.feature for row in ranking), "churn"]
 
 

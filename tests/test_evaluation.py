@@ -19,7 +19,7 @@ def ten_rows(spark):
 
 def score_shapes(spark, rows):
     """The same labels under scores that are spread out, crowded together, coarse and mostly tied."""
-    base = spark.range(rows, numPartitions=8).selectExpr("rand(1) AS p").selectExpr("p", "int(rand(99) < p) actual_churn")
+    base = spark.range(rows, numPartitions=8).selectExpr("rand(1) AS p", "int(rand(99) < p) AS actual_churn")
     shapes = {"spread": "p", "crowded": "0.5 + p * 1e-9", "coarse": "floor(p * 3) / 3", "tied": "IF(p < 0.9, 0, p)"}
     return evaluation.scores_by_model(base, shapes)
 

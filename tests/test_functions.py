@@ -78,6 +78,13 @@ def test_blend_rules(spark):
     assert blends == [pytest.approx(row[2:]) for row in table]
 
 
+def test_a_rule_can_be_tuned(spark):
+    rule = BLEND_RULES["conservative"].tuned(tree_sure=0.7, discount=0.5)
+    assert evaluate(spark, [blend(rule)], [(0.75, 0.1)], p_tree="double", p_net="double") == [(0.375,)]
+    with pytest.raises(ValueError, match="no_such_weight"):
+        rule.tuned(no_such_weight=1)
+
+
 def test_unknown_blend_rule_means_balanced_and_warns():
     with pytest.warns(UserWarning, match="unknown blend rule"):
         assert blend("cautious") == blend("balanced")

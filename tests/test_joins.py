@@ -20,22 +20,26 @@ def no_automatic_broadcast(spark):
 def facts(spark):
     """A third of the rows have one key and a third have none."""
     return spark.range(9000).selectExpr(
-        "id", "CASE id % 3 WHEN 0 THEN 'guest' WHEN 1 THEN string(id % 500) END AS key", "IF(id % 2 = 0, 40, id % 97) AS at"
+        "id",
+        "CASE id % 3 WHEN 0 THEN 'guest' WHEN 1 THEN string(id % 500) END AS key",
+        "IF(id % 2 = 0, 40, id % 97) AS at",
     )
 
 
 @pytest.fixture
 def lookup(spark):
-    return spark.range(300).selectExpr("CASE WHEN id = 0 THEN 'guest' WHEN id > 1 THEN string(id) END AS key", "id AS v")
+    return spark.range(300).selectExpr(
+        "CASE WHEN id = 0 THEN 'guest' WHEN id > 1 THEN string(id) END AS key", "id AS v"
+    )
 
 
 def test_hot_keys(facts):
-    assert joins.hot_keys(facts, "key") == ["guest"]
-    assert joins.hot_keys(facts.limit(0), "key") == []
+    assert joins.hot_keys(facts, "key") == {"guest": pytest.approx(32 / 3, abs=2)}
+    assert joins.hot_keys(facts.limit(0), "key") == {}
 
 
 def test_salted_join_is_whole_and_balanced(facts, lookup):
-    joined = joins.salted_join(facts, lookup, "key", ["guest"])
+    joined = joins.salted_join(facts, lookup, "key", joins.hot_keys(facts, "key"))
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
     per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert per_task < 9000 / 4

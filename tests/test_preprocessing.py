@@ -45,8 +45,8 @@ def test_preparation_reports_quarantine_and_scaling(spark, prepared):
 
 def test_loaded_state_reproduces_the_stored_sets(spark, extract, prepared):
     again = load_state(spark, prepared).transform(spark.read.parquet(extract).where("churn IN ('Yes', 'No')"))
-    columns = ["customer_id", *FEATURE_NAMES]
-    assert set(again.select(columns).collect()) == set(PreparedSets.load(spark, prepared).stored.select(columns).collect())
+    stored, columns = PreparedSets.load(spark, prepared).stored, ["customer_id", *FEATURE_NAMES]
+    assert set(again.select(columns).collect()) == set(stored.select(columns).collect())
 
 
 def test_unseen_values_take_code_zero_and_are_reported(spark, prepared, output):
@@ -98,7 +98,9 @@ def test_scaler_uses_the_population_deviation_and_zeroes_constants(spark):
 @pytest.mark.usefixtures("many_slices")
 def test_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    rows = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 'usual', lpad(id, 4, '0')) AS note", "string(id % 2) AS flag")
+    rows = spark.range(6000).selectExpr(
+        "id", "IF(id % 3 = 0, 'usual', lpad(id, 4, '0')) AS note", "string(id % 2) AS flag"
+    )
     encoded = Vocabulary.fit(rows.where("id < 3000"), ["note", "flag"]).encode(rows, "unseen")
     known = sorted({row.note for row in rows.where("id < 3000").collect()})
     codes = {note: code for code, note in enumerate(known)}

@@ -14,7 +14,9 @@ from stayscope.sources.tables import read_table, small_table
 
 
 def population(spark, stayers, churners):
-    return spark.range(stayers + churners).selectExpr("id", "string(id) AS customer_id", f"int(id >= {stayers}) AS churn")
+    return spark.range(stayers + churners).selectExpr(
+        "id", "string(id) AS customer_id", f"int(id >= {stayers}) AS churn"
+    )
 
 
 def split(rows, **options):
@@ -35,7 +37,8 @@ def test_split_sizes_are_exact(spark, stayers, churners):
 
 def test_large_split_is_exact_and_unrelated_to_the_order_of_ids(spark):
     sets = split(population(spark, 500_000, 0)).groupBy("data_split").agg({"id": "avg", "*": "count"}).collect()
-    assert {row.data_split: row["count(1)"] for row in sets} == {"train": 320_000, "validation": 80_000, "test": 100_000}
+    sizes = {row.data_split: row["count(1)"] for row in sets}
+    assert sizes == {"train": 320_000, "validation": 80_000, "test": 100_000}
     assert [row["avg(id)"] for row in sets] == pytest.approx([250_000] * 3, rel=0.01)
 
 
