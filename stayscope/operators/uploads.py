@@ -45,6 +45,7 @@ def check_files(lines: DataFrame, labelled_folder: str = LABELLED_FOLDER) -> Dat
         *named(_header_faults(required)),
         f"size(filter(header, name -> NOT array_contains({required}, name))) AS extra_columns",
         "size(header) AS header_width",
+        # The header is among the counted lines, where its byte-order mark can spoil its quoting.
         f"int(NOT array_size({csv_fields('header_text')}) <=> size(header)) AS header_counted_as_malformed",
     )
     tallies = aggregate(

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.errors import SchemaError
+from stayscope.errors import MissingArtifactError, SchemaError
 from stayscope.functions.expressions import quoted, with_columns
 from stayscope.schema import TABLES, Schema, ddl
+from stayscope.sources import files
 
 # RFC 4180 quoting, with padding and line breaks inside values kept as they are.
 _CSV_DIALECT = {
@@ -52,6 +53,8 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
     Column names are put in snake case, so ``customerID`` and ``MonthlyCharges`` are understood.
     """
+    if not files.matching(spark, path):
+        raise MissingArtifactError(f"there is no table at {path}")
     if path.rstrip("/").endswith(".csv"):
         frame = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     else:

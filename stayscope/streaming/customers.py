@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.cleaning import utc_date
-from stayscope.functions.expressions import aggregate
+from stayscope.functions.decisions import decision_columns
+from stayscope.functions.expressions import aggregate, with_columns
 from stayscope.jobs.preparation import load_vocabulary
-from stayscope.jobs.scoring import predictions
-from stayscope.models.store import load_model
+from stayscope.models.store import load_model, with_scores
 from stayscope.operators.cleaning import clean
 from stayscope.operators.reshape import stack
 from stayscope.schema import MODEL_CATEGORIES, SCORE_REQUESTS
-from stayscope.streaming.runtime import append_rows, expiring, keep_summary, stream_parquet
-
-_DELIVERY = ["request_id", "requested_at"]
-
-
-def _requests(spark: SparkSession, path: str, lateness: str | None) -> DataFrame:
-    return expiring(stream_parquet(spark, path, SCORE_REQUESTS), "requested_at", lateness)
+from stayscope.streaming.runtime import append_rows, first_deliveries, keep_summary, stream_parquet
 
 
 def start_scoring(
@@ -29,8 +23,10 @@ def start_scoring(
     lateness: str | None = None,
 ) -> StreamingQuery:
     """Append one prediction per request, from the tree model that is the latest when the job starts."""
-    scored = predictions(_requests(spark, requests, lateness), load_model(spark, store, "tree"), _DELIVERY)
-    return append_rows(scored.drop("requested_at"), output, interval)
+    model = load_model(spark, store, "tree")
+    scored = with_scores(stream_parquet(spark, requests, SCORE_REQUESTS), {"churn_probability": model})
+    once = first_deliveries(scored.drop("received_at"), "request_id", "requested_at", lateness).drop("requested_at")
+    return append_rows(with_columns(once, decision_columns("churn_probability", model.threshold)), output, interval)
 
 
 def start_unseen_monitor(
@@ -43,13 +39,14 @@ def start_unseen_monitor(
 ) -> StreamingQuery:
     """Keep, per day and category column, the share of requests with a value that training never saw."""
     vocabulary = load_vocabulary(spark, state, MODEL_CATEGORIES)
-    flags = vocabulary.only_unseen(clean(_requests(spark, requests, lateness))).selectExpr(
-        *_DELIVERY,
+    flags = vocabulary.only_unseen(clean(stream_parquet(spark, requests, SCORE_REQUESTS))).selectExpr(
+        "request_id",
+        "requested_at",
         f"{utc_date('requested_at')} AS request_date",
         *(f"{name} IS NOT NULL AS {name}" for name in MODEL_CATEGORIES),
     )
     daily = aggregate(
-        flags.dropDuplicates(_DELIVERY),
+        first_deliveries(flags, "request_id", "requested_at", lateness),
         ["request_date"],
         {"requests": "count(*)"} | {name: f"count_if({name})" for name in MODEL_CATEGORIES},
     )

@@ -9,8 +9,10 @@ source bounds the delay, a ``lateness`` such as ``"14 days"`` lets older state e
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -45,9 +47,19 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return paced_reader(spark).schema(ddl(schema)).parquet(path)
 
 
-def expiring(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
-    """Let state keyed by the event time expire after ``lateness``, if one is given."""
-    return stream.withWatermark(event_time, lateness) if lateness else stream
+def first_deliveries(rows: DataFrame, key: str, event_time: str, lateness: str | None) -> DataFrame:
+    """One row per integer key, however often it is delivered. Select the needed columns first.
+
+    Spark's streaming deduplication sends every copy of a key to one task, so copies are thinned out
+    before the shuffle in case a stuck producer repeats one row without end.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    return (thinned.withWatermark(event_time, lateness) if lateness else thinned).dropDuplicates([key, event_time])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:

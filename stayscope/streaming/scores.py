@@ -15,16 +15,10 @@ from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES
 from stayscope.session import run_together
 from stayscope.sources.outputs import finished_versions, publish, read_output, read_stored
 from stayscope.sources.tables import small_table
-from stayscope.streaming.runtime import append_rows, expiring, keep_summary, stream_parquet
+from stayscope.streaming.runtime import append_rows, first_deliveries, keep_summary, stream_parquet
 
 MATCH_WITHIN_DAYS = 30
 
-_DELIVERY = ["score_id", "scored_at"]
-
-
-def _scores(spark: SparkSession, path: str, lateness: str | None) -> DataFrame:
-    return expiring(stream_parquet(spark, path, LIVE_SCORES), "scored_at", lateness)
-
 
 def start_retention_alerts(
     spark: SparkSession,
@@ -37,11 +31,11 @@ def start_retention_alerts(
 ) -> StreamingQuery:
     """Append one alert per score that the blend flags. Only alerts enter the job's state."""
     alerts = (
-        with_ensemble_decision(_scores(spark, scores, lateness), rule, threshold)
+        with_ensemble_decision(stream_parquet(spark, scores, LIVE_SCORES), rule, threshold)
         .where("customer_id IS NOT NULL AND predicted_churn = 1")
         .select("score_id", "customer_id", "scored_at", "churn_probability", "confidence", "risk_level")
     )
-    return append_rows(alerts.dropDuplicates(_DELIVERY), output, interval)
+    return append_rows(first_deliveries(alerts, "score_id", "scored_at", lateness), output, interval)
 
 
 def start_daily_risk(
@@ -53,14 +47,16 @@ def start_daily_risk(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Keep the number of tree scores per UTC day and risk level."""
-    usable = _scores(spark, scores, lateness).where(is_probability("p_tree"))
+    usable = stream_parquet(spark, scores, LIVE_SCORES).where(is_probability("p_tree"))
     levels = usable.selectExpr(
-        *_DELIVERY,
+        "score_id",
+        "scored_at",
         "p_tree",
         f"{utc_date('scored_at')} AS score_date",
         f"{risk_level('p_tree', threshold)} AS risk_level",
     )
-    daily = aggregate(levels.dropDuplicates(_DELIVERY), ["score_date", "risk_level"], risk_level_figures(threshold))
+    once = first_deliveries(levels, "score_id", "scored_at", lateness)
+    daily = aggregate(once, ["score_date", "risk_level"], risk_level_figures(threshold))
     return keep_summary(daily, output, interval)
 
 
@@ -94,6 +90,7 @@ def match_outcomes(
     scores: DataFrame,
     outcomes: DataFrame,
     hot: HotCustomers = HotCustomers(),
+    lateness: str | None = None,
     within_days: int = MATCH_WITHIN_DAYS,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
@@ -102,21 +99,18 @@ def match_outcomes(
     The join is on customer and period, an outcome being offered to its own period and the one
     before, so only rows close in time meet. A hot customer's rows are also spread over lanes.
     """
-    decisions = (
-        scores.where(f"customer_id IS NOT NULL AND {is_probability('p_tree')}")
-        .selectExpr(*_DELIVERY, "customer_id", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn")
-        .dropDuplicates(_DELIVERY)
-        .selectExpr(
-            "*",
-            f"{period_number('scored_at', within_days)} AS period",
-            f"{own_lane('customer_id', hot.in_scores, ['score_id'])} AS score_lane",
-            f"{every_lane('customer_id', hot.in_outcomes)} AS outcome_lane",
-        )
+    usable = scores.where(f"customer_id IS NOT NULL AND {is_probability('p_tree')}").selectExpr(
+        "score_id", "scored_at", "customer_id", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn"
+    )
+    decisions = first_deliveries(usable, "score_id", "scored_at", lateness).selectExpr(
+        "*",
+        f"{period_number('scored_at', within_days)} AS period",
+        f"{own_lane('customer_id', hot.in_scores, ['score_id'])} AS score_lane",
+        f"{every_lane('customer_id', hot.in_outcomes)} AS outcome_lane",
     )
     period = period_number("observed_at", within_days)
     observations = (
-        readable_outcomes(outcomes)
-        .dropDuplicates(["outcome_id", "observed_at"])
+        first_deliveries(readable_outcomes(outcomes), "outcome_id", "observed_at", lateness)
         .selectExpr("*", f"explode(array({period} - 1, {period})) AS period")
         .selectExpr(
             "*",
@@ -145,8 +139,9 @@ def start_outcome_matching(
 ) -> StreamingQuery:
     """Append the matches between the scores and the outcomes that arrive at two locations."""
     matches = match_outcomes(
-        _scores(spark, scores, lateness),
-        expiring(stream_parquet(spark, outcomes, CHURN_OUTCOMES), "observed_at", lateness),
+        stream_parquet(spark, scores, LIVE_SCORES),
+        stream_parquet(spark, outcomes, CHURN_OUTCOMES),
         _hot_customers(spark, scores, outcomes, f"{output}/hot_customers"),
+        lateness,
     )
     return append_rows(matches, output, interval)

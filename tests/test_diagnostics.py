@@ -13,7 +13,7 @@ from stayscope.operators.cleaning import with_row_features
 from stayscope.operators.profiling import estimate_distinct, profile_columns
 from stayscope.plans import diagnostics
 from stayscope.plans.insights import peer_cluster_scores
-from stayscope.plans.preparation_sql import ENCODE_TRAINING_TABLE
+from stayscope.plans.preparation_sql import ENCODE_TRAINING_TABLE, NUMBERS
 from stayscope.plans.training import forest_importance
 from stayscope.schema import ATTRIBUTES, CUSTOMERS, FEATURE_NAMES
 from stayscope.sources.outputs import read_output
@@ -92,6 +92,18 @@ def test_distinct_estimates(spark, awkward_dir):
     assert estimates == pytest.approx({"many": 300_000, "nothing": 0, "blank": 1}, rel=0.05)
 
 
+def test_quartile_estimates_leave_out_unusable_values(spark, awkward_dir):
+    numbers = run_sql(NUMBERS, awkward_dir).to_pandas()
+    estimates = diagnostics.approx_charge_quantiles(spark, awkward_dir).collect()
+    assert [row.column_name for row in estimates] == ["tenure", "monthly_charges", "total_charges"]
+    for row in estimates:
+        values = numbers[row.column_name].dropna()
+        assert row.value_count == len(values) < len(numbers)
+        for fraction, estimate in ((0.5, row.median_estimate), (0.75, row.p75_estimate)):
+            assert (values < estimate).sum() <= (fraction + 0.001) * len(values) + 1
+            assert (values <= estimate).sum() >= (fraction - 0.001) * len(values) - 1
+
+
 def test_diagnosis_report_and_shortlist(spark, tmp_path, output):
     subscribers = [row | {"multiple_lines": "No"} for row in training_extract()]
     data_dir = write_data_dir(tmp_path, {"subscribers": subscribers})

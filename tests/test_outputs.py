@@ -45,6 +45,11 @@ def test_missing_output_fails_clearly(spark, output):
         read_output(spark, output, "rows")
 
 
+def test_missing_input_fails_clearly(spark, output):
+    with pytest.raises(MissingArtifactError, match="no table at"):
+        read_extract(spark, output)
+
+
 def session_on(master, settings):
     """A stand-in for a session that has no checkpoint folder yet, and the folders it is given."""
     given = []
