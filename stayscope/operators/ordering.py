@@ -43,9 +43,7 @@ def _join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str])
     return rows.join(summaries.withColumnsRenamed(renamed), F.expr(same_slice)).drop(*renamed.values())
 
 
-def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
+def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
     Rows that tie on ``order`` stay in one slice, so count repeated values before calling this. Such
@@ -79,9 +77,7 @@ def last_value_so_far(column: str, keys: Sequence[str], order: Sequence[str | Co
     return F.last(column, ignorenulls=True).over(so_far)
 
 
-def fill_forward(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], column: str
-) -> DataFrame:
+def fill_forward(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], column: str) -> DataFrame:
     """Replace each null in ``column`` with the nearest earlier non-null value of its group."""
     sliced = materialize(
         with_slices(frame, [*keys, *order])
@@ -89,9 +85,7 @@ def fill_forward(
         .selectExpr("*", "monotonically_increasing_id() AS _position")
     )
     slice_keys = [*keys, SLICE]
-    closing = aggregate(
-        sliced, slice_keys, {"_closing": f"max_by({column}, IF({column} IS NULL, NULL, _position))"}
-    )
+    closing = aggregate(sliced, slice_keys, {"_closing": f"max_by({column}, IF({column} IS NULL, NULL, _position))"})
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = closing.select(
         *slice_keys, F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_carried")

@@ -1,8 +1,8 @@
 """Named queries: each takes a session and a folder of the declared tables, and returns a DataFrame.
 
 A query runs its jobs from start to finish. Whatever they store, including any model they need, goes
-to a fresh workspace under ``spark.checkpoint.dir``, so no query depends on an earlier one. To keep
-outputs, or to score with a model trained earlier, call the functions in ``stayscope.jobs``.
+to a fresh workspace under ``spark.checkpoint.dir``, so no query depends on an earlier one. To choose
+where outputs go, call the functions in ``stayscope.jobs``.
 
 The ``*_sql`` modules restate queries in DuckDB's SQL; the tests compare the two.
 """

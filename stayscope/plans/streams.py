@@ -11,9 +11,9 @@ from stayscope.streaming.runtime import read_appended, read_summary
 from stayscope.streaming.scores import start_daily_risk, start_outcome_matching, start_retention_alerts
 
 
-def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One prediction per streamed request, equal to the batch job's with the same saved model."""
-    store, output = trained_store(spark, data_dir), new_workspace(spark)
+def stream_score_customers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One prediction per streamed request, from the tree model in ``store`` or else a newly trained one."""
+    store, output = store or trained_store(spark, data_dir), new_workspace(spark)
     start_scoring(spark, table_path(data_dir, "score_requests"), store, output).awaitTermination()
     return read_appended(spark, output)
 
