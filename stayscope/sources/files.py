@@ -36,3 +36,9 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     """The location's path from the root of its file system, without scheme or host."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().getPath()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
