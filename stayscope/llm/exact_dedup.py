@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import quoted
-from stayscope.llm.frames import look_up, text_or_empty
+from stayscope.llm.frames import look_up, text_or_empty, write_compact
 from stayscope.session import new_workspace, shuffle_partitions
 from stayscope.sources.outputs import latest_version, new_version, write_table
 
@@ -146,7 +146,7 @@ class HashIndex:
         rows = _keyed(docs, key_bits, F.struct(*fields).alias("row"))
         with new_version(spark, location or new_workspace(spark)) as folder:
             directory = write_table(_directory_table(rows, key_bits, bucket_bytes), f"{folder}/directory")
-            return cls(directory, write_table(_chain(_with_bucket(rows, directory)), f"{folder}/entries"))
+            return cls(directory, write_compact(_chain(_with_bucket(rows, directory)), f"{folder}/entries"))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "HashIndex":

@@ -110,6 +110,12 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def write_compact(frame: DataFrame, path: str) -> DataFrame:
+    """Write a bulky table as Zstandard Parquet to a new path, and return the rows as read back from it."""
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _with_lane(frame: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return frame.withColumn(_LANE, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(frame.sparkSession))))
 
