@@ -13,6 +13,7 @@ Ids are held as little-endian unsigned 32-bit integers in a binary column, as da
 """
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice, repeat
@@ -37,6 +38,7 @@ from stayscope.llm.arrays import (
     substrings,
 )
 from stayscope.llm.frames import Columns, text_or_empty, with_computed
+from stayscope.llm.pair_merges import MergeTable
 
 CHUNK_BYTES = 512
 ID_BYTES = 4
@@ -48,7 +50,10 @@ _WORDS_PER_CALL = 512
 # White space beyond ASCII, by the last two bytes of its UTF-8 form.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
-_PROBE = "It's  one of the\n\n 12 tests,\tand  so on .\r\nÉté (東京) "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Punctuation that ends a word of letters and is no part of the usual special tokens.
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;?'))
+_PROBE = "A (first)\nline: it's  one of the\n\n 12 tests,\tand  so on .\r\nÉté (東京) "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,19 +64,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """Read a ``tokenizers`` file, with truncation and padding off.
+def load_tokenizer(path: str) -> tuple[Tokenizer, MergeTable]:
+    """Read a ``tokenizers`` file, with truncation and padding off, and tabulate its merges.
 
-    The tokenizer must start afresh where white space follows a word, as byte-level and word-level BPE
-    do. One that is seen not to is refused.
+    The tokenizer must start afresh where white space or punctuation follows a word, as byte-level and
+    word-level BPE do. One that is seen not to is refused.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values()) + " end"
-    if Codec(tokenizer).encode(pa.array([probe]))[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
+    merges, expected = MergeTable.of(tokenizer), tokenizer.encode(probe, add_special_tokens=False).ids
+    if Codec(tokenizer, merges).encode(pa.array([probe])).to_pylist() != [expected]:
         raise ConfigurationError(f"the tokens of {path} depend on text beyond the end of a word")
-    return tokenizer
+    return tokenizer, merges
 
 
 class Memo:
@@ -120,8 +126,8 @@ class _Seams:
 class Codec:
     """One task's encoder and decoder, with its memory of chunks and of the words in them."""
 
-    def __init__(self, tokenizer: Tokenizer, chunk_bytes: int = CHUNK_BYTES):
-        self._tokenizer, self._chunk_bytes = tokenizer, chunk_bytes
+    def __init__(self, tokenizer: Tokenizer, merges: MergeTable, chunk_bytes: int = CHUNK_BYTES):
+        self._tokenizer, self._merges, self._chunk_bytes = tokenizer, merges, chunk_bytes
         self._spellings: pa.Array | None = None
         self.chunks, self.words = Memo(), Memo()
 
@@ -182,6 +188,11 @@ class Codec:
         return list_array(ids, word_offsets[np.searchsorted(stops, offsets)])
 
     def _merge_pairs(self, words: pa.Array) -> pa.Array:
+        plain, ids = self._merges.encode_plain(words)
+        ids = pa.concat_arrays([ids, self._ask_tokenizer(words.filter(~plain))])
+        return ids.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
         """Run the vocabulary's normaliser, split pattern and merges on each word by itself."""
         ids, counts = [], np.zeros(len(words), np.int64)
         words = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -194,11 +205,15 @@ class Codec:
 
 
 def _word_stops(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The places that no token spans: the ends of texts, and where a space or line feed follows a word."""
+    """The places that no token spans: the ends of texts, of words, and of a lone line feed before a word."""
     is_stop = np.zeros(len(data) + 1, bool)
     is_stop[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     wide = np.flatnonzero(is_stop[2:-1] & (data[1:-1] >= 0x80)) + 2
     is_stop[wide] = ~np.isin(data[wide - 2].astype(np.int64) << 8 | data[wide - 1], _WIDE_SPACE_ENDS)
+    feeds = np.flatnonzero(is_stop[:-2] & (data[:-1] == 0x0A))
+    is_stop[feeds + 1] = _IS_LETTER[data[feeds + 1]]
+    marks = np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    is_stop[marks] = _IS_MARK[data[marks]] & _IS_LETTER[data[marks - 1]]
     is_stop[offsets] = True
     return np.flatnonzero(is_stop)
 
@@ -241,12 +256,13 @@ def _with_codec(
     frame: DataFrame, source: Column, path: str, chunk_bytes: int, step: Callable[..., Columns], outputs: str
 ) -> DataFrame:
     """Add the columns that ``step(codec, values)`` gives, with one codec for all slices of a task."""
-    tokenizer = frame.sparkSession.sparkContext.broadcast(load_tokenizer(path))
+    tokenizer, merges = load_tokenizer(path)
+    shared = frame.sparkSession.sparkContext.broadcast((tokenizer, *merges))
     codec = None
 
     def compute(rows: pa.RecordBatch) -> Columns:
         nonlocal codec
-        codec = codec or Codec(tokenizer.value, chunk_bytes)
+        codec = codec or Codec(shared.value[0], MergeTable(*shared.value[1:]), chunk_bytes)
         return step(codec, rows["text"])
 
     return with_computed(frame, [source.alias("text")], compute, outputs)
