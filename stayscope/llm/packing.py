@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from stayscope.errors import SchemaError
 from stayscope.llm.bpe import ID_BYTES, encode
+from stayscope.llm.frames import write_compact
 from stayscope.operators.ordering import running_totals
-from stayscope.session import materialize
+from stayscope.session import new_workspace
 from stayscope.sources.tables import small_table
 
 CAPACITY = 2048
@@ -118,7 +119,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows each get a place. Other columns are kept unless they are named like a result. No pieces give
     no rows. A length that is null or not from 1 to the capacity is refused.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # Once stored, the pieces keep their numbers, and only these few columns take part in the ranking.
+    numbered = pieces.drop("sequence_id", "offset").selectExpr(
+        "length", "doc_id", "piece", "monotonically_increasing_id() AS number", "struct(*) AS row"
+    )
+    pieces = write_compact(numbered, new_workspace(pieces.sparkSession))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -126,14 +131,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Bounded by the capacity: three layouts per length, each with at most sqrt(2 * capacity) runs.
     slots = F.broadcast(small_table(pieces.sparkSession, _slots(plan_layouts(histogram, capacity)), _SLOTS))
 
-    counted = pieces.select("length", "doc_id", "piece", F.lit(1).alias("pieces"), F.struct("*").alias("row"))
-    ranked = running_totals(counted, ["length"], ["doc_id", "piece"], ["pieces"])
+    counted = pieces.drop("row").withColumn("pieces", F.lit(1))
+    ranked = running_totals(counted, ["length"], ["doc_id", "piece", "number"], ["pieces"])
     in_slot = F.expr("length = slot_length AND pieces_before >= first_rank AND pieces_before < end_rank")
-    return ranked.join(slots, in_slot).selectExpr(
-        "row.*",
+    places = ranked.join(slots, in_slot).selectExpr(
+        "number",
         "first_sequence + (pieces_before - first_rank) div repeat AS sequence_id",
         "first_offset + (pieces_before - first_rank) % repeat * length AS offset",
     )
+    return pieces.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
