@@ -7,15 +7,17 @@ plus the columns to group by, so one job measures any number of models, releases
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from stayscope.functions.decisions import DEFAULT_THRESHOLD, Threshold, is_flagged, is_probability
 from stayscope.functions.expressions import aggregate, named, with_columns
 from stayscope.functions.metrics import CLASS_SIZES, RATES, confusion_counts, row_log_loss
-from stayscope.operators.ordering import SLICE, running_totals, sum_before, with_slices
+from stayscope.operators.ordering import SLICE, running_totals, sum_before
 from stayscope.operators.reshape import stack
+from stayscope.session import shuffle_partitions
 
-_SCORE_BANDS = 64
+_SLICES_PER_TASK = 4
 
 
 def scores_by_model(
@@ -71,12 +73,24 @@ def auc_from_slices(slices: DataFrame, keys: Sequence[str], sums: Collection[str
     )
 
 
+def sliced_class_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The class counts of each group's distinct scores, with the slice of the score range that each lies in.
+
+    A quantile sketch makes the slices hold equally many rows, wherever the scores crowd. Its error only
+    makes them a little uneven.
+    """
+    slices = _SLICES_PER_TASK * shuffle_partitions(scores.sparkSession)
+    fractions = f"array({', '.join(f'{part / slices!r}D' for part in range(1, slices))})"
+    edges = scores.selectExpr(f"percentile_approx(score, {fractions}, {4 * slices})").first()[0] or []
+    splits = sorted({-math.inf, 0.0, *edges, math.inf})
+    slicer = Bucketizer(splits=splits, inputCol="score", outputCol=SLICE, handleInvalid="keep")
+    counts = slicer.transform(aggregate(scores, [*keys, "score"], CLASS_SIZES))
+    return with_columns(counts, {SLICE: f"int({SLICE})"})
+
+
 def _auc_with_sums(scores: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """The exact AUC, and the totals of further expressions over the class counts of each score."""
-    slice_keys = [SLICE, *keys]
-    counts = with_slices(aggregate(scores, [*keys, "score"], CLASS_SIZES), [*keys, "score"])
-    # Many small windows spread over the tasks more evenly than a few large ones.
-    counts = with_columns(counts, {SLICE: f"bigint({SLICE}) * {_SCORE_BANDS + 1} + floor(score * {_SCORE_BANDS})"})
+    slice_keys, counts = [SLICE, *keys], sliced_class_counts(scores, keys)
     slices = aggregate(with_columns(counts, {"won": _pairs_won(slice_keys), **sums}), slice_keys, _totals(sums))
     return auc_from_slices(slices, keys, sums)
 

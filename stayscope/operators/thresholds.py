@@ -147,9 +147,11 @@ def cheapest_thresholds(swept: DataFrame, keys: Sequence[str], miss_costs: Seque
 def search_blends(frame: DataFrame, keys: Sequence[str] = (), grid: Sequence[float] = ENSEMBLE_GRID) -> DataFrame:
     """For each rule of blending ``p_tree`` and ``p_net``, the threshold with the best F1 and its metrics.
 
-    Where no threshold catches a churner, 0.5 is reported.
+    Where no threshold of the grid catches a churner, 0.5 is reported.
     """
     groups = [*keys, "blend_rule"]
     swept = sweep(scores_by_model(frame, all_blends(), keys, "blend_rule"), groups, grid)
     candidates = swept.select(*groups, "threshold", *COUNTS, *RATES)
-    return latest_per_key(candidates, groups, ["f1", f"f1 = 0 AND {_IS_NEUTRAL}", "-threshold"])
+    # The sweep always has 0.5. Where the grid does not, it competes as if it caught nobody.
+    merit = "f1" if NEUTRAL_THRESHOLD in grid else f"IF({_IS_NEUTRAL}, 0, f1)"
+    return latest_per_key(candidates, groups, [merit, f"{merit} = 0 AND {_IS_NEUTRAL}", "-threshold"])

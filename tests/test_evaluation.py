@@ -1,14 +1,18 @@
 """Metrics, threshold policies and patience rules against hand-worked and brute-force values."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope.operators import evaluation, thresholds
+from stayscope.operators.ordering import SLICE
 from stayscope.operators.training_runs import Patience, stopping_points
 from stayscope.plans import production
 from stayscope.plans.evaluation import approx_roc_auc, roc_auc
 from stayscope.schema import TRAINING_LOG
 from stayscope.sources.tables import small_table
-from tests.comparison import pairwise_auc
+from tests.comparison import pairwise_auc, physical_plan
 
 
 @pytest.fixture
@@ -53,6 +57,21 @@ def test_exact_auc_equals_all_pairs(spark):
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_exact_auc_shuffles_scores_twice_and_evenly_where_they_crowd_near_zero(spark):
+    scores = spark.range(40_000).selectExpr("pow(rand(1), 9) * 1e-6 AS score", "int(id % 2) AS actual_churn")
+    plan = physical_plan(evaluation.exact_auc(scores, []))
+    assert re.findall(r"Exchange (\w+)\((\w+)", plan) == [("hashpartitioning", SLICE), ("hashpartitioning", "score")]
+    sizes = evaluation.sliced_class_counts(scores, []).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2 * 40_000 / 32
+
+
+@pytest.mark.parametrize(("top_score", "expected"), [(0.85, 0.8), (0.7, 0.5)])
+def test_the_blend_search_keeps_to_its_grid_unless_that_catches_nobody(spark, top_score, expected):
+    rows = [(score, score, label) for score, label in ((top_score, 1), (0.65, 1), (0.1, 0))]
+    scores = small_table(spark, rows, {"p_tree": "double", "p_net": "double", "actual_churn": "int"})
+    assert [row.threshold for row in thresholds.search_blends(scores, grid=(0.8, 0.9)).collect()] == [expected] * 5
+
+
 def assert_close_aucs(estimates, exact):
     estimates, exact = sorted(estimates.collect()), sorted(exact.collect())
     assert [row[:-1] for row in estimates] == [row[:-1] for row in exact]
