@@ -10,7 +10,7 @@ from stayscope.schema import CUSTOMERS, SUBSCRIBERS, UPLOAD_LINES, Schema
 from stayscope.session import materialize
 from stayscope.sources.outputs import new_version, write_table
 from stayscope.sources.tables import conform
-from stayscope.sources.uploads import read_upload_folder
+from stayscope.sources.uploads import read_upload_folder, skipped_files
 
 FILE_LEDGER: Schema = {
     "file_path": "string",
@@ -39,11 +39,18 @@ class Ingested:
         return self.lines.where("status = 'quarantined'").select("file_path", "line_no", "line_text", "reason")
 
 
-def ingest_lines(lines: DataFrame, output: str, labelled: bool) -> Ingested:
+def with_skipped(ledger: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Add to a ledger the files that gave no line, with their reasons."""
+    return ledger.unionByName(
+        skipped.selectExpr("*", "0L AS accepted_lines", "0L AS quarantined_lines"), allowMissingColumns=True
+    )
+
+
+def ingest_lines(lines: DataFrame, output: str, labelled: bool, skipped: DataFrame | None = None) -> Ingested:
     """Load numbered lines of CSV files, parsing each once.
 
     Publishes ``lines``, with a folder each for accepted and quarantined, and ``files``, a ledger
-    with each file's header, its line counts and the reason if it was rejected as a whole.
+    with each file's header, its line counts and the reason if it was rejected as a whole or ``skipped``.
     """
     schema = SUBSCRIBERS if labelled else CUSTOMERS
     lines = conform(lines, UPLOAD_LINES, "the table of uploaded lines")
@@ -58,9 +65,11 @@ def ingest_lines(lines: DataFrame, output: str, labelled: bool) -> Ingested:
         ledger = layouts.join(aggregate(stored, ["file_path"], counts), "file_path", "left").selectExpr(
             "file_path", *(f"coalesce({name}, 0) AS {name}" for name in counts), "header_text", "file_fault AS reason"
         )
+        if skipped is not None:
+            ledger = with_skipped(ledger, skipped)
         return Ingested(stored, write_table(ledger, f"{folder}/files"))
 
 
 def ingest_folder(spark: SparkSession, uploads: str, output: str, labelled: bool = False) -> Ingested:
-    """Load all CSV files below a folder, as :func:`ingest_lines` does."""
-    return ingest_lines(read_upload_folder(spark, uploads), output, labelled)
+    """Load all CSV files below a folder, as :func:`ingest_lines` does. Every other file gets a ledger row."""
+    return ingest_lines(read_upload_folder(spark, uploads), output, labelled, skipped_files(spark, uploads))

@@ -1,7 +1,31 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+from stayscope.schema import Schema
+
+FILE_STATES: Schema = {"location": "string", "relative_path": "string", "size": "bigint", "modified": "bigint"}
+
+
+class FileState(NamedTuple):
+    """A file as it is now: its size in bytes and when it was last changed."""
+
+    location: str
+    relative_path: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over the file because of its name or a folder's."""
+        return any(
+            name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+            for name in self.relative_path.split("/")
+        )
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -26,6 +50,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def listing(spark: SparkSession, pattern: str) -> list[FileState]:
+    """Every file at or below the locations that match a glob pattern, in the order of their names."""
+    file_system, path = _resolve(spark, pattern)
+
+    def below(status, root: str) -> Iterator[FileState]:
+        if status.isDirectory():
+            for child in file_system.listStatus(status.getPath()):
+                yield from below(child, root)
+        else:
+            location = status.getPath().toString()
+            yield FileState(location, location[len(root) + 1 :], status.getLen(), status.getModificationTime())
+
+    roots = file_system.globStatus(path) or []
+    return sorted(file for root in roots for file in below(root, root.getPath().toString()))
+
+
+def data_files(spark: SparkSession, pattern: str) -> list[FileState]:
+    """The files of :func:`listing` that Spark reads."""
+    return [file for file in listing(spark, pattern) if file.size and not file.is_hidden]
+
+
+def name_matcher(spark: SparkSession, pattern: str) -> Callable[[str], bool]:
+    """A test of file names against a glob pattern, in the dialect of Spark's readers."""
+    return spark._jvm.org.apache.hadoop.fs.GlobPattern(pattern).matches
+
+
 def create_marker(spark: SparkSession, location: str) -> bool:
     """Create an empty file, or return False if it is already there."""
     file_system, path = _resolve(spark, location)

@@ -77,6 +77,6 @@ def read_stored(spark: SparkSession, path: str, schema: Schema | None = None) ->
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)
 
 
-def read_output(spark: SparkSession, location: str, table: str) -> DataFrame:
+def read_output(spark: SparkSession, location: str, table: str, schema: Schema | None = None) -> DataFrame:
     """One table of the newest finished run at a job's output location."""
-    return read_stored(spark, f"{latest_version(spark, location)}/{table}")
+    return read_stored(spark, f"{latest_version(spark, location)}/{table}", schema)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscope.errors import MissingArtifactError, SchemaError
 from stayscope.functions.expressions import quoted, with_columns
@@ -22,6 +23,14 @@ _CSV_DIALECT = {
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def _converted(column: str, found: str, wanted: str) -> str:
+    """The column in another type, or null. Text such as ``12.0``, as dataframe tools export it, is an integer."""
+    if found == "string" and wanted in ("int", "bigint"):
+        number = f"try_cast({column} AS decimal(38, 18))"
+        return f"coalesce(try_cast({column} AS {wanted}), IF({number} % 1 = 0, try_cast({number} AS {wanted}), NULL))"
+    return f"try_cast({column} AS {wanted})"
+
+
 def conform(frame: DataFrame, schema: Schema, what: str = "the input", key: Sequence[str] = ()) -> DataFrame:
     """Select the ``key`` columns as they are, and the declared columns in their declared types.
 
@@ -34,7 +43,7 @@ def conform(frame: DataFrame, schema: Schema, what: str = "the input", key: Sequ
     schema = {name: found[name] for name in key} | dict(schema)
     if list(found.items()) == list(schema.items()):
         return frame
-    casts = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in schema.items() if found[name] != kind}
+    casts = {name: _converted(quoted(name), found[name], kind) for name, kind in schema.items() if found[name] != kind}
     return with_columns(frame.selectExpr(*map(quoted, schema)), casts)
 
 
@@ -48,15 +57,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
 
 
+def _require_whole_lines(spark: SparkSession, path: str, width: int) -> None:
+    """Refuse a CSV export with a line of another width, which Spark's reader would pad or cut without a word."""
+    fields = ", ".join(f"field_{position} string" for position in range(width))
+    parsed = F.from_csv("value", f"{fields}, damaged string", {"escape": '"', "columnNameOfCorruptRecord": "damaged"})
+    damaged = spark.read.text(path).where("trim(value) != ''").where(parsed["damaged"].isNotNull())
+    if example := damaged.selectExpr("_metadata.file_name", "left(value, 80)").first():
+        raise SchemaError(
+            f"{example[0]} has a line without the header's {width} fields: {example[1]!r}; "
+            "the command 'ingest' loads such a file and sets those lines aside"
+        )
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or a CSV export if the path ends in ``.csv``, for a job to conform.
 
     Column names are put in snake case, so ``customerID`` and ``MonthlyCharges`` are understood.
+    An export is refused if any line has more or fewer fields than its header.
     """
     if not files.matching(spark, path):
         raise MissingArtifactError(f"there is no table at {path}")
-    if path.rstrip("/").endswith(".csv"):
+    if path.rstrip("/").lower().endswith(".csv"):
         frame = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+        _require_whole_lines(spark, path, len(frame.columns))
     else:
         frame = spark.read.parquet(path)
     return frame.toDF(*(_WORD_BOUNDARY.sub("_", name).lower() for name in frame.columns))

@@ -1,5 +1,7 @@
 """A folder of uploaded files as a table of numbered lines: ``file_path``, ``line_no``, ``line_text``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,10 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from stayscope.functions.expressions import aggregate
 from stayscope.operators.joins import fits_broadcast
 from stayscope.operators.ordering import sum_before
+from stayscope.schema import Schema
 from stayscope.session import materialize
 from stayscope.sources import files
+from stayscope.sources.tables import small_table
 
-CSV_FILES = "*.csv"
+CSV_FILES = "*.[cC][sS][vV]"
+SKIPPED_FILES: Schema = {"file_path": "string", "reason": "string"}
 
 
 def scan_lines(
@@ -44,3 +49,18 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
     """The numbered lines of all matching files below the folder."""
     return number_lines(scan_lines(spark, spark.read, folder, pattern))
+
+
+def skipped_files(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
+    """The files below the folder that give no line, each with the reason."""
+    matches = files.name_matcher(spark, pattern)
+
+    def reason(file: files.FileState) -> str | None:
+        if file.is_hidden:
+            return "hidden name"
+        if not matches(posixpath.basename(file.location)):
+            return "not a CSV file"
+        return None if file.size else "empty file"
+
+    reasons = ((file.relative_path, reason(file)) for file in files.listing(spark, folder))
+    return small_table(spark, (row for row in reasons if row[1]), SKIPPED_FILES)

@@ -3,29 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscope.jobs.ingestion import FILE_LEDGER, Ingested, ingest_lines
+from stayscope.jobs.ingestion import FILE_LEDGER, Ingested, ingest_lines, with_skipped
 from stayscope.schema import CUSTOMERS, UPLOAD_LINES, Schema, ddl
-from stayscope.sources.outputs import finished_versions
+from stayscope.sources.outputs import finished_versions, publish, read_output
 from stayscope.sources.tables import small_table
-from stayscope.sources.uploads import CSV_FILES, number_lines, scan_lines
+from stayscope.sources.uploads import CSV_FILES, SKIPPED_FILES, number_lines, scan_lines, skipped_files
 from stayscope.streaming.runtime import paced_reader, start
 
 
+def _skipped_so_far(spark: SparkSession, output: str) -> DataFrame:
+    if finished_versions(spark, f"{output}/skipped"):
+        return read_output(spark, f"{output}/skipped", "files")
+    return small_table(spark, [], SKIPPED_FILES)
+
+
 def start_upload_ingestion(
     spark: SparkSession, uploads: str, output: str, interval: str | None = None, pattern: str = CSV_FILES
 ) -> StreamingQuery:
     """Load each new file below the folder with the rules of the batch job.
 
     Files must appear whole. Each micro-batch is published once under ``<output>/batches/<number>``;
-    one that is replayed after a stop is skipped if it had finished.
+    one that is replayed after a stop is skipped if it had finished. Files that give no line are
+    looked for at the start and after each micro-batch.
     """
 
+    def note_skipped() -> None:
+        known = _skipped_so_far(spark, output)
+        new = skipped_files(spark, uploads, pattern).subtract(known)
+        if not new.isEmpty():
+            publish({"files": known.union(new).coalesce(1)}, f"{output}/skipped")
+
     def load(scanned: DataFrame, batch_id: int) -> None:
         location = f"{output}/batches/{batch_id}"
         if not finished_versions(spark, location):
             ingest_lines(number_lines(scanned), location, labelled=False)
+        note_skipped()
 
     lines = scan_lines(spark, paced_reader(spark), uploads, pattern)
+    note_skipped()
     return start(spark, lines.writeStream.foreachBatch(load), output, interval)
 
 
@@ -41,5 +56,6 @@ def read_ingested(spark: SparkSession, output: str) -> Ingested:
 
     lines = read("lines", {**UPLOAD_LINES, **CUSTOMERS, "reason": "string"})
     return Ingested(
-        lines.selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS status"), read("files", FILE_LEDGER)
+        lines.selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS status"),
+        with_skipped(read("files", FILE_LEDGER), _skipped_so_far(spark, output)),
     )

@@ -4,10 +4,14 @@ from collections import Counter
 
 import pytest
 
+from stayscope.errors import SchemaError
 from stayscope.jobs.ingestion import ingest_folder
+from stayscope.schema import CUSTOMERS
 from stayscope.sources.outputs import read_output
+from stayscope.sources.tables import conform, read_extract
 from stayscope.sources.uploads import read_upload_folder
-from tests.builders import awkward_files, write_files
+from stayscope.streaming.uploads import read_ingested, start_upload_ingestion
+from tests.builders import awkward_files, csv_line, customer, write_files
 
 
 @pytest.fixture
@@ -51,3 +55,35 @@ def test_every_line_is_accepted_or_quarantined_once_also_after_a_rerun(spark, tm
     assert ledger["raw/reordered.csv"] == (1, 0, None)
     assert ledger["raw/doubled.csv"] == (0, 1, "doubled columns: gender,tenure")
     assert ledger["raw/renamed.csv"] == (0, 1, "missing columns: gender,tenure")
+
+
+def test_every_file_of_the_folder_reaches_the_ledger_in_batch_and_stream(spark, tmp_path, output):
+    lines = [",".join(CUSTOMERS), csv_line(customer(), CUSTOMERS)]
+    files = dict.fromkeys(["a.csv", "B.CSV", "_c.csv", ".staging/d.csv", "e.xlsx"], lines) | {"empty.csv": []}
+    folder = write_files(tmp_path / "uploads", files)
+    for _ in range(2):
+        start_upload_ingestion(spark, folder, f"{output}/stream").awaitTermination()
+    for result in (ingest_folder(spark, folder, f"{output}/batch"), read_ingested(spark, f"{output}/stream")):
+        assert sorted(result.files.select("file_path", "accepted_lines", "reason").collect()) == [
+            (".staging/d.csv", 0, "hidden name"),
+            ("B.CSV", 1, None),
+            ("_c.csv", 0, "hidden name"),
+            ("a.csv", 1, None),
+            ("e.xlsx", 0, "not a CSV file"),
+            ("empty.csv", 0, "empty file"),
+        ]
+
+
+def test_whole_numbers_written_as_decimals_in_an_export_keep_their_value(spark, tmp_path):
+    lines = ["id,tenure", "a,12.0", "b,1.2e1", "", '"c, ""d""", 7', "e,12.5", "f,", "g,x"]
+    write_files(tmp_path, {"export.csv": lines})
+    rows = conform(read_extract(spark, f"{tmp_path}/export.csv"), {"tenure": "int"}).collect()
+    assert [row.tenure for row in rows] == [12, 12, 7, None, None, None]
+
+
+@pytest.mark.parametrize("line", ["c9,Male", "c9,Male,3,extra"])
+def test_an_export_with_a_line_of_another_width_is_refused(spark, tmp_path, line):
+    # The last line is made up to look cut off, or overlong.
+    write_files(tmp_path, {"export.CSV": ["customer_id,gender,tenure", "c1,Female,3", line]})
+    with pytest.raises(SchemaError, match=f"export.CSV has a line without the header's 3 fields: '{line}'"):
+        read_extract(spark, f"{tmp_path}/export.CSV")
