@@ -42,6 +42,7 @@ COMMANDS: dict[str, Callable] = {
     "sweep-thresholds": evaluation.store_threshold_table,
     "apply-policies": evaluation.store_policy_decisions,
     "update-risk": maintenance.update_current_risk,
+    "follow-score-log": maintenance.follow_score_log,
     "refresh-training-table": maintenance.refresh_training_table,
     "stream-uploads": uploads.start_upload_ingestion,
     "stream-scoring": customers.start_scoring,
@@ -60,7 +61,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any, kind:
     if isinstance(default, bool):
         form = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
-        form = {"nargs": "*", "type": type(default[0]), "metavar": "VALUE"}
+        form = {"nargs": "*", "type": type(default[0]) if default else kind, "metavar": "VALUE"}
     else:
         form = {"type": kind if default is None else type(default), "metavar": "VALUE"}
     parser.add_argument(f"--{name.replace('_', '-')}", dest=name, default=default, help=f"default: {default}", **form)

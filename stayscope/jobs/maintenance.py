@@ -4,16 +4,21 @@ Each merge publishes a new version, so the earlier table stays readable until th
 A merge keeps the newest row per customer, so repeating it or reordering loads changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayscope.errors import MissingArtifactError
 from stayscope.functions.blending import RECOMMENDED_RULE, Rule
 from stayscope.functions.cleaning import period_number
 from stayscope.functions.decisions import is_probability
 from stayscope.functions.expressions import aggregate
+from stayscope.operators.joins import fits_broadcast
 from stayscope.operators.ordering import latest_per_key
 from stayscope.operators.score_log import latest_outcomes, with_ensemble_decision
 from stayscope.schema import ATTRIBUTES, LIVE_SCORES, SCORE_REQUESTS, SUBSCRIBERS, Schema
-from stayscope.sources.outputs import finished_versions, publish, read_output, read_stored
+from stayscope.session import materialize
+from stayscope.sources import files
+from stayscope.sources.outputs import finished_versions, new_version, publish, read_output, read_stored, write_table
 from stayscope.sources.tables import conform, small_table
 
 LOAD_DAYS = 60
@@ -28,33 +33,55 @@ CURRENT_RISK: Schema = {
     "confidence": "double",
     "risk_level": "string",
 }
-_LOADS: Schema = {"first_micros": "bigint", "last_micros": "bigint", "row_count": "bigint"}
+_LOADS: Schema = {"first_micros": "bigint", "last_micros": "bigint", "row_count": "bigint", "digest": "string"}
+_UNMATCHED: Schema = {"customer_id": "string", "outcome_id": "bigint", "observed_at": "timestamp", "churn": "string"}
+
+
+def _stored_or_empty(spark: SparkSession, location: str, table: str, schema: Schema) -> DataFrame:
+    versions = finished_versions(spark, location)
+    if versions and files.exists(spark, f"{versions[-1]}/{table}"):
+        return read_stored(spark, f"{versions[-1]}/{table}", schema)
+    return small_table(spark, [], schema)
 
 
 def merge_risk(current: DataFrame, load: DataFrame, rule: Rule = RECOMMENDED_RULE) -> DataFrame:
-    """The risk table after a load of scores: new customers inserted, known ones updated by newer scores."""
+    """The risk table after a load of scores: new customers inserted, known ones updated by newer scores.
+
+    If the load's customers measure small enough to broadcast, the rest of the table is not shuffled.
+    """
+
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), ["customer_id"], ["scored_at", "score_id"])
+
     usable = load.where(f"customer_id IS NOT NULL AND {is_probability('p_tree', 'p_net')}")
     arrivals = with_ensemble_decision(usable, rule).selectExpr(*CURRENT_RISK)
-    return latest_per_key(current.unionByName(arrivals), ["customer_id"], ["scored_at", "score_id"])
+    customers = materialize(usable.select("customer_id").distinct())
+    if not fits_broadcast(customers):
+        return newest(current, arrivals)
+    touched, untouched = (current.join(F.broadcast(customers), "customer_id", how) for how in ("semi", "anti"))
+    return untouched.unionByName(newest(touched, arrivals))
 
 
 def update_current_risk(scores: DataFrame, output: str, load_days: int = LOAD_DAYS) -> DataFrame:
-    """Bring the stored ``current_risk`` up to date with the score log, one period of arrival at a time.
+    """Merge scores into the stored ``current_risk``, one period of arrival at a time.
 
-    Each version carries a ledger of the ``loads`` in it. A later run therefore applies only the
-    periods that were unfinished or have gained rows since.
+    Each version carries a ledger of the ``loads`` in it, which knows a load by a digest of its score
+    ids. A later run therefore skips only periods whose very rows it has applied.
     """
     spark = scores.sparkSession
     scores = conform(scores, LIVE_SCORES, "the score log")
-    current, applied = small_table(spark, [], CURRENT_RISK), set()
-    if versions := finished_versions(spark, output):
-        current = read_stored(spark, f"{versions[-1]}/current_risk", CURRENT_RISK)
-        applied = set(read_stored(spark, f"{versions[-1]}/loads", _LOADS).collect())
+    current = _stored_or_empty(spark, output, "current_risk", CURRENT_RISK)
+    applied = set(_stored_or_empty(spark, output, "loads", _LOADS).dropna().collect())
 
     periods = aggregate(
-        scores.selectExpr(f"{period_number('logged_at', load_days)} AS period", "unix_micros(logged_at) AS micros"),
+        scores.selectExpr("*", f"{period_number('logged_at', load_days)} AS period"),
         ["period"],
-        {"first_micros": "min(micros)", "last_micros": "max(micros)", "row_count": "count(*)"},
+        {
+            "first_micros": "min(unix_micros(logged_at))",
+            "last_micros": "max(unix_micros(logged_at))",
+            "row_count": "count(*)",
+            "digest": "string(sum(CAST(xxhash64(score_id) AS decimal(28, 0))))",
+        },
     )
     for load in sorted(set(periods.selectExpr(*_LOADS).collect()) - applied):
         arrived = f"logged_at BETWEEN timestamp_micros({load.first_micros}) AND timestamp_micros({load.last_micros})"
@@ -67,11 +94,43 @@ def update_current_risk(scores: DataFrame, output: str, load_days: int = LOAD_DA
     return current
 
 
+def follow_score_log(spark: SparkSession, log: str, output: str, load_days: int = LOAD_DAYS) -> DataFrame:
+    """Bring the stored ``current_risk`` up to date with a Parquet log, opening only new and changed files.
+
+    The files are noted in ``<output>/consumed`` once all their loads are in.
+    """
+    if not files.matching(spark, log):
+        raise MissingArtifactError(f"there is no table at {log}")
+    present = files.data_files(spark, log)
+    new = set(present) - set(_stored_or_empty(spark, f"{output}/consumed", "files", files.FILE_STATES).collect())
+    if new:
+        update_current_risk(spark.read.parquet(*(file.location for file in new)), output, load_days)
+        publish({"files": small_table(spark, present, files.FILE_STATES)}, f"{output}/consumed")
+    return _stored_or_empty(spark, output, "current_risk", CURRENT_RISK)
+
+
+def merge_extract(stored: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The training table with an extract's customers and values, except where a request or an outcome set them."""
+    extract = subscribers.selectExpr("customer_id", "struct(*) AS extracted")
+
+    def value(name: str, part: str) -> str:
+        return f"IF(extracted IS NOT NULL AND {part}_version IS NULL, extracted.{name}, {name}) AS {name}"
+
+    return stored.join(extract, "customer_id", "full").selectExpr(
+        "customer_id",
+        *(value(name, "record") for name in ATTRIBUTES),
+        value("churn", "label"),
+        "IF(extracted IS NULL, origin, IF(record_version IS NULL, 'kept', 'updated')) AS origin",
+        "record_version",
+        "label_version",
+    )
+
+
 def merge_training_rows(stored: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The training table with each customer's newest attributes and newest reported label.
 
     ``record_version`` and ``label_version`` remember where the values came from, so that a late,
-    older row in a later merge does not overwrite them. Outcomes of unknown customers are ignored.
+    older row in a later merge does not overwrite them. Outcomes alone insert nobody.
     """
     attributes = ", ".join(ATTRIBUTES)
     records = latest_per_key(
@@ -108,13 +167,22 @@ def merge_training_rows(stored: DataFrame, requests: DataFrame, outcomes: DataFr
 
 
 def refresh_training_table(subscribers: DataFrame, requests: DataFrame, outcomes: DataFrame, output: str) -> DataFrame:
-    """Merge requests and outcomes into the stored ``training_table``, which starts as the extract."""
+    """Merge the extract, requests and outcomes into the stored ``training_table``.
+
+    An outcome whose customer is not in the table yet waits in ``unmatched_outcomes`` for a later merge.
+    """
     spark = subscribers.sparkSession
+    subscribers = conform(subscribers, SUBSCRIBERS, "the labelled extract")
     if finished_versions(spark, output):
-        stored = read_output(spark, output, "training_table")
+        stored = merge_extract(read_output(spark, output, "training_table"), subscribers)
     else:
-        stored = conform(subscribers, SUBSCRIBERS, "the labelled extract").selectExpr(
-            "*", "'kept' AS origin", "NULL AS record_version", "NULL AS label_version"
-        )
+        stored = subscribers.selectExpr("*", "'kept' AS origin", "NULL AS record_version", "NULL AS label_version")
+    waiting = _stored_or_empty(spark, output, "unmatched_outcomes", _UNMATCHED)
+    outcomes = conform(outcomes, _UNMATCHED, "the table of outcomes").unionByName(waiting)
     merged = merge_training_rows(stored, conform(requests, SCORE_REQUESTS, "the table of requests"), outcomes)
-    return publish({"training_table": merged}, output)["training_table"].drop("record_version", "label_version")
+    with new_version(spark, output) as folder:
+        table = write_table(merged, f"{folder}/training_table")
+        unmatched = latest_outcomes(outcomes).join(table, "customer_id", "anti")
+        unmatched = unmatched.selectExpr("*", "string(actual_churn) AS churn").selectExpr(*_UNMATCHED)
+        write_table(unmatched, f"{folder}/unmatched_outcomes")
+    return table.drop("record_version", "label_version")

@@ -10,7 +10,7 @@ from stayscope.operators import evaluation, score_log
 from stayscope.operators.registry import latest_models
 from stayscope.schema import MODEL_SCORES
 from stayscope.session import new_workspace
-from stayscope.sources.tables import read_table
+from stayscope.sources.tables import read_table, table_path
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def backtest_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each customer's current risk, after the log is applied load by load."""
-    return maintenance.update_current_risk(_scores(spark, data_dir), new_workspace(spark))
+    return maintenance.follow_score_log(spark, table_path(data_dir, "live_scores"), new_workspace(spark))
 
 
 def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,35 @@
 """Stored tables end up the same however their loads are cut, repeated or interrupted."""
 
+from datetime import timedelta
+from functools import partial
+from itertools import permutations
+
 import pytest
 
 from stayscope.jobs import maintenance
+from stayscope.operators import joins
 from stayscope.plans.production_sql import REFRESH_TRAINING_TABLE, UPSERT_CURRENT_RISK
+from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES, SCORE_REQUESTS, SUBSCRIBERS
+from stayscope.session import run_together
 from stayscope.sources.outputs import finished_versions, read_output
 from stayscope.sources.tables import read_table
+from tests.builders import START, customer, frame, write_parquet
 from tests.comparison import assert_same_rows, run_sql
 
 
+def score(score_id: int, customer_id: str) -> dict:
+    times = {"scored_at": START, "logged_at": START}
+    return {"score_id": score_id, "customer_id": customer_id, "p_tree": 0.9, "p_net": 0.9} | times
+
+
+def request(day: int, customer_id: str) -> dict:
+    return customer(customer_id, tenure=day) | {"request_id": day, "requested_at": START + timedelta(days=day)}
+
+
+def outcome(day: int, customer_id: str, churn: str) -> dict:
+    return {"outcome_id": day, "customer_id": customer_id, "churn": churn, "observed_at": START + timedelta(days=day)}
+
+
 def test_risk_table_goes_on_with_the_unfinished_load(spark, awkward_dir, output, monkeypatch):
     scores, merge, merges = read_table(spark, awkward_dir, "live_scores"), maintenance.merge_risk, []
 
@@ -27,7 +48,8 @@ def test_risk_table_goes_on_with_the_unfinished_load(spark, awkward_dir, output,
     assert loads > 2 and len(merges) == loads + 1
 
 
-def test_risk_table_takes_in_rows_added_to_applied_periods(spark, awkward_dir, output):
+def test_risk_table_takes_in_rows_added_to_applied_periods(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     scores = read_table(spark, awkward_dir, "live_scores")
     maintenance.update_current_risk(scores.where("score_id > 300"), output)
     current = maintenance.update_current_risk(scores, output)
@@ -49,3 +71,57 @@ def test_training_table_is_the_same_after_partial_repeated_and_failed_merges(spa
         failing = requests.where("assert_true(request_id < 0, 'lost input') IS NULL")
         maintenance.refresh_training_table(subscribers, failing, outcomes, output)
     assert_same_rows(read_output(spark, output, "training_table").select(merged.columns), expected)
+
+
+def test_loads_with_equal_times_and_counts_both_land(spark, output):
+    for load in (score(1, "a"), score(2, "b")):
+        current = maintenance.update_current_risk(frame(spark, [load], LIVE_SCORES), output)
+    assert sorted(row.customer_id for row in current.collect()) == ["a", "b"]
+
+
+def test_only_new_files_of_the_log_are_opened(spark, tmp_path, output, monkeypatch):
+    opened, update = [], maintenance.update_current_risk
+
+    def watched(scores, *settings):
+        opened.append([name.rpartition("/")[2] for name in scores.inputFiles()])
+        return update(scores, *settings)
+
+    monkeypatch.setattr(maintenance, "update_current_risk", watched)
+    for name, rows in (("a", [score(1, "a"), score(3, "b")]), ("day=2/b", [score(2, "a")]), ("_unfinished/c", [])):
+        write_parquet(tmp_path / "log" / name, rows, LIVE_SCORES)
+        current = maintenance.follow_score_log(spark, str(tmp_path / "log"), output)
+    assert opened == [["a"], ["b"]]
+    assert sorted(row[:2] for row in current.collect()) == [("a", 2), ("b", 3)]
+
+
+def test_every_order_of_loads_gives_the_same_training_table(spark, output):
+    subscribers = frame(spark, [customer("old")], SUBSCRIBERS)
+    loads = [
+        ([request(1, "old")], [outcome(9, "new", "Yes"), outcome(3, "stranger", "Yes")]),
+        ([request(2, "new")], [outcome(4, "old", "1")]),
+        ([request(5, "old")], [outcome(8, "new", "No")]),
+    ]
+
+    def merged(number: int, order: tuple) -> list:
+        for requests, outcomes in order:
+            arrived = frame(spark, requests, SCORE_REQUESTS), frame(spark, outcomes, CHURN_OUTCOMES)
+            table = maintenance.refresh_training_table(subscribers, *arrived, f"{output}/{number}")
+        return sorted(table.select("customer_id", "tenure", "churn", "origin").collect())
+
+    tables = run_together(spark, *(partial(merged, *numbered) for numbered in enumerate(permutations(loads))))
+    assert tables == [[("new", 2, "Yes", "inserted"), ("old", 5, "Yes", "updated")]] * 6
+
+
+def test_a_changed_extract_is_merged_without_undoing_requests_or_outcomes(spark, output):
+    requests = frame(spark, [request(1, "b"), request(2, "c")], SCORE_REQUESTS)
+    outcomes = frame(spark, [outcome(1, "a", "No")], CHURN_OUTCOMES)
+    maintenance.refresh_training_table(frame(spark, map(customer, "abz"), SUBSCRIBERS), requests, outcomes, output)
+    changed = frame(spark, [customer(name, tenure=50, churn="Yes") for name in "abcd"], SUBSCRIBERS)
+    table = maintenance.refresh_training_table(changed, requests.limit(0), outcomes.limit(0), output)
+    assert sorted(table.select("customer_id", "tenure", "churn", "origin").collect()) == [
+        ("a", 50, "No", "kept"),
+        ("b", 1, "Yes", "updated"),
+        ("c", 2, "Yes", "updated"),
+        ("d", 50, "Yes", "kept"),
+        ("z", 18, "No", "kept"),
+    ]
