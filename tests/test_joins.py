@@ -9,13 +9,6 @@ from tests.comparison import assert_same_rows, physical_plan
 pytestmark = pytest.mark.usefixtures("many_slices", "no_automatic_broadcast")
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture
 def facts(spark):
     """A third of the rows have one key and a third have none."""
