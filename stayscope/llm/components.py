@@ -15,7 +15,7 @@ def _downwards(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``a`` and ``b``: each ``node`` that is not its ``component``'s smallest, with that one.
 
-    Every round hooks each node to its smallest neighbour, moves its other edges to that parent, and
+    Every pass hooks each node to its smallest neighbour, moves its other edges to that parent, and
     lets all edges jump to their target's parent, until only stars are left. Chains shrink
     geometrically. Both sides of each join are stored, so Spark can split the partition of a hub.
     """

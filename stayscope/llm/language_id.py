@@ -8,6 +8,7 @@ filter's false positives alone would give, and the language with the most n-gram
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -165,16 +166,15 @@ def _set_cells(members: DataFrame, languages: int, settings: FilterSettings) ->
 def _hit_rates(letters: _Letters, cells: np.ndarray, settings: FilterSettings) -> np.ndarray:
     """For each text and each bit of the masks, the share of the text's n-grams that have it set."""
     texts = len(letters.lengths)
-    masks_seen = np.zeros((len(cells), texts * 256), np.int64)
+    popcounts, ngrams = np.zeros((len(cells), texts, 8)), np.zeros(texts)
     for text, hashes in letters.ngrams(settings.orders):
         hashes = mix(hashes)
-        cell, step = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32) | 1
-        masks = np.full((len(cells), len(text)), 0xFF, np.uint8)
-        for _ in range(settings.probes):
-            masks &= cells.take(cell & cells.shape[1] - 1, axis=1)
-            cell += step
-        for seen, plane in zip(masks_seen, masks):
-            seen += np.bincount(text << 8 | plane, minlength=len(seen))
-    masks_seen = masks_seen.reshape(len(cells), texts, 256)
-    popcounts = np.hstack(masks_seen @ _BITS_OF_BYTE)
-    return popcounts / np.maximum(masks_seen[0].sum(axis=1, keepdims=True), 1)
+        first, step = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32) | 1
+        probed = [(first + probe * step) & (cells.shape[1] - 1) for probe in range(settings.probes)]
+        for plane, counts in zip(cells, popcounts):
+            masks = reduce(np.bitwise_and, map(plane.take, probed))
+            # Counting each text's masks first leaves only 256 of them to take apart into bits.
+            masks_seen = np.bincount(text << 8 | masks, minlength=texts << 8).reshape(texts, 256)
+            counts += masks_seen @ _BITS_OF_BYTE
+        ngrams += masks_seen.sum(axis=1)
+    return np.hstack(popcounts) / np.maximum(ngrams, 1)[:, None]
