@@ -50,7 +50,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of near copies.
+
+    Rows without words or without an id stay. Rows that share an id stay or go together.
+    """
     dropped = settle(near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
     kept = docs.join(F.broadcast(dropped) if fits_broadcast(dropped) else dropped, "doc_id", "left_anti")
     return kept.select(*map(quoted, docs.columns))
