@@ -14,7 +14,7 @@ from stayscope.operators.reshape import aggregate_columns, stack
 from stayscope.schema import Schema
 from stayscope.session import materialize
 
-VOCABULARY: Schema = {"column_name": "string", "category": "string", "code": "int"}
+VOCABULARY: Schema = {"column_name": "string", "category": "string", "code": "int", "frequency": "bigint"}
 UNSEEN_CODE = 0
 
 INLINE_VALUES = 64
@@ -32,7 +32,7 @@ def _code_map(values: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each column's distinct values, numbered from 0 in Unicode code point order.
+    """Each column's distinct values, numbered from 0 in Unicode code point order, with their frequencies.
 
     Free text finds its way into category columns, so the vocabulary is a distributed table of any
     size. A column with a few short values is looked up by an expression; any other by a join.
@@ -46,7 +46,7 @@ class Vocabulary:
         """Learn the values of text columns without nulls, all in one scan."""
         values = aggregate_columns(frame, columns, {"values": "1"}, by=["value"], name="column_name")
         numbered = running_totals(values, ["column_name"], ["value"], ["values"])
-        table = numbered.selectExpr("column_name", "value AS category", "int(values_before) AS code")
+        table = numbered.selectExpr("column_name", "value", "int(values_before)", "values").toDF(*VOCABULARY)
         return cls(materialize(table), tuple(columns))
 
     @cached_property
@@ -75,9 +75,9 @@ class Vocabulary:
         for column in self.columns:
             if column not in inlined:
                 codes = self.table.where(f"column_name = {text(column)}").selectExpr(
-                    f"category AS {column}", f"code AS {_code(column)}"
+                    f"category AS {column}", f"code AS {_code(column)}", "frequency AS _frequency"
                 )
-                coded = lookup_join(coded, codes, column, source=frame)
+                coded = lookup_join(coded, codes, column, source=frame, frequency="_frequency").drop("_frequency")
         return coded
 
     def encode(self, frame: DataFrame, count_unseen_in: str | None = None) -> DataFrame:

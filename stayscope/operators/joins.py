@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import aggregate, quoted, text, texts, with_columns
 from stayscope.operators.ordering import fill_forward, last_value_so_far
-from stayscope.session import shuffle_partitions
+from stayscope.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 
 _LANES_PER_TASK = 4
 _SAMPLED_ROWS_PER_LANE = 100
 _LANE = "_lane"
+_SIEVE_WORDS = 2**18
 
 HotKeys = Mapping[str, int]
 """For each hot key, the number of lanes that its rows are spread over."""
 
 
-def _all_lanes(spark: SparkSession) -> int:
+def all_lanes(spark: SparkSession) -> int:
+    """The lanes of a key that holds every row."""
     return _LANES_PER_TASK * shuffle_partitions(spark)
 
 
@@ -29,12 +31,18 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     There are at most four such keys per task. A sample of the key column finds them; it only decides
     how rows are spread, never which rows count.
     """
-    lanes, keys = _all_lanes(frame.sparkSession), frame.select(key)
+    lanes, keys = all_lanes(frame.sparkSession), frame.select(key)
     sample = keys.sample(min(1.0, lanes * _SAMPLED_ROWS_PER_LANE / max(keys.count(), 1)), seed=0)
     needs = aggregate(sample, [key], {"lanes": f"ceil(count(*) / {_SAMPLED_ROWS_PER_LANE})"})
     return dict(needs.where(f"lanes > 1 AND {key} IS NOT NULL").orderBy(F.desc("lanes")).limit(lanes).collect())
 
 
+def frequent_keys(counted: DataFrame, key: str, frequency: str) -> HotKeys:
+    """Like :func:`hot_keys`, from a table that has each key once with the number of rows that held it."""
+    lanes = F.ceil(all_lanes(counted.sparkSession) * F.try_divide(frequency, counted.agg(F.sum(frequency)).scalar()))
+    return dict(counted.select(key, lanes.alias("lanes")).where("lanes > 1").collect())
+
+
 def _is_hot(key: str, hot: Collection[str]) -> str:
     return f"({key} IS NOT NULL AND {key} IN ({texts(hot)}))" if hot else "false"
 
@@ -59,15 +67,27 @@ def every_lane(key: str, hot: HotKeys) -> str:
     return f"explode(sequence(0, {_lanes_of(key, hot)} - 1))"
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Left join that spreads the facts of hot and null keys over many tasks.
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, unmatched: str = "false") -> DataFrame:
+    """Left join that spreads the facts of hot and null keys, and those known to be ``unmatched``, over many tasks.
 
     Facts are spread by a hash of their columns, so they should still carry their identifier.
     """
-    anywhere = _lane_among(_all_lanes(facts.sparkSession), facts.columns)
-    spread = with_columns(facts, {_LANE: f"IF({key} IS NULL, {anywhere}, {own_lane(key, hot, facts.columns)})"})
+    anywhere = _lane_among(all_lanes(facts.sparkSession), facts.columns)
+    lane = f"IF({key} IS NULL OR {unmatched}, {anywhere}, {own_lane(key, hot, facts.columns)})"
     repeated = with_columns(lookup, {_LANE: every_lane(key, hot)})
-    return spread.join(repeated, [key, _LANE], "left").drop(_LANE)
+    return with_columns(facts, {_LANE: lane}).join(repeated, [key, _LANE], "left").drop(_LANE)
+
+
+def sieved_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """A salted join for facts that cannot be sampled, such as a stream's.
+
+    A broadcast bitmap of the lookup's hashed keys, of fixed size, also shows which facts have no
+    match. So a key that becomes frequent without being in the lookup is spread as well.
+    """
+    word, bit = f"pmod(xxhash64({key}), {_SIEVE_WORDS}) AS _word", f"shiftleft(1L, pmod(hash({key}), 64))"
+    sieve = materialize(aggregate(lookup.selectExpr(key, word), ["_word"], {"_bits": f"bit_or({bit})"}))
+    sieved = facts.selectExpr("*", word).join(F.broadcast(sieve), "_word", "left")
+    return salted_join(sieved, lookup, key, hot, f"(nvl(_bits, 0) & {bit}) = 0").drop("_word", "_bits")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,16 +95,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, source: DataFrame | None = None, frequency: str | None = None
+) -> DataFrame:
     """Left join to a stored or materialized lookup table whose size is not known in advance.
 
     The lookup is broadcast if it measures small; otherwise the join is salted. ``source`` is a
-    cheaper frame with the same keys as the facts, in which to look for the hot ones.
+    cheaper frame with the same keys as the facts, in which to look for the hot ones. A stream's hot
+    keys are taken from the lookup's column ``frequency``, which says how often each came in the past.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    hot = {} if facts.isStreaming else hot_keys(facts if source is None else source, key)
-    return salted_join(facts, lookup, key, hot)
+    if facts.isStreaming:
+        return sieved_join(facts, lookup, key, frequent_keys(lookup, key, frequency) if frequency else {})
+    return salted_join(facts, lookup, key, hot_keys(facts if source is None else source, key))
 
 
 def join_next(

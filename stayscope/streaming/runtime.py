@@ -9,6 +9,7 @@ source bounds the delay, a ``lateness`` such as ``"14 days"`` lets older state e
 """
 
 import posixpath
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies its session's settings as it starts. Two starts must not see each other's defaults come and go.
+_STARTING = threading.Lock()
 
 
 def paced_reader(spark: SparkSession) -> DataStreamReader:
@@ -69,14 +72,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     if is_local(spark):
         # Streams cannot coalesce partitions, and Spark's default would open 200 stores on one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING:
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def append_rows(rows: DataFrame, output: str, interval: str | None) -> StreamingQuery:

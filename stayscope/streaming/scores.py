@@ -1,6 +1,6 @@
 """Streaming jobs on the log of production scores."""
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +9,11 @@ from stayscope.functions.blending import RECOMMENDED_RULE, Rule
 from stayscope.functions.cleaning import MICROSECONDS_PER_DAY, period_number, utc_date
 from stayscope.functions.decisions import DEFAULT_THRESHOLD, is_flagged, is_probability, risk_level, verdict_columns
 from stayscope.functions.expressions import aggregate, with_columns
-from stayscope.operators.joins import HotKeys, every_lane, hot_keys, own_lane
+from stayscope.operators.joins import every_lane, own_lane
 from stayscope.operators.score_log import readable_outcomes, risk_level_figures, with_ensemble_decision
 from stayscope.schema import CHURN_OUTCOMES, LIVE_SCORES
-from stayscope.session import run_together
-from stayscope.sources.outputs import finished_versions, publish, read_output, read_stored
-from stayscope.sources.tables import small_table
+from stayscope.sources.outputs import read_stored
+from stayscope.streaming.hot_customers import HotCustomers, track_hot_customers
 from stayscope.streaming.runtime import append_rows, first_deliveries, keep_summary, stream_parquet
 
 MATCH_WITHIN_DAYS = 30
@@ -60,32 +59,6 @@ def start_daily_risk(
     return keep_summary(daily, output, interval)
 
 
-@dataclass(frozen=True)
-class HotCustomers:
-    """The customers with so many scores, or else outcomes, that these are spread over several tasks."""
-
-    in_scores: HotKeys = field(default_factory=dict)
-    in_outcomes: HotKeys = field(default_factory=dict)
-
-
-def _hot_customers(spark: SparkSession, scores: str, outcomes: str, location: str) -> HotCustomers:
-    """Find them on a job's first start and keep them, because the join's state is laid out by them."""
-    if not finished_versions(spark, location):
-        in_scores, in_outcomes = run_together(
-            spark,
-            lambda: hot_keys(read_stored(spark, scores, LIVE_SCORES), "customer_id"),
-            lambda: hot_keys(read_stored(spark, outcomes, CHURN_OUTCOMES), "customer_id"),
-        )
-        rows = [(customer, lanes, customer in in_scores) for customer, lanes in {**in_outcomes, **in_scores}.items()]
-        table = small_table(spark, rows, {"customer_id": "string", "lanes": "int", "in_scores": "boolean"})
-        publish({"customers": table}, location)
-    rows = read_output(spark, location, "customers").collect()
-    return HotCustomers(
-        in_scores={row.customer_id: row.lanes for row in rows if row.in_scores},
-        in_outcomes={row.customer_id: row.lanes for row in rows if not row.in_scores},
-    )
-
-
 def match_outcomes(
     scores: DataFrame,
     outcomes: DataFrame,
@@ -102,11 +75,15 @@ def match_outcomes(
     usable = scores.where(f"customer_id IS NOT NULL AND {is_probability('p_tree')}").selectExpr(
         "score_id", "scored_at", "customer_id", f"int({is_flagged('p_tree', threshold)}) AS predicted_churn"
     )
-    decisions = first_deliveries(usable, "score_id", "scored_at", lateness).selectExpr(
-        "*",
-        f"{period_number('scored_at', within_days)} AS period",
-        f"{own_lane('customer_id', hot.in_scores, ['score_id'])} AS score_lane",
-        f"{every_lane('customer_id', hot.in_outcomes)} AS outcome_lane",
+    spread = hot.key("customer_id", "period")
+    decisions = (
+        first_deliveries(usable, "score_id", "scored_at", lateness)
+        .selectExpr("*", f"{period_number('scored_at', within_days)} AS period")
+        .selectExpr(
+            "*",
+            f"{own_lane(spread, hot.in_scores, ['score_id'])} AS score_lane",
+            f"{every_lane(spread, hot.in_outcomes)} AS outcome_lane",
+        )
     )
     period = period_number("observed_at", within_days)
     observations = (
@@ -114,8 +91,8 @@ def match_outcomes(
         .selectExpr("*", f"explode(array({period} - 1, {period})) AS period")
         .selectExpr(
             "*",
-            f"{every_lane('customer_id', hot.in_scores)} AS score_lane",
-            f"{own_lane('customer_id', hot.in_outcomes, ['outcome_id'])} AS outcome_lane",
+            f"{every_lane(spread, hot.in_scores)} AS score_lane",
+            f"{own_lane(spread, hot.in_outcomes, ['outcome_id'])} AS outcome_lane",
         )
     )
     pairs = (
@@ -136,12 +113,21 @@ def start_outcome_matching(
     output: str,
     interval: str | None = None,
     lateness: str | None = None,
+    hot_customers: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append the matches between the scores and the outcomes that arrive at two locations."""
+    """Append the matches between the scores and the outcomes that arrive at two locations.
+
+    Name shared accounts in ``hot_customers`` to have their scores spread from the first row. Others
+    are looked for at every start, reported in the log, and listed in ``<output>/hot_customers``.
+    """
+    arrived = (
+        read_stored(spark, path, schema).selectExpr("customer_id", f"{period_number(time, MATCH_WITHIN_DAYS)} period")
+        for path, schema, time in ((scores, LIVE_SCORES, "scored_at"), (outcomes, CHURN_OUTCOMES, "observed_at"))
+    )
     matches = match_outcomes(
         stream_parquet(spark, scores, LIVE_SCORES),
         stream_parquet(spark, outcomes, CHURN_OUTCOMES),
-        _hot_customers(spark, scores, outcomes, f"{output}/hot_customers"),
+        track_hot_customers(*arrived, hot_customers, f"{output}/hot_customers"),
         lateness,
     )
     return append_rows(matches, output, interval)
