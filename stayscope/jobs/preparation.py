@@ -17,7 +17,8 @@ from stayscope.operators.cleaning import clean, find_bad_values, labelled, unlab
 from stayscope.operators.ordering import over
 from stayscope.operators.sampling import SEED, split_rule
 from stayscope.schema import ENCODED_TABLE, SCALED_FEATURES, SUBSCRIBERS, TEXT_FEATURES, Schema
-from stayscope.session import run_together
+from stayscope.session import materialize, new_workspace, run_together
+from stayscope.sources.files import FILE_STATES, data_files, exists
 from stayscope.sources.outputs import latest_version, new_version, publish, read_stored, write_table
 from stayscope.sources.tables import conform, read_csv, read_extract, small_table, write_csv
 
@@ -53,9 +54,9 @@ def build_feature_table(subscribers: DataFrame, output: str) -> DataFrame:
 
 
 def learn_vocabulary(subscribers: DataFrame, output: str) -> DataFrame:
-    """Publish ``vocabulary``: the code of every value of the text features."""
+    """Publish ``vocabulary``: the code of every value of the text features. Frequencies are stored with it."""
     vocabulary = Vocabulary.fit(with_row_features(_extract(subscribers)), TEXT_FEATURES)
-    return publish({"vocabulary": vocabulary.table}, output)["vocabulary"]
+    return publish({"vocabulary": vocabulary.table}, output)["vocabulary"].drop("frequency")
 
 
 def load_vocabulary(spark: SparkSession, location: str, columns: Sequence[str] = TEXT_FEATURES) -> Vocabulary:
@@ -154,6 +155,11 @@ class PreparedSets:
         folder = latest_version(spark, location, "training sets")
         return cls(folder, read_stored(spark, f"{folder}/sets", PREPARED_SETS))
 
+    def made_from(self, extract: str) -> bool:
+        """Whether the extract's files are the very ones that these sets were prepared from."""
+        spark, source = self.stored.sparkSession, f"{self.folder}/source"
+        return exists(spark, source) and sorted(read_stored(spark, source).collect()) == data_files(spark, extract)
+
     def preprocessor(self) -> Preprocessor:
         """The state that produced these sets."""
         return Preprocessor.load(self.stored.sparkSession, self.folder)
@@ -186,12 +192,16 @@ def prepare_training_data(spark: SparkSession, extract: str, output: str, seed:
     - ``encoded``: the unscaled table as CSV.
     - ``quarantine``: the rows without a usable label.
     - ``scaling``: mean, deviation and range of the scaled features in each set.
+    - ``source``: the extract's files, with their sizes and times.
     """
+    source = small_table(spark, data_files(spark, extract), FILE_STATES)
     subscribers = _extract(read_extract(spark, extract))
+    labels = labelled(subscribers.select("customer_id", "churn"))
     encoder, split = run_together(
-        spark, lambda: Encoder.fit(subscribers), lambda: split_rule(labelled(subscribers), seed=seed)
+        spark, lambda: Encoder.fit(subscribers), lambda: split_rule(materialize(labels), seed=seed)
     )
-    encoded = encode_labelled(subscribers, encoder)
+    # Parsed and encoded once; the scaler, the sets and the CSV all start from this table.
+    encoded = write_table(encode_labelled(subscribers, encoder), new_workspace(spark))
     assigned = with_columns(
         encoded.selectExpr("*", f"{split} AS data_split"),
         {"is_validation": "data_split = 'validation'", "data_split": "IF(data_split = 'test', 'test', 'train')"},
@@ -209,5 +219,6 @@ def prepare_training_data(spark: SparkSession, extract: str, output: str, seed:
             lambda: store_sets(folder),
             lambda: write_csv(encoded, f"{folder}/encoded"),
             lambda: write_table(unlabelled(subscribers), f"{folder}/quarantine"),
+            lambda: write_table(source, f"{folder}/source"),
         )
     return PreparedSets.load(spark, output)

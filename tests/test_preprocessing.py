@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from stayscope.errors import MissingArtifactError, SchemaError
+from stayscope.jobs import preparation
 from stayscope.jobs.preparation import PreparedSets, load_state, prepare_training_data
 from stayscope.jobs.scoring import preprocess_customers
 from stayscope.models.preprocessing import Preprocessor
@@ -78,6 +79,19 @@ def test_missing_or_incomplete_state_fails_clearly(spark, prepared, output):
             load_state(spark, output)
 
 
+def test_the_raw_extract_is_read_at_most_six_times(spark, extract, output, monkeypatch):
+    raw, rows_read = spark.read.parquet(extract), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(preparation, "read_extract", lambda *_: raw.mapInArrow(counted, raw.schema))
+    prepare_training_data(spark, extract, output)
+    assert 0 < rows_read.value <= 6 * raw.count()
+
+
 def test_state_can_be_moved(spark, prepared, output):
     shutil.copytree(prepared, output)
     assert load_state(spark, output).scaler == load_state(spark, prepared).scaler
