@@ -12,7 +12,7 @@ from stayscope.errors import TrainingDataError
 from stayscope.operators.sampling import class_counts
 from stayscope.session import materialize
 
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -43,14 +43,19 @@ def both_classes(frame: DataFrame, what: str) -> Mapping[int, int]:
     return counts
 
 
-def laid_out(frame: DataFrame, rows: int, identity: Sequence[str] = ("customer_id",), effort: int = 1) -> DataFrame:
+def task_count(rows: int, effort: int = 1) -> int:
+    """How many tasks share a learner's rows; ``effort`` is the work per row, that of one tree being 1.
+
+    The cluster plays no part, because the number is part of what decides the model. It grows with the
+    square root of the work, as scheduling would otherwise dominate, until the tasks are full.
+    """
+    return max(math.ceil(math.sqrt(rows * effort / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+
+
+def laid_out(frame: DataFrame, tasks: int, identity: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Store rows in an even, repeatable layout for a learner that passes over them many times.
 
     MLlib samples by position, so a fixed layout makes a seed give the same model whatever the input
-    files look like, and after the loss of an executor. Small sets get few tasks, as scheduling
-    would otherwise take longer than the work; ``effort`` is the work per row, that of one tree being 1.
+    files and the cluster look like, and after the loss of an executor.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(rows * effort / _FEWEST_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
     return materialize(frame.repartition(tasks, *identity).sortWithinPartitions(*identity))

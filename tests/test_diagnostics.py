@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from stayscope.jobs.diagnosis import diagnose_dataset, encode_attributes, select_features
-from stayscope.models.forest import rank_by_forest
+from stayscope.models.forest import ForestSettings, rank_by_forest
 from stayscope.operators import information
 from stayscope.operators.cleaning import with_row_features
 from stayscope.operators.profiling import estimate_distinct, profile_columns
@@ -143,6 +143,18 @@ def test_forest_finds_a_planted_cause(spark):
     assert [row.feature for row in ranking.where("selected").collect()] == ["cause"]
 
 
+def test_forests_find_a_rare_cause_unless_the_least_leaf_share_forbids_it(spark):
+    rows = spark.range(2400).selectExpr("string(id) AS customer_id", "id % 12 AS band", "int(id % 120 = 5) AS cause")
+    rows = rows.selectExpr("*", "int(band % 2 = 0 OR cause = 1) AS churn")
+
+    def importance(settings: ForestSettings) -> float:
+        ranking = rank_by_forest(rows, 1, ["unweighted"], settings, ["band", "cause"])
+        return ranking.where("feature = 'cause'").first().unweighted_importance
+
+    assert ForestSettings().max_depth == 30
+    assert importance(ForestSettings(trees=5)) > importance(ForestSettings(trees=5, min_leaf_share=0.05)) == 0
+
+
 def test_one_class_gives_no_findings(spark, barren_dir):
     assert diagnostics.welch_ttest(spark, barren_dir).isEmpty()
     assert {row[1:3] for row in forest_importance(spark, barren_dir).collect()} == {(0, 0)}
@@ -152,7 +164,8 @@ def test_one_class_gives_no_findings(spark, barren_dir):
 
 @pytest.mark.parametrize("by", ["correlation", "information", "forest"])
 def test_selection_writes_the_narrowed_table(spark, extract, output, by):
-    ranking = select_features(spark.read.parquet(extract), output, 8, by).orderBy("feature_rank").collect()
+    ranking = select_features(spark.read.parquet(extract), output, 8, by, ForestSettings(trees=30))
+    ranking = ranking.orderBy("feature_rank").collect()
     assert len(ranking) == 8 and "tenure" in [row.feature for row in ranking]
     assert read_output(spark, output, "narrowed").columns == ["customer_id", *(row.feature for row in ranking), "churn"]
 
