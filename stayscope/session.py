@@ -1,6 +1,8 @@
 """The Spark session, its shared scratch space, and running several Spark jobs at once."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also receives Spark's checkpoints.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, where there is one
-    machine, falls back on a temporary folder.
+    machine, falls back on a temporary folder of its own, which goes when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -38,6 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stayscope-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
