@@ -3,114 +3,154 @@
 Each slice of documents posts an entry per distinct fingerprint to the bucket that owns it. A bucket
 answers the entries whose fingerprint other documents share, and the answers go back to their
 slices. A fingerprint therefore costs one entry per slice, however many documents hold it, and both
-slices and buckets are of bounded size. Entries travel packed, at about ten bytes each.
+slices and buckets are of bounded size.
+
+Entries travel packed in parcels, at about ten bytes each. So that parcels stay well filled, no
+sender deals to more than ``FAN_OUT`` places: beyond that many buckets (64 GB of text) they are
+regrouped on the way, and two shuffles then reach the buckets of 500 TB.
 """
 
 import math
 import pickle
+import struct
 from collections.abc import Iterator, Sequence
-from typing import Any, Protocol
+from dataclasses import dataclass
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stayscope.llm.arrays import runs
+from stayscope.llm.arrays import mix, runs
 from stayscope.llm.frames import Columns, arrow_schema, as_batch, text_slices
 from stayscope.session import shuffle_partitions
 
 # A bucket receives the fingerprints of about this much text.
 BUCKET_BYTES = 8 << 20
+FAN_OUT = 8192
+
+_PARCELS = "bucket bigint, lane bigint, note_for bigint, parcel binary"
+_SHAPE = "<BI"
 
-_PARCELS = "bucket bigint, slice bigint, is_note boolean, parcel binary"
-_SIZE_BYTES = 8
+Notes = list[tuple[int, bytes]]
+"""What slices send to themselves, each with its address. It rides along so that texts are read only once."""
 
 
 class Inquiry(Protocol):
     """The three steps of a question to the corpus. Facts and answers are matrices with a column per entry."""
 
-    def ask(self, docs: pa.RecordBatch, slice_id: int) -> tuple[np.ndarray, Sequence[np.ndarray], Any]:
-        """A slice's distinct fingerprints, integer facts about each, and a note of arrays for :meth:`conclude`."""
+    def ask(self, docs: pa.RecordBatch, address: int) -> tuple[np.ndarray, Sequence[np.ndarray], Any]:
+        """A slice's distinct fingerprints, integer facts about each, and a note of arrays for :meth:`conclude`.
+
+        ``address`` is a hash that no other slice has.
+        """
 
     def answer(self, facts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given a bucket's entries in runs of equal fingerprints: which of them get an answer, and those answers."""
 
     def conclude(self, note: Any, answers: list[np.ndarray]) -> Columns:
-        """A slice's result rows, from its note and the answers of all buckets that had any."""
+        """A slice's result rows, from its note and its answers, if it got any."""
+
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Neighbouring entries are alike, so their differences are mostly zero bytes, which compress to nothing."""
+    differences = entries.copy(order="C")
+    differences[:, 1:] -= entries[:, :-1]
+    return struct.pack(_SHAPE, *entries.shape) + pa.compress(differences, "zstd", asbytes=True)
 
-def _packed(content: Any) -> bytes:
-    plain = pickle.dumps(content, protocol=5)
-    return len(plain).to_bytes(_SIZE_BYTES) + pa.compress(plain, "zstd", asbytes=True)
 
+def _unpacked(parcel: bytes) -> np.ndarray:
+    shape = struct.unpack_from(_SHAPE, parcel)
+    differences = pa.decompress(parcel[struct.calcsize(_SHAPE) :], 8 * math.prod(shape), "zstd")
+    return np.frombuffer(differences, np.int64).reshape(shape).cumsum(axis=1)
 
-def _unpacked(parcel: bytes) -> Any:
-    return pickle.loads(pa.decompress(parcel[_SIZE_BYTES:], int.from_bytes(parcel[:_SIZE_BYTES]), "zstd"))
 
+def _opened(received: pa.Table) -> tuple[np.ndarray, Notes]:
+    rows = list(zip(received["note_for"].to_pylist(), received["parcel"].to_pylist()))
+    entries = [_unpacked(parcel) for address, parcel in rows if address is None] or [np.zeros((1, 0), np.int64)]
+    return np.concatenate(entries, axis=1), [row for row in rows if row[0] is not None]
 
-def _packed_matrix(matrix: np.ndarray) -> bytes:
-    """Neighbouring entries are alike, so their differences are mostly zero bytes, which compress to nothing."""
-    return _packed(np.diff(matrix, prepend=0))
 
+@dataclass(frozen=True)
+class _Route:
+    """Brings entries to ``fan_out ** hops`` buckets by the hash in their first row, a digit of it per shuffle.
+
+    On the way, those with the same digits so far are split into lanes, so no group exceeds a bucket.
+    """
+
+    fan_out: int
+    hops: int
+    schema: pa.Schema
 
-def _unpacked_matrix(parcel: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(parcel), axis=1)
+    @classmethod
+    def to(cls, buckets: int) -> Self:
+        hops = max(1, math.ceil(math.log(buckets, FAN_OUT)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops, arrow_schema(_PARCELS))
 
+    def send(self, entries: np.ndarray, notes: Notes, sender: int, hop: int = 1) -> pa.Table:
+        """The parcels of one sender for a hop. Entries keep their order."""
+        places, lane = self.fan_out**hop, sender % self.fan_out ** (self.hops - hop)
+        buckets = (entries[0] >> 24) % places
+        order = np.argsort((buckets // (places // self.fan_out)).astype(np.uint16), kind="stable")
+        buckets, entries = buckets[order], entries.take(order, axis=1)
+        starts, lengths = runs(buckets)
+        parcels = [_packed(entries[:, start : start + length]) for start, length in zip(starts, lengths)]
+        columns = {
+            "bucket": buckets[starts].tolist() + [(address >> 24) % places for address, _ in notes],
+            "lane": [lane] * (len(parcels) + len(notes)),
+            "note_for": [None] * len(parcels) + [address for address, _ in notes],
+            "parcel": parcels + [note for _, note in notes],
+        }
+        return pa.table(as_batch(columns, self.schema))
 
-def _parcel_batch(rows: list[tuple[int, int, bool, bytes]], schema: pa.Schema) -> pa.RecordBatch:
-    return as_batch({name: [row[column] for row in rows] for column, name in enumerate(schema.names)}, schema)
+    def deliver(self, parcels: DataFrame, hop: int = 1) -> GroupedData:
+        """Take parcels over the remaining hops, and group them by their final bucket."""
+        if hop == self.hops:
+            return parcels.groupBy("bucket")
 
+        def forward(received: pa.Table) -> pa.Table:
+            return self.send(*_opened(received), received["lane"][0].as_py(), hop + 1)
 
-def _post(inquiry: Inquiry, docs: pa.RecordBatch, slice_id: int, buckets: int) -> Iterator[tuple]:
-    fingerprints, facts, note = inquiry.ask(docs, slice_id)
-    # The note rides along with the entries, so that the texts are read only once.
-    yield hash((slice_id,)) % buckets, slice_id, True, _packed(note)
-    owners = ((fingerprints >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(owners, kind="stable")
-    owners, fingerprints, facts = owners[order], fingerprints[order], np.stack([fact[order] for fact in facts])
-    for start, length in zip(*runs(owners)):
-        entries = slice(start, start + length)
-        parcel = pickle.dumps((fingerprints[entries].tobytes(), _packed_matrix(facts[:, entries])))
-        yield int(owners[start]), slice_id, False, parcel
+        return self.deliver(parcels.groupBy("bucket", "lane").applyInArrow(forward, _PARCELS), hop + 1)
 
 
-def _reply(inquiry: Inquiry, slice_ids: list[int], parcels: list[bytes]) -> Iterator[tuple]:
-    opened = [pickle.loads(parcel) for parcel in parcels]
-    fingerprints = np.frombuffer(b"".join(packed for packed, _ in opened), np.uint64)
-    facts = np.concatenate([_unpacked_matrix(packed) for _, packed in opened], axis=1)
-    senders = np.repeat(slice_ids, [len(packed) // fingerprints.itemsize for packed, _ in opened])
-    order = np.argsort(fingerprints)
-    answered, answers = inquiry.answer(facts.take(order, axis=1), *runs(fingerprints[order]))
-    as_asked = np.argsort(order[answered])
-    receivers, answers = senders[order[answered][as_asked]], answers.take(as_asked, axis=1)
-    for start, length in zip(*runs(receivers)):
-        yield None, int(receivers[start]), False, _packed_matrix(answers[:, start : start + length])
+def _replies(inquiry: Inquiry, entries: np.ndarray) -> np.ndarray:
+    """The answers to a bucket's entries, in the order of the entries, each headed by its slice's address."""
+    order = np.argsort(entries[0])
+    answered, answers = inquiry.answer(entries[2:].take(order, axis=1), *runs(entries[0, order]))
+    answered = order[answered]
+    return np.vstack([entries[1, answered], answers]).take(np.argsort(answered), axis=1)
 
 
 def inquire(docs: DataFrame, inquiry: Inquiry, result: str) -> DataFrame:
     """Run an inquiry over ``doc_id`` and ``text``. Each slice reaches it in the order of ``doc_id``."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / BUCKET_BYTES))
-    parcel_schema, result_schema = arrow_schema(_PARCELS), arrow_schema(result)
+    route = _Route.to(max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / BUCKET_BYTES)))
+    result_schema = arrow_schema(result)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (rows for batch in batches for rows in text_slices(batch))
-        for slice_id, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
-            yield _parcel_batch(list(_post(inquiry, rows, slice_id, buckets)), parcel_schema)
+        for number, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
+            address = mix(np.array([number])).view(np.int64).item()
+            fingerprints, facts, note = inquiry.ask(rows, address)
+            entries = np.stack([fingerprints.view(np.int64), np.full(len(fingerprints), address), *facts])
+            yield from route.send(entries, [(address, pickle.dumps(note))], address).to_batches()
 
-    def reply(bucket: pa.Table) -> pa.Table:
-        is_note = bucket["is_note"].to_numpy()
-        asked = bucket.filter(~is_note)
-        replies = list(_reply(inquiry, asked["slice"].to_pylist(), asked["parcel"].to_pylist())) if asked else []
-        return pa.concat_tables([bucket.filter(is_note), pa.table(_parcel_batch(replies, bucket.schema))])
+    def reply(received: pa.Table) -> pa.Table:
+        entries, notes = _opened(received)
+        return route.send(_replies(inquiry, entries) if entries.size else entries, notes, received["bucket"][0].as_py())
 
     def conclude(received: pa.Table) -> pa.Table:
-        note, *answers = received.sort_by([("is_note", "descending")])["parcel"].to_pylist()
-        rows = inquiry.conclude(_unpacked(note), [_unpacked_matrix(parcel) for parcel in answers])
-        return pa.table(as_batch(rows, result_schema))
+        replies, notes = _opened(received)
+        rows = (
+            inquiry.conclude(pickle.loads(note), [replies[1:, replies[0] == address]] if replies.size else [])
+            for address, note in notes
+        )
+        return pa.Table.from_batches([as_batch(columns, result_schema) for columns in rows], result_schema)
 
     # Sorted, a retried task cuts the same slices, even if its rows arrive in another order.
-    parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(post, _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(reply, _PARCELS).groupBy("slice").applyInArrow(conclude, result)
+    asked = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(post, _PARCELS)
+    answered = route.deliver(asked).applyInArrow(reply, _PARCELS)
+    return route.deliver(answered).applyInArrow(conclude, result)

@@ -35,7 +35,7 @@ class _Slice(NamedTuple):
     doc_ids: np.ndarray
     sizes: np.ndarray
     digests: np.ndarray
-    first_holder: np.ndarray
+    first_holder: int
     members: np.ndarray
     member_offsets: np.ndarray
 
@@ -47,7 +47,7 @@ class _GlobalOrder:
     width: int
     percent: int
 
-    def ask(self, docs: pa.RecordBatch, slice_id: int) -> tuple[np.ndarray, list[np.ndarray], tuple]:
+    def ask(self, docs: pa.RecordBatch, address: int) -> tuple[np.ndarray, list[np.ndarray], tuple]:
         """Post each distinct shingle with its holder, the holder's size and its smallest id."""
         doc_ids, count = docs["doc_id"].to_numpy(), len(docs)
         text, _, fingerprints = Words(pc.ascii_lower(docs["text"])).windows(self.width, or_whole=True)
@@ -69,7 +69,7 @@ class _GlobalOrder:
             doc_ids=doc_ids,
             sizes=np.bincount(text, minlength=count),
             digests=digests.T.copy(),
-            first_holder=mix(np.array([slice_id])).view(np.int64),
+            first_holder=address,
             members=np.concatenate([np.arange(count), text[ranges(starts[example], frequencies[example])]]),
             member_offsets=offsets_of(np.concatenate([np.ones(count, np.int64), frequencies[example]])),
         )

@@ -46,7 +46,7 @@ class _BlockIndex:
     window: int
     block_words: int
 
-    def ask(self, docs: pa.RecordBatch, slice_id: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    def ask(self, docs: pa.RecordBatch, address: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Post the slice's first occurrence of each window, and link the later ones to it at once."""
         words = Words(docs["text"])
         text, starts, fingerprints = words.windows(self.window)
