@@ -20,6 +20,7 @@ from stayscope.llm.components import connected_components
 from stayscope.llm.frames import arrow_schema, as_batch, look_up, settle, with_group_totals
 from stayscope.llm.prefix_tree import PrefixTree, is_similar
 from stayscope.llm.shingle_sets import TOKEN_FIELDS, ordered_sets
+from stayscope.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -30,19 +31,20 @@ _CELL = ("group", "probe_block", "tree_block")
 _FINDINGS = "digest binary, set_id bigint, links bigint, reached bigint"
 
 
-def _cliques(members: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
-    """For each set that is near the centre of a crowded group, the largest such group as its ``clique``.
+def _cliques(crowd: DataFrame, percent: int) -> DataFrame:
+    """For each member of crowded groups that is near a group's centre, the largest such group as its ``clique``.
 
     The centre is the tokens that most of a few members have. Any centre gives the same links.
     """
-    turn = F.row_number().over(Window.partitionBy("group").orderBy("digest"))
-    voters = members.withColumn("turn", turn).where(F.col("turn") <= _VOTERS).join(crowded, "group")
-    votes = voters.selectExpr("group", "sets", "inline(arrays_zip(tokens, weights)) AS (token, weight)")
+    voters = crowd.where(F.pmod(F.xxhash64("digest"), "sets") < _VOTERS)
+    votes = voters.withColumn("voters", F.count("*").over(Window.partitionBy("group"))).selectExpr(
+        "group", "voters", "inline(arrays_zip(tokens, weights)) AS (token, weight)"
+    )
     centres = (
         votes.groupBy(*votes.columns)
         .count()
-        .where(f"2 * count > least(sets, {_VOTERS})")
-        .groupBy("group", "sets")
+        .where("2 * count > voters")
+        .groupBy("group")
         .agg(F.collect_list("token").alias("centre"), F.sum("weight").alias("centre_size"))
     )
 
@@ -51,7 +53,7 @@ def _cliques(members: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
         overlap = np.array([row.weights[np.isin(row.tokens, row.centre)].sum() for row in rows.itertuples()])
         return is_similar(overlap, rows.n_shingles, rows.centre_size, (100 + percent) / 2)
 
-    beside_centre = look_up(members, centres, ["group"], ["digest"], "inner")
+    beside_centre = look_up(crowd, centres, ["group"], ["digest"], "inner")
     near = beside_centre.where(is_near(F.struct("tokens", "weights", "n_shingles", "centre", "centre_size")))
     return near.groupBy("digest", "set_id", "copies").agg(F.max_by("group", F.struct("sets", "group")).alias("clique"))
 
@@ -89,45 +91,49 @@ def _cells(members: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _join_cells(cells: DataFrame, percent: int) -> DataFrame:
+def _join_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each set and cell: the documents of other sets that it ``links`` with, and the smallest id ``reached``."""
     schema = arrow_schema(_FINDINGS)
 
-    def join(sets: pa.Table) -> pa.Table:
-        if len(sets) < 2:
+    def join(cell: pa.Table) -> pa.Table:
+        if len(cell) < 2:
             return schema.empty_table()
-        group, probe_block, tree_block = (sets[name][0].as_py() for name in _CELL)
-        blocks, set_ids, copies = (sets[name].to_numpy() for name in ("block", "set_id", "copies"))
+        group, probe_block, tree_block = (cell[name][0].as_py() for name in _CELL)
+        blocks, set_ids, copies = (cell[name].to_numpy() for name in ("block", "set_id", "copies"))
         # A set outside all cliques is a clique by itself, which also keeps it from linking with itself.
-        cliques = sets["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-        cliques = np.where(cliques < 0, -1 - np.arange(len(sets)), cliques)
-        links, reached = np.zeros(len(sets), np.int64), set_ids.copy()
+        cliques = cell["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        cliques = np.where(cliques < 0, -1 - np.arange(len(cell)), cliques)
+        links, reached = np.zeros(len(cell), np.int64), set_ids.copy()
         stored, probes = np.flatnonzero(blocks == tree_block), np.flatnonzero(blocks == probe_block)
-        for member, similar in PrefixTree(sets).join(stored, probes, percent, group):
+        for member, similar in PrefixTree(cell).join(stored, probes, percent, group):
             similar = similar[cliques[similar] != cliques[member]]
             links[member] += copies[similar].sum()
             if probe_block != tree_block:
                 links[similar] += copies[member]
             joined = np.append(reached[similar], reached[member])
             reached[np.isin(reached, joined)] = joined.min()
-        found = {"digest": sets["digest"].combine_chunks(), "set_id": set_ids, "links": links, "reached": reached}
+        found = {"digest": cell["digest"].combine_chunks(), "set_id": set_ids, "links": links, "reached": reached}
         return pa.table(as_batch(found, schema)).filter(links > 0)
 
-    return cells.groupBy(*_CELL).applyInArrow(join, _FINDINGS)
+    # Without a stated number, Spark would size these tasks by their bytes and not by their work.
+    dealt = cells.join(sets, "digest").repartition(shuffle_partitions(sets.sparkSession), *_CELL)
+    return dealt.groupBy(*_CELL).applyInArrow(join, _FINDINGS)
 
 
 def _findings(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    members = sets.withColumn("group", F.explode(F.array_distinct(F.slice("owners", 1, "prefix")))).drop("prefix")
-    crowded = settle(members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > block_sets))
+    """Groups and blocks are laid out by digest alone; the tokens follow only into the cells."""
+    routes = sets.select("digest", F.explode(F.array_distinct(F.slice("owners", 1, "prefix"))).alias("group"))
+    members = settle(with_group_totals(routes, ["group"], ["digest"], {"sets": F.count("*")}).where("sets > 1"))
+    crowded = members.where(F.col("sets") > block_sets)
     if crowded.isEmpty():
         one_cell = dict.fromkeys(("block", "probe_block", "tree_block"), F.lit(0))
-        return _join_cells(members.withColumns(one_cell | {"clique": F.lit(None).cast("bigint")}), percent)
+        return _join_cells(members.withColumns(one_cell | {"clique": F.lit(None).cast("bigint")}), sets, percent)
 
-    cliques = settle(_cliques(members, crowded, percent))
+    cliques = settle(_cliques(settle(crowded.join(sets.drop("frequencies", "owners"), "digest")), percent))
     totals = {"documents": F.sum("copies"), "reached": F.min("set_id")}
     counted = with_group_totals(cliques, ["clique"], ["digest"], totals)
     members = settle(members.join(cliques.select("digest", "clique"), "digest", "left"))
-    compared = _join_cells(_cells(members, block_sets), percent)
+    compared = _join_cells(_cells(members, block_sets), sets, percent)
     return compared.unionByName(counted.selectExpr("digest", "set_id", "documents - copies AS links", "reached"))
 
 
