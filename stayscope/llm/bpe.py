@@ -37,7 +37,7 @@ from stayscope.llm.arrays import (
     ranges,
     substrings,
 )
-from stayscope.llm.frames import Columns, text_or_empty, with_computed
+from stayscope.llm.frames import Columns, valid_text, with_computed
 from stayscope.llm.pair_merges import MergeTable
 
 CHUNK_BYTES = 512
@@ -252,11 +252,16 @@ def _packed(ids: pa.Array) -> Columns:
     return {"ids": binary_array(values.astype("<u4", copy=False), ID_BYTES * offsets), "n_tokens": np.diff(offsets)}
 
 
-def _with_codec(
-    frame: DataFrame, source: Column, path: str, chunk_bytes: int, step: Callable[..., Columns], outputs: str
+def with_codec(
+    frame: DataFrame,
+    source: Column,
+    tokenizer_path: str,
+    step: Callable[[Codec, pa.Array], Columns],
+    outputs: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``step(codec, values)`` gives, with one codec for all slices of a task."""
-    tokenizer, merges = load_tokenizer(path)
+    """Add the ``outputs`` that ``step`` makes of the ``source``, with one codec for all slices of a task."""
+    tokenizer, merges = load_tokenizer(tokenizer_path)
     shared = frame.sparkSession.sparkContext.broadcast((tokenizer, *merges))
     codec = None
 
@@ -282,7 +287,7 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES,
         return _packed(ids) | ({"decoded": codec.decode(ids)} if decoded else {})
 
     outputs = "ids binary, n_tokens bigint" + (", decoded string" if decoded else "")
-    return _with_codec(docs, F.make_valid_utf8(text_or_empty()), tokenizer_path, chunk_bytes, step, outputs)
+    return with_codec(docs, valid_text(), tokenizer_path, step, outputs, chunk_bytes)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -292,4 +297,4 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         data, offsets = byte_view(packed)
         return {"decoded": codec.decode(list_array(data.view("<u4"), offsets // ID_BYTES))}
 
-    return _with_codec(encoded, F.col("ids"), tokenizer_path, CHUNK_BYTES, step, "decoded string")
+    return with_codec(encoded, F.col("ids"), tokenizer_path, step, "decoded string")

@@ -27,6 +27,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` with null as empty, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

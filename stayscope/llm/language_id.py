@@ -13,12 +13,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.errors import TrainingDataError
 from stayscope.llm.arrays import GOLDEN, mix, offsets_of, owners_of, part_sums
-from stayscope.llm.frames import Columns, count_in_tasks, settle, text_or_empty, with_computed
+from stayscope.llm.frames import Columns, count_in_tasks, settle, valid_text, with_computed
 from stayscope.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -97,7 +97,7 @@ class LanguageFilters:
                     hashes, counts = np.unique(hashes, return_counts=True)
                     yield {"lang": pa.repeat(language, len(counts)), "ngram": mix(hashes).view(np.int64), "n": counts}
 
-        labelled = docs.select(F.col("lang").cast("string"), _valid_text()).where("lang IS NOT NULL")
+        labelled = docs.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
         counts = settle(count_in_tasks(labelled, count_ngrams, "lang string, ngram bigint"))
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
         totals = totals.take(MAX_LANGUAGES + 1)
@@ -137,11 +137,7 @@ class LanguageFilters:
             shares = np.column_stack([shares, np.zeros(len(rows))])
             return {"lang_pred": pa.array(names).take(shares.argmax(axis=1)), "score": shares.max(axis=1)}
 
-        return with_computed(docs, [_valid_text()], decide, "lang_pred string, score double")
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_or_empty()).alias("text")
+        return with_computed(docs, [valid_text()], decide, "lang_pred string, score double")
 
 
 def _set_cells(members: DataFrame, languages: int, settings: FilterSettings) -> np.ndarray:

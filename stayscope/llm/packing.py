@@ -15,18 +15,22 @@ from collections.abc import Iterator, Mapping
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.errors import SchemaError
-from stayscope.llm.bpe import ID_BYTES, encode
-from stayscope.llm.frames import write_compact
+from stayscope.llm.arrays import binary_array, list_array, list_view, offsets_of, ranges
+from stayscope.llm.bpe import ID_BYTES, Codec, with_codec
+from stayscope.llm.frames import Columns, valid_text, write_compact
 from stayscope.operators.ordering import running_totals
 from stayscope.session import new_workspace
 from stayscope.sources.tables import small_table
 
 CAPACITY = 2048
 
+_PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _SLOTS = dict.fromkeys(("slot_length", "first_rank", "end_rank", "first_sequence", "first_offset", "repeat"), "bigint")
 _GAP = attrgetter("gap")
 
@@ -100,16 +104,22 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
     document's first piece may be shorter than the capacity. A null or empty text is the end id alone.
     Every row is cut, also one whose id is null or repeated. Other columns are ignored.
     """
-    ended = encode(docs.select("doc_id", "text"), tokenizer_path).select(
-        "doc_id",
-        "n_tokens",
-        F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
-    )
-    numbered = ended.selectExpr("*", f"explode(sequence(0, int(n_tokens div {capacity}))) AS piece")
-    end = F.col("n_tokens") % capacity + 1 + F.col("piece").cast("bigint") * capacity
-    start = F.greatest(end - capacity, F.lit(0))
-    ids = F.col("ids").substr((start * ID_BYTES + 1).cast("int"), ((end - start) * ID_BYTES).cast("int"))
-    return numbered.select("doc_id", "piece", start.alias("start"), (end - start).alias("length"), ids.alias("ids"))
+
+    def cut(codec: Codec, texts: pa.Array) -> Columns:
+        ids, offsets = list_view(codec.encode(texts))
+        ids, offsets = np.insert(ids.astype("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        counts = (np.diff(offsets) - 1) // capacity + 1
+        bounds = np.append(0, np.repeat(offsets[1:], counts) + capacity * ranges(1 - counts, counts))
+        fields = {
+            "piece": ranges(0, counts),
+            "start": bounds[:-1] - np.repeat(offsets[:-1], counts),
+            "length": np.diff(bounds),
+            "ids": binary_array(ids, ID_BYTES * bounds),
+        }
+        return {"pieces": list_array(pa.record_batch(fields).to_struct_array(), offsets_of(counts))}
+
+    pieces = with_codec(docs.select("doc_id", "text"), valid_text(), tokenizer_path, cut, _PIECES)
+    return pieces.select("doc_id", F.inline("pieces"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
