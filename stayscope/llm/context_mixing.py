@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.llm.arrays import byte_view, mix, octets, offsets_of, ranges
 from stayscope.llm.frames import arrow_schema, as_batch
@@ -109,7 +110,9 @@ class MixingModel:
     def fit(cls, events: DataFrame, settings: MixingSettings = MixingSettings()) -> "MixingModel":
         """Learn from a stored table of each distinct ``event`` with its count ``n``. Without any, a bit costs 1."""
         distinct = events.count()
-        shares = events.select("event", "n").repartition(max(1, math.ceil(distinct / _EVENTS_PER_TASK)))
+        # The shares follow from the events alone, so the model is the same on any cluster.
+        tasks = max(1, math.ceil(distinct / _EVENTS_PER_TASK))
+        shares = events.select("event", "n").repartitionById(tasks, F.pmod(F.hash("event"), F.lit(tasks)))
         slots = int(settings.table_sizes.sum())
         counts = _summed(shares, lambda *share: _count_bits(settings, *share), 2 * slots).reshape(slots, 2)
         model, shared_counts = cls.untrained(settings, counts), events.sparkSession.sparkContext.broadcast(counts)
