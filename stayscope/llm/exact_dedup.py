@@ -165,10 +165,13 @@ class HashIndex:
         return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """For each row of another table: ``doc_id``, ``is_indexed`` and the ``keep_id`` of its text."""
-        probes = _keyed(docs, self.directory.first().key_bits)
-        stored = self._resolved().where("kept").select("key", "content", "keep_id", "kept")
-        found = look_up(probes, stored, ["key", "content"], ["doc_id"])
+        """For each row of another table: ``doc_id``, ``is_indexed`` and the ``keep_id`` of its text.
+
+        Only the buckets that the directory names for these texts take part in the comparison.
+        """
+        probes = _with_bucket(_keyed(docs, self.directory.first().key_bits), self.directory)
+        stored = self._resolved().where("kept").join(F.broadcast(probes.select("bucket").distinct()), "bucket")
+        found = look_up(probes, stored.select("key", "content", "keep_id", "kept"), ["key", "content"], ["doc_id"])
         return found.select("doc_id", F.col("kept").isNotNull().alias("is_indexed"), "keep_id")
 
     def _resolved(self) -> DataFrame:
