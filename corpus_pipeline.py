@@ -4,6 +4,9 @@ Each stage takes what the one before it kept. All but the last return the column
 and any further columns that they were given. An empty table passes through as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from stayscope.llm.language_id import LanguageFilters
 from stayscope.llm.queries import BYTE_VOCABULARY
 from stayscope.llm.substring_dedup import remove_repeats
 from stayscope.operators.joins import fits_broadcast
-from stayscope.session import new_workspace
-from stayscope.sources.outputs import write_table
+from stayscope.session import build_session, new_workspace
+from stayscope.sources.outputs import publish, write_table
 from stayscope.sources.tables import table_path
 
 # The share of a text's n-grams that its best language must have. Text that mixes three languages reaches it.
@@ -90,3 +93,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{workspace}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the training ``sequences`` made from a data folder, and the ``pieces`` that say what lies where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output")
+    given = parser.parse_args(argv)
+    pieces = run(build_session("corpus pipeline"), given.data)
+    publish({"sequences": packing.assemble(pieces), "pieces": pieces.drop("ids")}, given.output)
+
+
+if __name__ == "__main__":
+    main()
