@@ -25,35 +25,40 @@ def vocabulary(request) -> str:
     return bpe.tokenizer_file(request.param)
 
 
-def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+@pytest.fixture(scope="module")
+def loaded(vocabulary) -> tuple:
+    return bpe.load_tokenizer(vocabulary)
+
+
+def library_ids(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]]:
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
 @pytest.mark.parametrize(("chunk_bytes", "fewest_words"), [(1, 0), (8, 0), (40, 1), (64, 8)])
-def test_joins_are_repaired_wherever_the_cuts_fall(vocabulary, chunk_bytes, fewest_words, monkeypatch):
+def test_joins_are_repaired_wherever_the_cuts_fall(loaded, chunk_bytes, fewest_words, monkeypatch):
     monkeypatch.setattr(bpe, "_FEWEST_WORDS_PER_CHUNK", fewest_words)
     monkeypatch.setattr(bpe, "_MEMO_BYTES", 20_000)
     draw = random.Random(chunk_bytes)
-    codec = bpe.Codec(*bpe.load_tokenizer(vocabulary), chunk_bytes)
+    codec = bpe.Codec(*loaded, chunk_bytes)
     for _ in range(3):
         texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(150))) for _ in range(100)]
-        assert codec.encode(pa.array(texts)).to_pylist() == library_ids(vocabulary, texts)
+        assert codec.encode(pa.array(texts)).to_pylist() == library_ids(loaded[0], texts)
 
 
-def test_words_of_every_short_alphabet_are_merged_as_the_library_does(vocabulary):
-    tokenizer, merges = bpe.load_tokenizer(vocabulary)
+def test_words_of_every_short_alphabet_are_merged_as_the_library_does(loaded):
+    tokenizer, merges = loaded
     draw, letters = random.Random(1), [chr(point) for point in range(0x900) if chr(point).isalpha()]
     words = [lead + letter + "".join(draw.choices(letters, k=draw.randrange(3))) for letter in letters for lead in " a"]
     words += [" " + "a" * length for length in range(60)] + prose(draw, 2000, "bb").split()
     plain, ids = merges.encode_plain(pa.array(words, pa.large_binary()))
-    assert plain.mean() > 0.8 and ids.to_pylist() == library_ids(vocabulary, np.array(words)[plain].tolist())
+    assert plain.mean() > 0.8 and ids.to_pylist() == library_ids(tokenizer, np.array(words)[plain].tolist())
 
 
-def test_a_passage_is_encoded_once_at_whatever_offset_it_comes(vocabulary):
+def test_a_passage_is_encoded_once_at_whatever_offset_it_comes(loaded):
     draw = random.Random(1)
     passage = prose(draw, 5000)
-    codec = bpe.Codec(*bpe.load_tokenizer(vocabulary))
+    codec = bpe.Codec(*loaded)
     for _ in range(3):
         codec.encode(pa.array([f"{prose(draw, draw.randrange(9))} {passage}" for _ in range(3)]))
     assert codec.chunks.encoded_bytes < 1.5 * len(passage)
@@ -67,7 +72,7 @@ def test_round_trip_of_odd_rows(spark, vocabulary):
     found = bpe.decode(found, vocabulary).collect()
     assert len(found) == len(rows) and {row["a.b c"] for row in found} == {"a.b c"}
     tokenizer = Tokenizer.from_file(vocabulary)
-    for row, ids in zip(found, library_ids(vocabulary, [row.text for row in found])):
+    for row, ids in zip(found, library_ids(tokenizer, [row.text for row in found])):
         assert (np.frombuffer(row.ids, "<u4").tolist(), row.n_tokens) == (ids, len(ids))
         assert row.decoded == row.at_once == tokenizer.decode(ids, skip_special_tokens=False)
 

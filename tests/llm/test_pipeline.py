@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from stayscope.session import new_workspace
-from stayscope.sources.outputs import write_table
+from stayscope.sources.outputs import read_output, write_table
 from tests.builders import write_parquet
 from tests.llm.corpora import DOCUMENTS, edited, prose, table, with_clashing
 
@@ -37,6 +37,8 @@ def test_each_stage_takes_out_its_planted_cases(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [document(7, "No label here.", None), document(8, None, None)]])
-def test_a_whole_run_on_an_empty_or_unlabelled_table(spark, tmp_path, rows):
+def test_a_whole_run_on_an_empty_or_unlabelled_table(spark, tmp_path, output, rows):
     write_parquet(tmp_path / "documents.parquet", (dict(zip(COLUMNS, row)) for row in rows), COLUMNS)
-    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [row[0] for row in rows[:1]]
+    corpus_pipeline.main([str(tmp_path), output])
+    assert [row.doc_id for row in read_output(spark, output, "pieces").collect()] == [row[0] for row in rows[:1]]
+    assert read_output(spark, output, "sequences").count() == len(rows[:1])
