@@ -57,7 +57,10 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
     if "extra_bytes" in batch.schema.names:
         sizes = sizes + batch["extra_bytes"].fill_null(0).to_numpy()
-    return (batch[rows] for rows in bounded_slices(sizes, SLICE_BYTES))
+    for rows in bounded_slices(sizes, SLICE_BYTES):
+        yield batch[rows]
+        # Workers are reused, and Arrow would keep what one operator has freed from all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(
