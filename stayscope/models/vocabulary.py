@@ -44,9 +44,10 @@ class Vocabulary:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         """Learn the values of text columns without nulls, all in one scan."""
-        values = aggregate_columns(frame, columns, {"values": "1"}, by=["value"], name="column_name")
+        figures = {"values": "1", "frequency": "count(*)"}
+        values = aggregate_columns(frame, columns, figures, by=["value"], name="column_name")
         numbered = running_totals(values, ["column_name"], ["value"], ["values"])
-        table = numbered.selectExpr("column_name", "value", "int(values_before)", "values").toDF(*VOCABULARY)
+        table = numbered.selectExpr("column_name", "value", "int(values_before)", "frequency").toDF(*VOCABULARY)
         return cls(materialize(table), tuple(columns))
 
     @cached_property
