@@ -1,13 +1,15 @@
 """The exact Jaccard self-join of word shingle sets, as a prefix-tree join.
 
-Equal sets are joined once, for all their copies. A set goes to the *group* of the owner of each
-token in its prefix, so two similar sets meet in the group of their first common token. Each group
-is joined in a prefix tree; one that exceeds a block is cut into blocks, joined two at a time.
-
-Most of a very large group is usually one text with small edits. Jaccard distance obeys the triangle
-inequality, so all sets within half the allowed distance of one centre are linked with each other.
-Such a *clique* is counted, not compared, and its blocks only meet the rest of the group. No pair is
-ever emitted: tasks return counts of links and a spanning forest.
+Sets with the same size and the same tokens link alike, so they are joined once for all their
+*copies*: equal texts, but also pages that fill one template with words of their own. A set goes to
+the *group* of the owner of each token in its prefix, so two similar sets meet in the group of their
+first common token. Each group is joined in a prefix tree; one that exceeds a block is cut into
+blocks, joined two at a time.
+
+Most of a very large group is usually one text with small edits. Sets that are near enough to one
+centre are certain to link with each other. Such a *clique* is counted, not compared, and its blocks
+only meet the rest of the group. No pair is ever emitted: tasks return counts of links and a
+spanning forest.
 """
 
 import numpy as np
@@ -34,7 +36,9 @@ _FINDINGS = "digest binary, set_id bigint, links bigint, reached bigint"
 def _cliques(crowd: DataFrame, percent: int) -> DataFrame:
     """For each member of crowded groups that is near a group's centre, the largest such group as its ``clique``.
 
-    The centre is the tokens that most of a few members have. Any centre gives the same links.
+    The centre is the tokens that most of a few members have. Any centre gives the same links: two
+    sets have in common at least the sum of their overlaps with it, less its size, so sets that would
+    each link with their like by that bound also link with each other.
     """
     voters = crowd.where(F.pmod(F.xxhash64("digest"), "sets") < _VOTERS)
     votes = voters.withColumn("voters", F.count("*").over(Window.partitionBy("group"))).selectExpr(
@@ -51,7 +55,7 @@ def _cliques(crowd: DataFrame, percent: int) -> DataFrame:
     @F.pandas_udf("boolean")
     def is_near(rows: pd.DataFrame) -> pd.Series:
         overlap = np.array([row.weights[np.isin(row.tokens, row.centre)].sum() for row in rows.itertuples()])
-        return is_similar(overlap, rows.n_shingles, rows.centre_size, (100 + percent) / 2)
+        return is_similar(2 * overlap - rows.centre_size, rows.n_shingles, rows.n_shingles, percent)
 
     beside_centre = look_up(crowd, centres, ["group"], ["digest"], "inner")
     near = beside_centre.where(is_near(F.struct("tokens", "weights", "n_shingles", "centre", "centre_size")))
@@ -154,16 +158,22 @@ def near_duplicates(
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     rows = settle(ordered_sets(docs, shingle_words, percent))
     same_for_copies = (F.first(name).alias(name) for name in ("n_shingles", "prefix", *TOKEN_FIELDS))
-    candidates = rows.where("prefix > 0")
+    digest = F.unhex(F.md5(F.to_json(F.struct("n_shingles", "tokens", "owners"))))
+    candidates = rows.where("prefix > 0").withColumn("digest", digest)
     by_set = candidates.groupBy("digest")
     sets = settle(by_set.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *same_for_copies))
     findings = settle(_findings(sets, percent, block_sets))
     components = connected_components(findings.selectExpr("set_id AS a", "reached AS b"))
+
+    common_to_copies, size = F.expr("aggregate(weights, 0L, (sum, weight) -> sum + weight)"), F.col("n_shingles")
+    own_links = F.when(is_similar(common_to_copies, size, size, percent), F.col("copies") - 1).otherwise(0)
     per_set = (
-        sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        sets.select("digest", "set_id", own_links.alias("own_links"))
+        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(findings.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
-        .selectExpr("digest", "nvl(component, set_id) AS component_id", "nvl(links, 0) + copies - 1 AS n_links")
+        .selectExpr("digest", "nvl(component, set_id) AS component", "nvl(links, 0) + own_links AS n_links")
     )
     linkable = look_up(candidates.select("doc_id", "n_shingles", "digest"), per_set, ["digest"], ["doc_id"])
-    alone = rows.where("prefix = 0").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    return alone.unionByName(linkable.drop("digest"))
+    return linkable.unionByName(rows.where("prefix = 0"), allowMissingColumns=True).selectExpr(
+        "doc_id", "n_shingles", "IF(n_links > 0, component, doc_id) AS component_id", "nvl(n_links, 0) AS n_links"
+    )

@@ -78,6 +78,6 @@ class PrefixTree:
                 pending += [(child, depth, probes, overlap) for child in self._children(node, depth)]
 
 
-def is_similar(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, percent: float) -> np.ndarray:
-    """Whether an intersection is at least ``percent`` of the union."""
+def is_similar[Numbers](overlap: Numbers, size: Numbers, other_size: Numbers, percent: int) -> Numbers:
+    """Whether an intersection is at least ``percent`` of the union, for arrays or columns."""
     return 100 * overlap >= percent * (size + other_size - overlap)

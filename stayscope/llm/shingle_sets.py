@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.arrays import binary_array, list_array, mix, offsets_of, owners_of, part_sums, ranges, runs
+from stayscope.llm.arrays import list_array, mix, offsets_of, owners_of, part_sums, ranges, runs
 from stayscope.llm.frames import Columns, text_or_empty
 from stayscope.llm.postings import inquire
 from stayscope.llm.words import Words
 
 TOKEN_FIELDS = ("frequencies", "tokens", "owners", "weights")
 
-_SETS = "doc_id bigint, n_shingles bigint, digest binary, prefix int, " + ", ".join(
+_SETS = "doc_id bigint, n_shingles bigint, prefix int, " + ", ".join(
     f"{name} array<bigint>" for name in TOKEN_FIELDS
 )
 
@@ -34,7 +34,6 @@ class _Slice(NamedTuple):
 
     doc_ids: np.ndarray
     sizes: np.ndarray
-    digests: np.ndarray
     first_holder: int
     members: np.ndarray
     member_offsets: np.ndarray
@@ -56,10 +55,6 @@ class _GlobalOrder:
         pairs = pairs[runs(pairs)[0]]
         shingle, text = pairs >> 32, pairs & 0xFFFFFFFF
 
-        digests = np.zeros((2, count), np.uint64)
-        for half, hashes in zip(digests, (mix(distinct), mix(~distinct))):
-            np.add.at(half, text, hashes[shingle])
-
         starts, frequencies = runs(shingle)
         holders, shared = text[starts], np.flatnonzero(frequencies > 1)
         signatures = np.add.reduceat(mix(text), starts)[shared]
@@ -68,7 +63,6 @@ class _GlobalOrder:
         note = _Slice(
             doc_ids=doc_ids,
             sizes=np.bincount(text, minlength=count),
-            digests=digests.T.copy(),
             first_holder=address,
             members=np.concatenate([np.arange(count), text[ranges(starts[example], frequencies[example])]]),
             member_offsets=offsets_of(np.concatenate([np.ones(count, np.int64), frequencies[example]])),
@@ -106,16 +100,12 @@ class _GlobalOrder:
         remaining = weight_before[offsets[text + 1]] - weight_before[:-1]
         prefix = part_sums(100 * remaining >= self.percent * note.sizes[text], offsets)
         kept_offsets = offsets_of(np.where(prefix, np.diff(offsets), 0))
-        return {
-            "doc_id": note.doc_ids,
-            "n_shingles": note.sizes,
-            "digest": binary_array(note.digests, np.arange(len(prefix) + 1) * note.digests[0].nbytes),
-            "prefix": prefix,
-        } | {name: list_array(field[prefix[text] > 0], kept_offsets) for name, field in zip(TOKEN_FIELDS, fields)}
+        tokens = {name: list_array(field[prefix[text] > 0], kept_offsets) for name, field in zip(TOKEN_FIELDS, fields)}
+        return {"doc_id": note.doc_ids, "n_shingles": note.sizes, "prefix": prefix} | tokens
 
 
 def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each row with an id: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and its tokens.
+    """For each row with an id: ``doc_id``, ``n_shingles`` and its tokens.
 
     Tokens are given by the parallel arrays ``frequencies``, ``tokens``, ``owners`` and ``weights``. Two
     sets with a similarity of ``percent`` have their first common token among the first ``prefix``

@@ -43,6 +43,8 @@ def test_copies_chains_and_a_crowd_among_odd_texts(spark, block_sets):
         chain.append(edited(draw, chain[-1], 2))
     texts = [edited(draw, crowd, draw.choice([0, 1, 1, 1, 2, 3, 4])) for _ in range(80)] + chain + chain[:3]
     texts += [prose(draw, 40) for _ in range(60)] + [long, edited(draw, long, 300), edited(draw, long, 700)]
+    template = prose(draw, 104)
+    texts += [f"{template} {prose(draw, own_words, 'bb')}" for own_words in (3, 12, 13, 22, 23, 25) * 3]
     texts += [None, None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", "la " * 9, "la " * 5]
     texts += ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g h i j k"]
     rows = numbered(draw, texts)
@@ -59,15 +61,16 @@ def test_sets_over_few_shingles(spark, percent, block_sets):
     assert sorted(found.collect()) == by_all_pairs(rows, percent, 1)
 
 
-def test_a_crowd_of_small_edits_is_counted_and_not_compared(spark, monkeypatch):
+def test_crowds_of_small_edits_and_of_filled_templates_are_counted_and_not_compared(spark, monkeypatch):
     compared, join_cells = [], jaccard_join._join_cells
     monkeypatch.setattr(jaccard_join, "_join_cells", lambda *given: compared.append(given[0]) or join_cells(*given))
     draw = random.Random(2)
-    crowd = prose(draw, 150)
-    rows = [(number, edited(draw, crowd, 1)) for number in range(600)]
+    crowd, template = prose(draw, 250), prose(draw, 24)
+    rows = [(number, edited(draw, crowd, 2)) for number in range(600)]
+    rows += [(number, template + f" {number}" * 4) for number in range(600, 1200)]
     found = jaccard_join.near_duplicates(table(spark, rows), block_sets=20).collect()
-    assert {(row.component_id, row.n_links) for row in found} == {(0, 599)}
-    assert compared[0].count() < len(rows)
+    assert [row[2:] for row in sorted(found)] == [(0, 599)] * 600 + [(number, 0) for number in range(600, 1200)]
+    assert compared[0].count() < 100
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
