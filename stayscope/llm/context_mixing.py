@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.arrays import byte_view, mix, octets, offsets_of, ranges
+from stayscope.llm.arrays import byte_view, mix, octets, offsets_of, part_sums, ranges
 from stayscope.llm.frames import arrow_schema, as_batch
 
 # Ends every text, and stands for the bytes before its start.
@@ -31,6 +31,7 @@ END = b"\n"
 _EVENTS_PER_TASK = 1 << 20
 _EVENTS_PER_STEP = 2048
 _EVENTS_PER_UPDATE = 256
+_EVENT_PARTS = 13
 _SUMS_PER_SHARD = 1 << 18
 _SHARDS = "shard int, sums binary"
 _CONFIDENCES = 8
@@ -134,6 +135,17 @@ class MixingModel:
             costs[step] = np.log2(1 + np.exp(against)).sum(axis=1, dtype=float)
         return costs
 
+    def cost_of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's cost in bits and its number of events. An event that repeats is predicted once."""
+        events, offsets = self.settings.events(texts)
+        parts, costs = (events % _EVENT_PARTS).astype(np.uint8), np.empty(len(events))
+        # Repeats are found for a part of the events at a time, which keeps the hash table small.
+        for part in range(_EVENT_PARTS):
+            places = np.flatnonzero(parts == part)
+            coded = pc.dictionary_encode(events[places])
+            costs[places] = self.cost_in_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+        return part_sums(costs, offsets, float), np.diff(offsets)
+
     def _predict(self, events: np.ndarray, leave_out: bool = False) -> _Prediction:
         """Predict all bits. ``leave_out`` takes the occurrence itself from the counts, as if it were new."""
         byte, slots = self.settings.slots(events)

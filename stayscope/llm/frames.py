@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscope.llm.arrays import bounded_slices
+from stayscope.llm.arrays import bounded_slices, mix
 from stayscope.session import materialize, shuffle_partitions
 
 # How much text a task works on at once. Its arrays take about thirty times as much memory.
@@ -20,6 +20,7 @@ SLICE_BYTES = 3 << 20
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 _LANE = "_lane"
 _HELD_COUNTS = 1 << 20
+_MERGE_PARTS = 16
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -85,7 +86,7 @@ def with_computed(
 
 
 def count_in_tasks(texts: DataFrame, count: Callable[[pa.RecordBatch], Iterable[Columns]], keys: str) -> DataFrame:
-    """Add up by ``keys`` the counts ``n`` that ``count`` gives for slices of the texts.
+    """Add up by ``keys``, the last of which is an integer, the counts ``n`` that ``count`` gives for slices of texts.
 
     A task merges the counts of its slices before it hands them on, as long as they are few enough.
     """
@@ -93,20 +94,26 @@ def count_in_tasks(texts: DataFrame, count: Callable[[pa.RecordBatch], Iterable[
     schema = arrow_schema(counted)
     key_names = schema.names[:-1]
 
-    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        sums = pa.Table.from_batches(batches, schema).group_by(key_names, use_threads=False).aggregate([("n", "sum")])
-        return sums.select([*key_names, "n_sum"]).rename_columns(schema.names).to_batches()
+    def merged(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A hash table is several times as large as its rows, so it is built for a part of the keys at a time.
+        counts = pa.Table.from_batches(batches, schema)
+        parts = (mix(counts[key_names[-1]].fill_null(0).to_numpy()) % _MERGE_PARTS).astype(np.uint8)
+        for part in range(_MERGE_PARTS):
+            sums = counts.filter(parts == part).group_by(key_names, use_threads=False).aggregate([("n", "sum")])
+            yield from sums.select([*key_names, "n_sum"]).rename_columns(schema.names).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for rows in (rows for batch in batches for rows in text_slices(batch)):
             held += [as_batch(counts, schema) for counts in count(rows)]
             if sum(map(len, held)) > 2 * _HELD_COUNTS:
-                held = merged(held)
+                held = list(merged(held))
                 if sum(map(len, held)) > _HELD_COUNTS:
                     yield from held
                     held = []
         yield from merged(held)
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(run, counted).groupBy(*key_names).agg(F.sum("n").alias("n"))
 

@@ -113,18 +113,16 @@ class LanguageModel:
         def measure(batch: pa.RecordBatch) -> Columns:
             head, logs, learned = shared.value
             words = Words(pc.ascii_lower(batch["text"]))
+            bits, n_bytes = MixingModel(settings, *learned).cost_of_texts(words.joined())
             strings = words.strings()
             found = pc.index_in(strings, head).fill_null(-1).to_numpy()
-            events, offsets = settings.events(words.joined())
-            events = pc.dictionary_encode(events)
-            costs = MixingModel(settings, *learned).cost_in_bits(events.dictionary.to_numpy())
             return {
                 "n_tokens": words.counts + 1,
                 "n_known": part_sums(found >= 0, words.first) + (end >= 0),
                 "log_counts": part_sums(logs[found], words.first, float) + logs[end],
                 "rare": list_array(strings.filter(found < 0), offsets_of(found < 0)[words.first]),
-                "bits": part_sums(costs[events.indices.to_numpy()], offsets, float),
-                "n_bytes": np.diff(offsets),
+                "bits": bits,
+                "n_bytes": n_bytes,
             }
 
         return with_computed(rows, ["text"], measure, _MEASURES)
