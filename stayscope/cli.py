@@ -7,7 +7,7 @@ and the fields of a settings object, are options.
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
 
@@ -20,6 +20,8 @@ from stayscope.session import build_session
 from stayscope.sources.tables import read_extract
 from stayscope.streaming import customers, scores, uploads
 
+PROGRAM = "stayscope"
+PURPOSE = "Customer-churn analytics on Apache Spark."
 COMMANDS: dict[str, Callable] = {
     "ingest": ingestion.ingest_folder,
     "validate": preparation.validate_extract,
@@ -74,11 +76,13 @@ def _option_value(given: dict[str, Any], name: str, default: Any) -> Any:
     return tuple(given[name]) if isinstance(default, tuple) else given[name]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = COMMANDS, program: str = PROGRAM, purpose: str = PURPOSE
+) -> argparse.ArgumentParser:
     """The parser of all commands, with each job's docstring as its help."""
-    parser = argparse.ArgumentParser(prog="stayscope", description="Customer-churn analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -112,12 +116,17 @@ def _run(spark: SparkSession, job: Callable, given: dict[str, Any]) -> None:
             report.show()
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = COMMANDS,
+    program: str = PROGRAM,
+    purpose: str = PURPOSE,
+) -> int:
     """Run one command and return the process's exit status."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(jobs, program, purpose).parse_args(argv))
     try:
-        _run(build_session(f"stayscope {given['command']}"), COMMANDS[given["command"]], given)
+        _run(build_session(f"{program} {given['command']}"), jobs[given["command"]], given)
     except StayscopeError as failure:
-        print(f"stayscope: {failure}", file=sys.stderr)
+        print(f"{program}: {failure}", file=sys.stderr)
         return 1
     return 0
