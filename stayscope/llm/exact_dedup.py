@@ -7,11 +7,15 @@ with the same key, chains those that differ, and writes the entries.
 
 No split can part copies of one text. A bucket that stays overfull gets overflow pages instead, each
 with an owner of its own; only one head per text and page is then compared across the pages.
+
+Inserting more documents writes a new directory and only the buckets that they fall into. The other
+slots keep pointing to the files of earlier versions.
 """
 
 import json
 import math
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayscope.errors import SchemaError
 from stayscope.functions.expressions import quoted
 from stayscope.llm.frames import look_up, text_or_empty, write_compact
 from stayscope.session import new_workspace, shuffle_partitions
@@ -27,33 +32,50 @@ from stayscope.sources.outputs import latest_version, new_version, write_table
 # The directory, which is broadcast, and the histogram that it is planned from have at most 2**20 rows.
 MAX_DEPTH = 20
 KEY_BITS = 63
+BUCKET_BYTES = 128 << 20
 
 _BUCKETS_PER_TASK = 4
 _SPARE_DEPTH = 3
 _ROW_BYTES = 256
 _PAGE_KEY = ("bucket", "page", "key")
+_BUCKET_LIST = "array<struct<prefix: bigint, depth: int, pages: bigint, version: string>>"
 
 
 class Bucket(NamedTuple):
-    """The keys whose first ``depth`` bits are ``prefix``, stored on so many ``pages``."""
+    """The keys whose first ``depth`` bits are ``prefix``, on so many ``pages``. ``version`` wrote it, if any has."""
 
     prefix: int
     depth: int
     pages: int
+    version: str | None = None
+
+
+_ONE_BUCKET = (Bucket(0, 0, 1),)
 
 
-def plan_directory(loads: Mapping[int, int], max_depth: int, capacity: int) -> list[Bucket]:
-    """The bucket of each slot, given the bytes under each key prefix of ``max_depth`` bits."""
+def plan_directory(
+    loads: Mapping[int, int], max_depth: int, capacity: int, start: Sequence[Bucket] = _ONE_BUCKET
+) -> list[Bucket]:
+    """The bucket of each slot, given the bytes to be written under each key prefix of ``max_depth`` bits.
+
+    The directory grows from ``start``, whose buckets stay as they are if nothing is written to them.
+    """
     below = [0, *accumulate(loads.get(prefix, 0) for prefix in range(1 << max_depth))]
 
+    def load(prefix: int, depth: int) -> int:
+        return below[prefix + 1 << max_depth - depth] - below[prefix << max_depth - depth]
+
     def bucket_of(prefix: int, depth: int) -> Bucket:
-        load = below[prefix + 1 << max_depth - depth] - below[prefix << max_depth - depth]
-        return Bucket(prefix, depth, max(1, math.ceil(load / capacity)))
+        return Bucket(prefix, depth, max(1, math.ceil(load(prefix, depth) / capacity)))
+
+    def must_split(bucket: Bucket) -> bool:
+        return bucket.pages > 1 and not bucket.version
 
-    directory, depth = [bucket_of(0, 0)], 0
-    while depth < max_depth and any(bucket.pages > 1 for bucket in directory):
+    directory = [bucket_of(old.prefix, old.depth) if load(old.prefix, old.depth) else old for old in start]
+    depth = len(directory).bit_length() - 1
+    while depth < max_depth and any(map(must_split, directory)):
         doubled, depth = [bucket for bucket in directory for _ in range(2)], depth + 1
-        directory = [bucket_of(slot, depth) if bucket.pages > 1 else bucket for slot, bucket in enumerate(doubled)]
+        directory = [bucket_of(slot, depth) if must_split(bucket) else bucket for slot, bucket in enumerate(doubled)]
     return directory
 
 
@@ -63,24 +85,31 @@ def _keyed(docs: DataFrame, key_bits: int, *more: Column) -> DataFrame:
     return docs.select("doc_id", content.alias("content"), key.alias("key"), *more)
 
 
-def _directory_table(rows: DataFrame, key_bits: int, bucket_bytes: int | None) -> DataFrame:
+def _keyed_rows(docs: DataFrame, key_bits: int) -> DataFrame:
+    """The text is stored once, as the content; the ``row`` only remembers whether it was null."""
+    fields = (F.left("text", F.lit(0)).alias(name) if name == "text" else quoted(name) for name in docs.columns)
+    return _keyed(docs, key_bits, F.struct(*fields).alias("row"))
+
+
+def _directory_table(rows: DataFrame, key_bits: int, bucket_bytes: int | None, start: Sequence[Bucket]) -> DataFrame:
     spark = rows.sparkSession
     buckets = _BUCKETS_PER_TASK * shuffle_partitions(spark)
     max_depth = min(MAX_DEPTH, key_bits, MAX_DEPTH if bucket_bytes else buckets.bit_length() + _SPARE_DEPTH)
     load = F.sum(F.octet_length("content").cast("bigint") + _ROW_BYTES)
     loads = dict(rows.groupBy(F.shiftright("key", key_bits - max_depth)).agg(load).collect())
-    directory = plan_directory(loads, max_depth, bucket_bytes or sum(loads.values()) // buckets + 1)
+    directory = plan_directory(loads, max_depth, bucket_bytes or sum(loads.values()) // buckets + 1, start)
 
     depth = len(directory).bit_length() - 1
     listed = json.dumps([bucket._asdict() for bucket in dict.fromkeys(directory)])
     first_slot, next_slot = (f"shiftleft({prefix}, {depth} - depth)" for prefix in ("prefix", "prefix + 1"))
     return (
         spark.range(1, numPartitions=1)
-        .select(F.inline(F.from_json(F.lit(listed), "array<struct<prefix: bigint, depth: int, pages: bigint>>")))
+        .select(F.inline(F.from_json(F.lit(listed), _BUCKET_LIST)))
         .selectExpr(
             f"explode(sequence({first_slot}, {next_slot} - 1)) AS slot",
             f"{first_slot} AS bucket",
             "pages",
+            "version",
             "depth AS local_depth",
             f"{depth} AS global_depth",
             f"{key_bits} AS key_bits",
@@ -88,21 +117,33 @@ def _directory_table(rows: DataFrame, key_bits: int, bucket_bytes: int | None) -
     )
 
 
+def _stored_buckets(directory: DataFrame) -> list[Bucket]:
+    """The bucket of each slot of a directory table."""
+    first_slots = directory.where("slot = bucket").selectExpr(
+        "slot", "global_depth - local_depth", "local_depth", "pages", "version"
+    )
+    slots = []
+    for slot, spare_bits, *rest in sorted(first_slots.collect()):
+        slots += [Bucket(slot >> spare_bits, *rest)] * (1 << spare_bits)
+    return slots
+
+
 def _with_bucket(rows: DataFrame, directory: DataFrame) -> DataFrame:
     shape = directory.first()
-    slots = F.broadcast(directory.select("slot", "bucket", "pages"))
+    slots = F.broadcast(directory.select("slot", "bucket", "pages", "version"))
     return rows.withColumn("slot", F.shiftright("key", shape.key_bits - shape.global_depth)).join(slots, "slot")
 
 
 def _chain(rows: DataFrame) -> DataFrame:
     """The owners' work. Only the head of each text, its row with the largest id, stores the content."""
     by_key = Window.partitionBy(*_PAGE_KEY).orderBy("content")
-    by_text = Window.partitionBy(*_PAGE_KEY, "content").orderBy(F.desc("doc_id"))
+    by_text = Window.partitionBy(*_PAGE_KEY, "content").orderBy(F.desc("doc_id"), "was_dropped")
     whole_text = by_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
         .repartition("bucket", "page")
-        .sortWithinPartitions(*_PAGE_KEY, "content", F.desc("doc_id"))
+        .withColumn("was_dropped", F.col("row").isNull())
+        .sortWithinPartitions(*_PAGE_KEY, "content", F.desc("doc_id"), "was_dropped")
         .withColumn("link", F.dense_rank().over(by_key))
         .select(
             "*",
@@ -112,13 +153,31 @@ def _chain(rows: DataFrame) -> DataFrame:
         )
         .select(
             *_PAGE_KEY,
-            *("link", "pages", "doc_id", "is_head", "head_id", "copies"),
+            *("link", "pages", "version", "doc_id", "is_head", "head_id", "copies"),
             F.sha2("content", 256).alias("text_sha256"),
             *(F.when(F.col("is_head"), F.col(name)).alias(name) for name in ("content", "row")),
         )
     )
 
 
+def _unchained(entries: DataFrame) -> DataFrame:
+    """Stored entries as keyed rows again. A copy takes its content from the head on its own page."""
+    heads = entries.where("is_head").select(*_PAGE_KEY, "link", "content")
+    copies = entries.where("NOT is_head").drop("content").join(heads.hint("merge"), [*_PAGE_KEY, "link"])
+    return entries.where("is_head").unionByName(copies).select("doc_id", "content", "key", "row")
+
+
+def _write_version(
+    rows: DataFrame, location: str, key_bits: int, bucket_bytes: int | None, start: Sequence[Bucket] = _ONE_BUCKET
+) -> str:
+    """Store the directory that grows from ``start`` and the buckets of these rows, and return their folder."""
+    with new_version(rows.sparkSession, location) as folder:
+        planned = _directory_table(rows, key_bits, bucket_bytes, start).fillna({"version": posixpath.basename(folder)})
+        directory = write_table(planned, f"{folder}/directory")
+        write_compact(_chain(_with_bucket(rows, directory)), f"{folder}/entries")
+    return folder
+
+
 @dataclass(frozen=True)
 class HashIndex:
     """A stored index of texts, which are equal only if all their bytes are.
@@ -128,6 +187,7 @@ class HashIndex:
     columns, whatever their names, come back from :meth:`survivors` unchanged.
     """
 
+    location: str
     directory: DataFrame
     entries: DataFrame
 
@@ -140,19 +200,39 @@ class HashIndex:
         A bucket is overfull above ``bucket_bytes``; by default each shuffle task owns a few. Fewer
         ``key_bits`` make longer chains, never other results.
         """
-        spark = docs.sparkSession
-        # The text is stored once, as the content; the row only remembers whether it was null.
-        fields = (F.left("text", F.lit(0)).alias(name) if name == "text" else quoted(name) for name in docs.columns)
-        rows = _keyed(docs, key_bits, F.struct(*fields).alias("row"))
-        with new_version(spark, location or new_workspace(spark)) as folder:
-            directory = write_table(_directory_table(rows, key_bits, bucket_bytes), f"{folder}/directory")
-            return cls(directory, write_compact(_chain(_with_bucket(rows, directory)), f"{folder}/entries"))
+        spark, rows = docs.sparkSession, _keyed_rows(docs, key_bits)
+        return cls._read(spark, _write_version(rows, location or new_workspace(spark), key_bits, bucket_bytes))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "HashIndex":
         """The newest finished index at a location."""
-        folder = latest_version(spark, location, "hash index")
-        return cls(spark.read.parquet(f"{folder}/directory"), spark.read.parquet(f"{folder}/entries"))
+        return cls._read(spark, latest_version(spark, location, "hash index"))
+
+    @classmethod
+    def _read(cls, spark: SparkSession, folder: str) -> "HashIndex":
+        location, directory = posixpath.dirname(folder), spark.read.parquet(f"{folder}/directory")
+        versions = directory.agg(F.collect_set("version")).first()[0]
+        entries = spark.read.parquet(*(f"{location}/{version}/entries" for version in versions))
+        if len(versions) > 1:
+            current = directory.where("slot = bucket").select("bucket", "version")
+            entries = entries.join(F.broadcast(current), current.columns, "left_semi")
+        return cls(location, directory, entries)
+
+    def insert(self, docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> "HashIndex":
+        """The index with these documents added, stored as the next version. This one stays readable.
+
+        The result answers like an index built from all rows at once, so a row inserted twice counts twice.
+        Buckets that grow beyond ``bucket_bytes`` are split. Other columns than the indexed ones are refused.
+        """
+        columns = self.entries.select("row.*").columns
+        if sorted(columns) != sorted(docs.columns):
+            raise SchemaError(f"the index holds the columns {', '.join(columns)}, not {', '.join(docs.columns)}")
+        key_bits = self.directory.first().key_bits
+        added = _keyed_rows(docs.select(*map(quoted, columns)), key_bits)
+        touched = F.broadcast(_with_bucket(added, self.directory).select("bucket").distinct())
+        rows = _unchained(self.entries.join(touched, "bucket", "left_semi")).unionByName(added)
+        folder = _write_version(rows, self.location, key_bits, bucket_bytes, _stored_buckets(self.directory))
+        return self._read(docs.sparkSession, folder)
 
     def decisions(self) -> DataFrame:
         """For every indexed row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""

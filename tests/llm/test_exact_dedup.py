@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from stayscope.errors import SchemaError
 from stayscope.llm.exact_dedup import Bucket, HashIndex, plan_directory
 from tests.comparison import physical_plan
 from tests.llm.corpora import prose, table, with_clashing
@@ -53,6 +54,32 @@ def test_a_stored_index_spreads_a_hot_text_and_answers_for_new_documents(spark,
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(index.decisions()))
 
 
+def test_inserting_in_batches_answers_like_building_at_once(spark):
+    rows = odd_rows()
+    random.Random(2).shuffle(rows)
+    batches = [[], rows[:100], rows[100:] + rows[:50], rows[:2], []]
+    first, *later = (with_clashing(table(spark, batch), "version", "row") for batch in batches)
+    index, depths = HashIndex.build(first, key_bits=7), []
+    for docs in later:
+        index = index.insert(docs, bucket_bytes=20_000)
+        depths.append(index.directory.first().global_depth)
+    whole = HashIndex.build(with_clashing(table(spark, sum(batches, [])), "version", "row"))
+    assert depths == sorted(depths) and depths[0] > 0
+    assert Counter(index.decisions().collect()) == Counter(whole.decisions().collect())
+    assert Counter(index.survivors().collect()) == Counter(whole.survivors().collect())
+
+
+def test_an_insert_rewrites_only_its_own_buckets_and_leaves_the_old_version_readable(spark, output):
+    before = HashIndex.build(table(spark, [(number, f"text {number}") for number in range(900)]), output)
+    before.insert(table(spark, [(1000, "text 4")]))
+    after = HashIndex.open(spark, output)
+    (_, untouched), (_, rewritten) = sorted(after.entries.groupBy("version").count().collect())
+    assert untouched + rewritten == 901 and rewritten < 40
+    assert [index.find(table(spark, [(1, "text 4")])).first().keep_id for index in (before, after)] == [4, 1000]
+    with pytest.raises(SchemaError, match="holds the columns doc_id, text"):
+        after.insert(with_clashing(table(spark, [])))
+
+
 def test_an_empty_table_gives_an_empty_index(spark):
     index = HashIndex.build(table(spark, []))
     assert index.decisions().collect() == index.survivors().collect() == []
