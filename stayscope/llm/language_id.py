@@ -13,12 +13,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.errors import TrainingDataError
 from stayscope.llm.arrays import GOLDEN, mix, offsets_of, owners_of, part_sums
 from stayscope.llm.frames import Columns, count_in_tasks, settle, valid_text, with_computed
+from stayscope.llm.parameters import parameter_table, read_parameters
+from stayscope.sources.outputs import publish, read_output
 from stayscope.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -114,6 +116,17 @@ class LanguageFilters:
         )
         return cls(tuple(row.lang for row in totals), _set_cells(members, len(totals), settings), settings)
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the filters as the newest version at a location."""
+        arrays = {"languages": np.array(self.languages, str), "cells": self.cells}
+        publish({"filters": parameter_table(spark, self.settings, arrays)}, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageFilters":
+        """The filters last saved at a location."""
+        settings, arrays = read_parameters(read_output(spark, location, "filters"), FilterSettings)
+        return cls(tuple(arrays["languages"].tolist()), arrays["cells"], settings)
+
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram that it was never given."""
         filled = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.cells])

@@ -13,14 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import quoted
 from stayscope.llm.arrays import list_array, offsets_of, part_sums
 from stayscope.llm.context_mixing import END, MixingModel, MixingSettings
 from stayscope.llm.frames import Columns, count_in_tasks, settle, text_or_empty, with_computed
+from stayscope.llm.parameters import parameter_table, read_parameters
 from stayscope.llm.words import Words
+from stayscope.sources.outputs import latest_version, publish, read_stored
 
 HEAD_WORDS = 1 << 18
 
@@ -70,6 +72,24 @@ class LanguageModel:
         mixing = MixingModel.fit(counts.where("event IS NOT NULL"), settings)
         return cls(vocabulary, head, tokens, distinct_tokens, mixing)
 
+    def save(self, location: str) -> None:
+        """Store the model as the newest version at a location. The vocabulary is written by the executors."""
+        spark, mixing = self.vocabulary.sparkSession, self.mixing
+        arrays = {"counts": mixing.counts, "weights": mixing.weights, "corrections": mixing.corrections}
+        arrays["totals"] = np.array([self.tokens, self.distinct_tokens])
+        head = spark.createDataFrame(self.head)
+        parameters = parameter_table(spark, mixing.settings, arrays)
+        publish({"vocabulary": self.vocabulary, "head": head, "parameters": parameters}, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
+        """The model last saved at a location."""
+        folder = latest_version(spark, location, "language model")
+        settings, arrays = read_parameters(read_stored(spark, f"{folder}/parameters"), MixingSettings)
+        vocabulary, head = (read_stored(spark, f"{folder}/{name}") for name in ("vocabulary", "head"))
+        tokens, distinct_tokens = arrays.pop("totals").tolist()
+        return cls(vocabulary, head.toArrow(), tokens, distinct_tokens, MixingModel(settings, **arrays))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace each whole ``text`` by its scores.
 

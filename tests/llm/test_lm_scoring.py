@@ -62,6 +62,21 @@ def test_held_out_text_costs_little_and_every_learned_part_helps(spark, model):
     assert costs == sorted(costs)
 
 
+def test_a_text_costs_the_sum_of_its_events(model):
+    texts = pa.array([TRAINING[0], "", TRAINING[0] * 3, "\U0001f600"])
+    events, offsets = SMALL.events(texts)
+    bits, sizes = model.mixing.cost_of_texts(texts)
+    assert bits == pytest.approx(np.add.reduceat(model.mixing.cost_in_bits(events), offsets[:-1]))
+    assert sizes.tolist() == np.diff(offsets).tolist()
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, output):
+    model.save(output)
+    loaded, docs = LanguageModel.load(spark, output), table(spark, enumerate(TRAINING[-8:]))
+    assert loaded.mixing.settings == SMALL
+    assert sorted(loaded.score(docs).collect()) == [pytest.approx(row) for row in sorted(model.score(docs).collect())]
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = LanguageModel.fit(table(spark, []), SMALL)
     row = untrained.score(table(spark, [(1, "a b")])).first()
