@@ -53,19 +53,23 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(dict(columns), schema=schema)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch by the bytes in ``text``, plus those that a column ``extra_bytes`` declares."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
     if "extra_bytes" in batch.schema.names:
         sizes = sizes + batch["extra_bytes"].fill_null(0).to_numpy()
-    for rows in bounded_slices(sizes, SLICE_BYTES):
+    for rows in bounded_slices(sizes, slice_bytes):
         yield batch[rows]
         # Workers are reused, and Arrow would keep what one operator has freed from all later ones.
         pa.default_memory_pool().release_unused()
 
 
 def with_computed(
-    frame: DataFrame, inputs: Sequence[Column | str], compute: Callable[[pa.RecordBatch], Columns], outputs: str
+    frame: DataFrame,
+    inputs: Sequence[Column | str],
+    compute: Callable[[pa.RecordBatch], Columns],
+    outputs: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the ``outputs`` that ``compute`` gives for slices of the ``inputs``, one of which is ``text``.
 
@@ -75,7 +79,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in text_slices(pa.RecordBatch.from_struct_array(batch)):
+            for rows in text_slices(pa.RecordBatch.from_struct_array(batch), slice_bytes):
                 yield as_batch(compute(rows), schema).to_struct_array()
 
     # The mark keeps Catalyst from running the function a second time for a filter on its result.
@@ -85,7 +89,9 @@ def with_computed(
     return frame.withColumn(result, computed).withColumns(fields).drop(result)
 
 
-def count_in_tasks(texts: DataFrame, count: Callable[[pa.RecordBatch], Iterable[Columns]], keys: str) -> DataFrame:
+def count_in_tasks(
+    texts: DataFrame, count: Callable[[pa.RecordBatch], Iterable[Columns]], keys: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add up by ``keys``, the last of which is an integer, the counts ``n`` that ``count`` gives for slices of texts.
 
     A task merges the counts of its slices before it hands them on, as long as they are few enough.
@@ -104,7 +110,7 @@ def count_in_tasks(texts: DataFrame, count: Callable[[pa.RecordBatch], Iterable[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for rows in (rows for batch in batches for rows in text_slices(batch)):
+        for rows in (rows for batch in batches for rows in text_slices(batch, slice_bytes)):
             held += [as_batch(counts, schema) for counts in count(rows)]
             if sum(map(len, held)) > 2 * _HELD_COUNTS:
                 held = list(merged(held))

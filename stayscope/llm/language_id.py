@@ -28,6 +28,9 @@ MAX_LANGUAGES = 512
 # The filters are broadcast. Beyond this size they fill up instead of growing, which the correction allows for.
 MAX_FILTER_BYTES = 32 << 20
 
+# N-gram arrays are some sixty times the text. Prediction shares nothing between texts, so its slices can fit the cache.
+_COUNT_SLICE_BYTES = 1 << 20
+_PREDICT_SLICE_BYTES = 128 << 10
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -100,7 +103,7 @@ class LanguageFilters:
                     yield {"lang": pa.repeat(language, len(counts)), "ngram": mix(hashes).view(np.int64), "n": counts}
 
         labelled = docs.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
-        counts = settle(count_in_tasks(labelled, count_ngrams, "lang string, ngram bigint"))
+        counts = settle(count_in_tasks(labelled, count_ngrams, "lang string, ngram bigint", _COUNT_SLICE_BYTES))
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
         totals = totals.take(MAX_LANGUAGES + 1)
         if len(totals) > MAX_LANGUAGES:
@@ -150,7 +153,7 @@ class LanguageFilters:
             shares = np.column_stack([shares, np.zeros(len(rows))])
             return {"lang_pred": pa.array(names).take(shares.argmax(axis=1)), "score": shares.max(axis=1)}
 
-        return with_computed(docs, [valid_text()], decide, "lang_pred string, score double")
+        return with_computed(docs, [valid_text()], decide, "lang_pred string, score double", _PREDICT_SLICE_BYTES)
 
 
 def _set_cells(members: DataFrame, languages: int, settings: FilterSettings) -> np.ndarray:
