@@ -5,10 +5,12 @@ wildcards from the start; segments that are rare under their parent become the w
 Sibling branches whose labels do not differ significantly are merged, as in ``{ads|promo}``, and so
 are their subtrees. A template is rejected if its smoothed share of bad labels is high enough.
 
-Pages are first reduced to counts per path shape, and nothing is ever gathered per host but a
-bounded list of branches, so one host may hold any share of the pages.
+Pages are first reduced to counts per path shape, and siblings to one class per share of bad labels.
+Only the classes of a node are gathered: fewer than a million for a billion labels. So one host may
+hold any share of the pages, in any number of sections.
 """
 
+import heapq
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -29,20 +31,21 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _VARIABLE_PARTS = {r"(?i)\b[0-9a-f]{8}[0-9a-f-]{8,}\b": "{id}", r"[0-9]+": "{n}"}
 _TALLIES = ("pages", "bad", "labelled")
 _NODE = ("host", "template")
+# Every page carries its template, so a branch of more segments is written like ``{ads|+99 more}``.
+_SPELLED_SEGMENTS = 64
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How templates are formed and judged.
 
-    A segment keeps its name if ``least_pages`` pages use it under its parent and it is among the
-    ``most_branches`` most used there. Below ``depth`` segments, the rest of a path is one last segment.
+    A segment keeps its name if ``least_pages`` pages use it under its parent.
+    Below ``depth`` segments, the rest of a path is one last segment.
     Branches stay apart above ``chi_square``, by default the 1 % level. Purity is the share of bad labels
     after adding ``prior_labels`` labels of which ``prior_purity`` are bad; ``block_purity`` rejects.
     """
 
     least_pages: int = 5
-    most_branches: int = 64
     depth: int = 6
     chi_square: float = 6.63
     prior_labels: float = 2.0
@@ -67,12 +70,30 @@ class Branch(NamedTuple):
 def merge_similar(branches: list[Branch], chi_square: float) -> list[Branch]:
     """Merge the two most similar labelled branches until all differ. Without labels there is no evidence to merge."""
     ordered = sorted((b for b in branches if b.labelled), key=lambda b: (b.bad / b.labelled, b.segments))
-    while len(ordered) > 1:
-        distance, at = min((left.distance(right), at) for at, (left, right) in enumerate(pairwise(ordered)))
-        if distance > chi_square:
-            break
-        ordered[at : at + 2] = [Branch(*(left + right for left, right in zip(*ordered[at : at + 2])))]
-    return ordered + [branch for branch in branches if not branch.labelled]
+    # Neighbours merge into runs. Each run is known by where it starts, and has its labels and its end.
+    labels = [branch._replace(segments=()) for branch in ordered]
+    ends = {start: start + 1 for start in range(len(ordered))}
+    before = {end: start for start, end in ends.items()}
+
+    def pair(left: int, right: int) -> tuple[float, int, int, int]:
+        return labels[left].distance(labels[right]), left, right, ends[right]
+
+    pairs = sorted(pair(left, right) for left, right in pairwise(ends))
+    while pairs and pairs[0][0] <= chi_square:
+        _, left, right, end = heapq.heappop(pairs)
+        if ends.get(left) != right or ends.get(right) != end:
+            continue
+        labels[left] = Branch(*(own + other for own, other in zip(labels[left], labels[right])))
+        ends[left], before[end] = ends.pop(right), left
+        if left:
+            heapq.heappush(pairs, pair(before[left], left))
+        if end in ends:
+            heapq.heappush(pairs, pair(left, end))
+    merged = [
+        labels[start]._replace(segments=tuple(segment for branch in ordered[start:end] for segment in branch.segments))
+        for start, end in ends.items()
+    ]
+    return merged + [branch for branch in branches if not branch.labelled]
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -109,33 +130,59 @@ def _tallied(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend the ``template`` of each shape by the branch that its segment at this level belongs to."""
+def _merge_classes(siblings: DataFrame, chi_square: float) -> DataFrame:
+    """For each node and ``share`` of bad labels, the ``first`` segment and the ``size`` of the branch that it joins.
 
-    @F.pandas_udf("map<string, string>")
-    def branch_names(siblings: pd.Series) -> pd.Series:
-        def names(children: list[dict]) -> dict[str, str]:
-            branches = [Branch((child["segment"],), int(child["bad"]), int(child["labelled"])) for child in children]
-            return {
-                segment: "{" + "|".join(sorted(branch.segments)) + "}" if len(branch.segments) > 1 else segment
-                for branch in merge_similar(branches, settings.chi_square)
-                for segment in branch.segments
-            }
-
-        return siblings.map(names)
+    Siblings with the same share are at distance 0 and merge before any others, so adding them up changes nothing.
+    """
 
-    shapes = shapes.withColumn("segment", F.col("segments")[level])
-    place = F.row_number().over(Window.partitionBy(*_NODE).orderBy(F.desc("pages"), "segment"))
-    nodes = (
-        _tallied(shapes, *_NODE, "segment")
-        .where(F.col("pages") >= settings.least_pages)
-        .withColumn("place", place)
-        .where(F.col("place") <= settings.most_branches)
+    @F.pandas_udf("array<struct<share: double, first: string, size: bigint>>")
+    def merge(nodes: pd.Series) -> pd.Series:
+        def of_node(classes: list[dict]) -> list[dict]:
+            by_first, found = {row["first"]: row for row in classes}, []
+            branches = [Branch((row["first"],), int(row["bad"]), int(row["labelled"])) for row in classes]
+            for branch in merge_similar(branches, chi_square):
+                members = [by_first[first] for first in branch.segments]
+                whole = {"first": min(branch.segments), "size": sum(int(row["size"]) for row in members)}
+                found += [{"share": row["share"]} | whole for row in members]
+            return found
+
+        return nodes.map(of_node)
+
+    totals = {"first": F.min("segment"), "size": F.count("*"), "bad": F.sum("bad"), "labelled": F.sum("labelled")}
+    return (
+        siblings.where("labelled > 0")
+        .groupBy(*_NODE, "share")
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .groupBy(*_NODE)
-        .agg(branch_names(F.collect_list(F.struct("segment", "bad", "labelled"))).alias("names"))
+        .agg(F.collect_list(F.struct("share", *totals)).alias("classes"))
+        .select(*_NODE, F.inline(merge("classes")))
+    )
+
+
+def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The name of the ``branch`` of each node's every ``segment`` that enough pages use."""
+    siblings = _tallied(shapes, *_NODE, "segment").where(F.col("pages") >= settings.least_pages)
+    siblings = settle(siblings.withColumn("share", F.try_divide("bad", "labelled")))
+    members = look_up(siblings, _merge_classes(siblings, settings.chi_square), [*_NODE, "share"], ["segment"])
+
+    is_long = F.col("size") > _SPELLED_SEGMENTS
+    together = Window.partitionBy(*_NODE, F.when(~is_long, F.col("first")).otherwise(F.col("segment")))
+    spelled = F.array_join(F.sort_array(F.collect_list("segment").over(together)), "|")
+    name = (
+        F.when(is_long, F.format_string("{%s|+%d more}", "first", F.col("size") - 1))
+        .when(F.col("size") > 1, F.format_string("{%s}", spelled))
+        .otherwise(F.col("segment"))
     )
-    template = F.concat_ws("/", "template", F.coalesce(F.try_element_at("names", "segment"), F.lit(WILDCARD)))
-    return look_up(shapes, nodes, _NODE, ["shape"]).withColumn("template", template).drop("segment", "names")
+    return members.select(*_NODE, "segment", name.alias("branch"))
+
+
+def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+    """Extend the ``template`` of each shape by the branch that its segment at this level belongs to."""
+    shapes = shapes.withColumn("segment", F.col("segments")[level])
+    named = look_up(shapes, _branch_names(shapes, settings), [*_NODE, "segment"], ["shape"])
+    template = F.concat_ws("/", "template", F.coalesce("branch", F.lit(WILDCARD)))
+    return named.withColumn("template", template).drop("segment", "branch")
 
 
 def learn_templates(pages: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
