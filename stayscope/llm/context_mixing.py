@@ -9,6 +9,9 @@ An *event* is a byte with the bytes before it. All occurrences of an event get t
 so the model works on distinct events with their counts, and a corpus is reduced to those first.
 The slots are sums over the whole corpus. The mixer and the map learn online, in parallel on
 disjoint shares of all events, and are then averaged.
+
+Slots are unchecked, so they serve only while the events are too few to crowd them. Beyond that the
+counts stay on the cluster: contexts are hashed to shares, and within a share each has its own counts.
 """
 
 import math
@@ -19,21 +22,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.arrays import byte_view, mix, octets, offsets_of, part_sums, ranges
-from stayscope.llm.frames import arrow_schema, as_batch
+from stayscope.llm.arrays import byte_view, list_array, mix, octets, offsets_of, part_sums, ranges, runs
+from stayscope.llm.frames import arrow_schema, as_batch, settle
 
 # Ends every text, and stands for the bytes before its start.
 END = b"\n"
 
 _EVENTS_PER_TASK = 1 << 20
+_LOOKUPS_PER_TASK = 1 << 19
 _EVENTS_PER_STEP = 2048
 _EVENTS_PER_UPDATE = 256
 _EVENT_PARTS = 13
+# An event takes at most eight slots of an order, so this leaves half of the longest order's free.
+_SLOTS_PER_EVENT = 16
+# Shorter contexts have at most 65,536 counts, which every share gets.
+_LONG_ORDER = 2
 _SUMS_PER_SHARD = 1 << 18
 _SHARDS = "shard int, sums binary"
+_COSTS = "event bigint, cost double"
 _CONFIDENCES = 8
 _MAP_BUCKETS = 24
 _PRIOR_COUNT = np.float32(0.25)
@@ -48,7 +57,7 @@ _PLACES = np.hstack([_DECISIONS[:, :4], 16 + (np.arange(256)[:, None] & 0xF0) +
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The context lengths in bytes, rising and at most 7; the most slots per order; the mixer's step size."""
+    """The context lengths in bytes, rising and at most 7; the most slots broadcast per order; the mixer's step size."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
     slot_bits: int = 21
@@ -63,6 +72,10 @@ class MixingSettings:
         """The slots of each order. Short contexts are few and need fewer."""
         return 1 << np.minimum(14 + 2 * np.array(self.orders), self.slot_bits)
 
+    def has_room_for(self, distinct_events: int) -> bool:
+        """Whether so many events leave the slots uncrowded."""
+        return _SLOTS_PER_EVENT * distinct_events <= self.table_sizes[-1]
+
     def events(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The event of every byte and of each text's end, and the offsets between the texts."""
         history = self.orders[-1]
@@ -138,18 +151,17 @@ class MixingModel:
     def cost_of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cost in bits and its number of events. An event that repeats is predicted once."""
         events, offsets = self.settings.events(texts)
-        parts, costs = (events % _EVENT_PARTS).astype(np.uint8), np.empty(len(events))
-        # Repeats are found for a part of the events at a time, which keeps the hash table small.
-        for part in range(_EVENT_PARTS):
-            places = np.flatnonzero(parts == part)
-            coded = pc.dictionary_encode(events[places])
-            costs[places] = self.cost_in_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-        return part_sums(costs, offsets, float), np.diff(offsets)
+        return part_sums(_once_each(events, self.cost_in_bits), offsets, float), np.diff(offsets)
+
+    def _seen(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each event's byte, and the zeros and ones that were counted, indexed by order, event and bit."""
+        byte, slots = self.settings.slots(events)
+        return byte, self.counts.take(slots, axis=0)
 
     def _predict(self, events: np.ndarray, leave_out: bool = False) -> _Prediction:
         """Predict all bits. ``leave_out`` takes the occurrence itself from the counts, as if it were new."""
-        byte, slots = self.settings.slots(events)
-        bits, counts = _BITS[byte], self.counts.take(slots, axis=0)
+        byte, counts = self._seen(events)
+        bits = _BITS[byte]
         zeros, ones = counts[..., 0] + _PRIOR_COUNT, counts[..., 1] + _PRIOR_COUNT
         if leave_out:
             zeros, ones = zeros - (1 - bits), ones - bits
@@ -190,6 +202,155 @@ class MixingModel:
         return change
 
 
+class _Tally(NamedTuple):
+    """One order's contexts, each followed by a byte, in rising order, and the sum of the counts before each."""
+
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, occurrences: np.ndarray) -> "_Tally":
+        order = np.argsort(keys)
+        starts, _ = runs(keys[order])
+        return cls(keys[order[starts]], offsets_of(occurrences[order])[np.append(starts, len(keys))])
+
+    def bit_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and ones by key and bit. Each bit halves the range of bytes that may still follow the context."""
+        keys, inverse = np.unique(keys, return_inverse=True)
+        low = self.before[self.keys.searchsorted(keys & ~0xFF)]
+        high = self.before[self.keys.searchsorted(keys | 0xFF, "right")]
+        counts = np.empty((len(keys), 8, 2), np.float32)
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle, is_one = self.before[self.keys.searchsorted((keys >> shift | 1) << shift)], keys >> shift & 1
+            counts[:, bit, 0], counts[:, bit, 1] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts[inverse]
+
+
+class _ShareModel(MixingModel):
+    """The model for the contexts of one share. Its ``counts`` are a tally per order."""
+
+    def _seen(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = [_keys(self.settings, events, order) for order in self.settings.orders]
+        return keys[0] & 0xFF, np.stack([tally.bit_counts(own) for tally, own in zip(self.counts, keys)])
+
+    def with_share(self, events: np.ndarray, occurrences: np.ndarray) -> "_ShareModel":
+        """Add the long orders' tallies to those of the short ones."""
+        orders = self.settings.orders[len(self.counts) :]
+        tallies = [_Tally.of(_keys(self.settings, events, order), occurrences) for order in orders]
+        return replace(self, counts=self.counts + tallies)
+
+
+@dataclass(frozen=True)
+class FrequentCosts:
+    """The most frequent ``events`` in rising order, with their ``costs`` in bits."""
+
+    settings: MixingSettings
+    events: np.ndarray
+    costs: np.ndarray
+
+    def cost_of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The cost in bits of each text's frequent events, its number of events, and the list of its other events."""
+        events, offsets = self.settings.events(texts)
+        costs = _once_each(events, self._cost_or_nan)
+        rare = np.flatnonzero(np.isnan(costs))
+        costs[rare] = 0
+        return part_sums(costs, offsets, float), np.diff(offsets), list_array(events[rare], rare.searchsorted(offsets))
+
+    def _cost_or_nan(self, events: np.ndarray) -> np.ndarray:
+        if not len(self.events):
+            return np.full(len(events), np.nan)
+        places = self.events[:-1].searchsorted(events)
+        return np.where(self.events[places] == events, self.costs[places], np.nan)
+
+
+@dataclass(frozen=True)
+class JoinedModel:
+    """The model of a corpus that would crowd the slots. Its counts are the stored table of ``event`` and ``n``."""
+
+    settings: MixingSettings
+    events: DataFrame
+    weights: np.ndarray
+    corrections: np.ndarray
+
+    @classmethod
+    def fit(cls, events: DataFrame, settings: MixingSettings = MixingSettings()) -> "JoinedModel":
+        """Learn as :meth:`MixingModel.fit` does, from counts that no two contexts share."""
+        events, distinct = events.select("event", "n"), events.count()
+        model = _ShareModel.untrained(settings, _short_tallies(settings, events))
+
+        def learn(share: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+            return model.with_share(share, occurrences)._learn(share, occurrences) * (len(share) / distinct)
+
+        shares = _by_context(settings, events, math.ceil(distinct / _EVENTS_PER_TASK))
+        learned = model._moved(_summed(shares, learn, model.weights.size + model.corrections.size))
+        return cls(settings, events, learned.weights, learned.corrections)
+
+    def costs(self, asked: DataFrame) -> DataFrame:
+        """The ``cost`` in bits of each distinct ``event`` of a stored table, seen in training or not."""
+        model = _ShareModel(self.settings, _short_tallies(self.settings, self.events), self.weights, self.corrections)
+        schema = arrow_schema(_COSTS)
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                events, occurrences = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+                wanted, counted = events[occurrences == 0], occurrences > 0
+                costs = model.with_share(events[counted], occurrences[counted]).cost_in_bits(wanted)
+                yield as_batch({"event": wanted, "cost": costs}, schema)
+
+        both = self.events.unionByName(asked.selectExpr("event", "0L AS n"))
+        tasks = math.ceil(both.count() / _LOOKUPS_PER_TASK)
+        return _by_context(self.settings, both, tasks).mapInArrow(predict, _COSTS)
+
+    def frequent_costs(self) -> FrequentCosts:
+        """The costs worth broadcasting: no more than an order has slots. They spare a join and change no score."""
+        bands = self.events.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+        least_frequent, held = math.inf, 0
+        for _, least, band_events in sorted(bands, reverse=True):
+            held += band_events
+            least_frequent = least if held <= 1 << self.settings.slot_bits else least_frequent
+        head = self.costs(self.events.where(F.col("n") >= least_frequent)).toArrow().sort_by("event")
+        return FrequentCosts(self.settings, head["event"].to_numpy(), head["cost"].to_numpy())
+
+
+def _once_each(events: np.ndarray, cost: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The cost of every event, asked once for each distinct one."""
+    parts, costs = (events % _EVENT_PARTS).astype(np.uint8), np.empty(len(events))
+    # Repeats are found for a part of the events at a time, which keeps the hash table small.
+    for part in range(_EVENT_PARTS):
+        places = np.flatnonzero(parts == part)
+        coded = pc.dictionary_encode(events[places])
+        costs[places] = cost(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    return costs
+
+
+def _keys(settings: MixingSettings, events: np.ndarray, order: int) -> np.ndarray:
+    """Each event's context of that order, with its byte in the lowest eight bits."""
+    history = settings.orders[-1]
+    return (events & (1 << 8 * history) - 1) >> 8 * (history - order) << 8 | events >> 8 * history & 0xFF
+
+
+def _shortened(settings: MixingSettings, order: int) -> Column:
+    """``event`` with zeros for the bytes that lie before a context of that order."""
+    return F.col("event").bitwiseAND(-1 << 8 * (settings.orders[-1] - order))
+
+
+def _short_tallies(settings: MixingSettings, events: DataFrame) -> list[_Tally]:
+    def tally(order: int) -> _Tally:
+        sums = events.groupBy(_shortened(settings, order)).agg(F.sum("n")).toArrow()
+        return _Tally.of(_keys(settings, sums[0].to_numpy(), order), sums[1].to_numpy())
+
+    return [tally(order) for order in settings.orders if order < _LONG_ORDER]
+
+
+def _by_context(settings: MixingSettings, events: DataFrame, tasks: int) -> DataFrame:
+    """Deal events by their shortest long context, so that a share has all counts of every longer one as well."""
+    history, tasks = settings.orders[-1], max(1, tasks)
+    order = next((order for order in settings.orders if order >= _LONG_ORDER), history)
+    context = _shortened(settings, order).bitwiseAND((1 << 8 * history) - 1)
+    return events.repartitionById(tasks, F.pmod(F.hash(context), F.lit(tasks)))
+
+
 def _count_bits(settings: MixingSettings, events: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
     counts = np.zeros(2 * settings.table_sizes.sum())
     for start in range(0, len(events), _EVENTS_PER_STEP):

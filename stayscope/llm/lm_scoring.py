@@ -3,7 +3,7 @@
 Both see the same tokens: the words with A-Z lower-cased, and then an end. One pass over the training
 texts counts their words and their byte events; that table grows with the corpus and stays on the
 cluster. Scoring is one more pass. A bounded head of the vocabulary travels with it, and only the
-rarer words are joined to their counts.
+rarer words are joined to their counts. So it is with the events, once they outgrow the slots.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import quoted
 from stayscope.llm.arrays import list_array, offsets_of, part_sums
-from stayscope.llm.context_mixing import END, MixingModel, MixingSettings
+from stayscope.llm.context_mixing import END, JoinedModel, MixingModel, MixingSettings
 from stayscope.llm.frames import Columns, count_in_tasks, settle, text_or_empty, with_computed
 from stayscope.llm.parameters import parameter_table, read_parameters
 from stayscope.llm.words import Words
@@ -39,7 +39,7 @@ class LanguageModel:
     head: pa.Table
     tokens: int
     distinct_tokens: int
-    mixing: MixingModel
+    mixing: MixingModel | JoinedModel
 
     @classmethod
     def fit(
@@ -69,17 +69,21 @@ class LanguageModel:
             least_in_head = least if distinct_tokens <= head_words else least_in_head
         in_head = (F.col("n") >= least_in_head) & (F.octet_length("word") <= _LONGEST_HEAD_WORD)
         head = vocabulary.where(in_head | (F.col("word") == END)).toArrow()
-        mixing = MixingModel.fit(counts.where("event IS NOT NULL"), settings)
+        events = counts.where("event IS NOT NULL")
+        mixing = (MixingModel if settings.has_room_for(events.count()) else JoinedModel).fit(events, settings)
         return cls(vocabulary, head, tokens, distinct_tokens, mixing)
 
     def save(self, location: str) -> None:
         """Store the model as the newest version at a location. The vocabulary is written by the executors."""
         spark, mixing = self.vocabulary.sparkSession, self.mixing
-        arrays = {"counts": mixing.counts, "weights": mixing.weights, "corrections": mixing.corrections}
+        arrays = {"weights": mixing.weights, "corrections": mixing.corrections}
         arrays["totals"] = np.array([self.tokens, self.distinct_tokens])
-        head = spark.createDataFrame(self.head)
-        parameters = parameter_table(spark, mixing.settings, arrays)
-        publish({"vocabulary": self.vocabulary, "head": head, "parameters": parameters}, location)
+        tables = {"vocabulary": self.vocabulary, "head": spark.createDataFrame(self.head)}
+        if isinstance(mixing, JoinedModel):
+            tables["events"] = mixing.events
+        else:
+            arrays["counts"] = mixing.counts
+        publish(tables | {"parameters": parameter_table(spark, mixing.settings, arrays)}, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
@@ -88,7 +92,11 @@ class LanguageModel:
         settings, arrays = read_parameters(read_stored(spark, f"{folder}/parameters"), MixingSettings)
         vocabulary, head = (read_stored(spark, f"{folder}/{name}") for name in ("vocabulary", "head"))
         tokens, distinct_tokens = arrays.pop("totals").tolist()
-        return cls(vocabulary, head.toArrow(), tokens, distinct_tokens, MixingModel(settings, **arrays))
+        if "counts" in arrays:
+            mixing = MixingModel(settings, **arrays)
+        else:
+            mixing = JoinedModel(settings, read_stored(spark, f"{folder}/events"), **arrays)
+        return cls(vocabulary, head.toArrow(), tokens, distinct_tokens, mixing)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace each whole ``text`` by its scores.
@@ -110,6 +118,8 @@ class LanguageModel:
             .groupBy("number")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
         )
+        if isinstance(self.mixing, JoinedModel):
+            measured = self._with_rare_events(measured)
         log_total = math.log10(self.tokens + self.distinct_tokens + 1)
         return measured.join(rare, "number", "left").select(
             "row.*",
@@ -121,19 +131,27 @@ class LanguageModel:
             F.expr("bits / n_bytes").alias("bits_per_byte"),
         )
 
+    def _with_rare_events(self, measured: DataFrame) -> DataFrame:
+        """Add to ``bits`` the costs of the events that were not broadcast."""
+        events = measured.select("number", F.explode("rare_events").alias("event"))
+        costs = self.mixing.costs(settle(events.select("event").distinct()))
+        sums = settle(events.join(costs, "event").groupBy("number").agg(F.sum("cost").alias("rare_bits")))
+        return measured.join(sums, "number", "left").withColumn("bits", F.expr("bits + nvl(rare_bits, 0)"))
+
     def _measure(self, rows: DataFrame) -> DataFrame:
         """Everything that needs no join. What is broadcast is bounded by ``head_words`` and the slots per order."""
         spellings = self.head["word"].combine_chunks().cast(pa.large_binary())
         # A word outside the head is looked up at -1, and adds nothing here.
         log_counts = np.append(np.log10(self.head["n"].to_numpy() + 1), 0)
-        end, settings = pc.index(spellings, END).as_py(), self.mixing.settings
-        parameters = self.mixing.counts, self.mixing.weights, self.mixing.corrections
+        end, is_joined = pc.index(spellings, END).as_py(), isinstance(self.mixing, JoinedModel)
+        mixing = self.mixing.frequent_costs() if is_joined else self.mixing
+        kind, (settings, *parameters) = type(mixing), vars(mixing).values()
         shared = rows.sparkSession.sparkContext.broadcast((spellings, log_counts, parameters))
 
         def measure(batch: pa.RecordBatch) -> Columns:
             head, logs, learned = shared.value
             words = Words(pc.ascii_lower(batch["text"]))
-            bits, n_bytes = MixingModel(settings, *learned).cost_of_texts(words.joined())
+            costs = kind(settings, *learned).cost_of_texts(words.joined())
             strings = words.strings()
             found = pc.index_in(strings, head).fill_null(-1).to_numpy()
             return {
@@ -141,8 +159,6 @@ class LanguageModel:
                 "n_known": part_sums(found >= 0, words.first) + (end >= 0),
                 "log_counts": part_sums(logs[found], words.first, float) + logs[end],
                 "rare": list_array(strings.filter(found < 0), offsets_of(found < 0)[words.first]),
-                "bits": bits,
-                "n_bytes": n_bytes,
-            }
+            } | dict(zip(("bits", "n_bytes", "rare_events"), costs))
 
-        return with_computed(rows, ["text"], measure, _MEASURES)
+        return with_computed(rows, ["text"], measure, _MEASURES + (", rare_events array<bigint>" if is_joined else ""))

@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayscope.llm import context_mixing
 from stayscope.llm.context_mixing import MixingModel, MixingSettings
 from stayscope.llm.lm_scoring import LanguageModel
 from tests.llm.corpora import ascii_lower, prose, table, with_clashing, words_of
@@ -77,6 +79,32 @@ def test_a_saved_model_gives_the_same_scores(spark, model, output):
     assert sorted(loaded.score(docs).collect()) == [pytest.approx(row) for row in sorted(model.score(docs).collect())]
 
 
+@pytest.mark.parametrize("orders", [(1, 2, 3, 4, 5), (0, 3, 7)])
+def test_contexts_that_outnumber_the_slots_keep_their_own_counts(spark, output, monkeypatch, orders):
+    def decisions(text: str | None):
+        data = b"\n" * 7 + " ".join(tokens_of(text)[:-1]).encode() + b"\n"
+        for at in range(7, len(data)):
+            bits = f"{data[at]:08b}"
+            yield from (([(data[at - order : at], bits[:n]) for order in orders], int(bits[n])) for n in range(8))
+
+    def cost(contexts: list, bit: int) -> float:
+        odds = [math.log((seen[context, bit] + 0.25) / (seen[context, 1 - bit] + 0.25)) for context in contexts]
+        return math.log2(1 + math.exp(-sum(odds) / len(odds)))
+
+    monkeypatch.setattr(context_mixing, "_LOOKUPS_PER_TASK", 2000, raising=False)
+    settings, training = MixingSettings(orders, slot_bits=9), TRAINING[-10:]
+    seen = Counter((context, bit) for text in training for contexts, bit in decisions(text) for context in contexts)
+    LanguageModel.fit(table(spark, enumerate(training)), settings).save(output)
+    loaded, plain = LanguageModel.load(spark, output), MixingModel.untrained(settings, None)
+    assert not np.array_equal(loaded.mixing.weights, plain.weights)
+
+    averaged = replace(loaded, mixing=replace(loaded.mixing, weights=plain.weights, corrections=plain.corrections))
+    texts = [training[0], None, prose(random.Random(-1), 80, "bb"), prose(random.Random(-1), 20, "dd") * 2]
+    found = sorted(averaged.score(table(spark, enumerate(texts))).collect())
+    expected = [sum(cost(*decision) for decision in decisions(text)) * -math.log10(2) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected, rel=1e-4)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = LanguageModel.fit(table(spark, []), SMALL)
     row = untrained.score(table(spark, [(1, "a b")])).first()
