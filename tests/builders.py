@@ -271,3 +271,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "training_log": _redelivered(draw, log),
         "model_registry": registry,
     }
+
+
+NUMERIC_FEATURES = ("price", "months", "plan", "flag", "noise", "constant")
+
+
+def numeric_rows(spark: SparkSession, start: int, end: int) -> DataFrame:
+    """Model-ready rows, made up for the tests, whose label follows the first four features and chance."""
+    features = spark.range(start, end, 1, 2).selectExpr(
+        "string(id) AS customer_id",
+        "hash(id, 1) / 2e9 AS price",
+        "pmod(hash(id, 2), 72) AS months",
+        "pmod(hash(id, 3), 4) AS plan",
+        "pmod(hash(id, 4), 2) AS flag",
+        "hash(id, 5) / 2e9 AS noise",
+        "1 AS constant",
+    )
+    risk = "price - months / 40 + plan * flag / 3 + hash(customer_id) / 1e9"
+    return features.selectExpr("*", f"int({risk} > 0.3) AS churn")
