@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.cleaning import training_label
 from stayscope.functions.expressions import aggregate, named
-from stayscope.models.inputs import laid_out, with_vector
+from stayscope.models.inputs import laid_out, task_count, with_vector
 from stayscope.models.scaler import Scaler
 from stayscope.operators.cleaning import with_row_features
 from stayscope.operators.sampling import SEED
@@ -43,7 +43,7 @@ def cluster_churn_rates(subscribers: DataFrame, clusters: int = CLUSTERS, seed:
         lambda: materialize(aggregate(customers, axes, tallies)),
     )
     size = distinct.count()
-    points = with_vector(scaler.transform(laid_out(distinct, size, axes)), axes)
+    points = with_vector(scaler.transform(laid_out(distinct, task_count(size), axes)), axes)
     customers = with_vector(scaler.transform(customers), axes)
     if size:
         model = KMeans(

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from stayscope.jobs.diagnosis import diagnose_dataset, encode_attributes, select_features
 from stayscope.models.forest import ForestSettings, rank_by_forest
@@ -188,3 +189,10 @@ def test_clusters_are_settled_and_carry_their_churn_rate(spark, awkward_dir):
 
 def test_equal_customers_form_one_cluster(spark, barren_dir):
     assert [row[1:] for row in peer_cluster_scores(spark, barren_dir).collect()] == [(0, 3, 0.0)] * 3
+
+
+def test_clustering_does_not_take_a_task_per_point(spark, awkward_dir, monkeypatch):
+    tasks, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    peer_cluster_scores(spark, awkward_dir)
+    assert tasks == [1]
