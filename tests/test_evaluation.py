@@ -112,3 +112,18 @@ def test_patience_carries_through_a_very_long_run(spark):
         "double(abs(id - 131060)) AS log_loss",
     )
     assert stopping_points(log).collect() == [(1, "tree", 131060, 0.0, 131090)]
+
+
+@pytest.mark.parametrize("tied", ["id % 1000 < 2", "id % 10 < 7"])
+def test_many_scores_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, tied):
+    scores = spark.range(20_000).selectExpr(
+        f"IF({tied}, array(0D, -0D, 0.7D)[id % 3], pmod(hash(id), 9000) / 9000) AS score",
+        "int(hash(id, 1) > 0) AS actual_churn",
+        "IF(id % 7 = 0, NULL, 'tree') AS model",
+    )
+    expected = {row.model: row.asDict() for row in evaluation.quality(scores, ["model"]).collect()}
+    monkeypatch.setattr(evaluation, "_SCORES_PER_TASK", 1000)
+    counts = evaluation.sliced_class_counts(scores, ["model"])
+    assert max(row["count"] for row in counts.groupBy(F.spark_partition_id()).count().collect()) <= 2000
+    found = {row.model: row.asDict() for row in evaluation.quality(scores, ["model"]).collect()}
+    assert found == {model: pytest.approx(figures, abs=1e-12) for model, figures in expected.items()}
