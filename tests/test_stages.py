@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from stayscope.models import boosted
+from stayscope.models import boosted, inputs
 from stayscope.models.inputs import predict
 from tests.builders import NUMERIC_FEATURES, numeric_rows
 from tests.comparison import pairwise_auc
@@ -29,3 +29,32 @@ def test_the_curve_is_exact_and_leaves_no_scores_on_disk(spark, monkeypatch):
         scores = predict(fit.grown.first(iteration), rows, NUMERIC_FEATURES, "p").toPandas()
         loss = -np.log(scores.p.where(scores.churn == 1, 1 - scores.p)).mean()
         assert figures[iteration] == pytest.approx((pairwise_auc(scores.p, scores.churn), loss))
+
+
+def test_more_rows_put_fewer_iterations_on_disk_together(spark, monkeypatch):
+    rows = numeric_rows(spark, 0, 1000).selectExpr("*", "churn AS actual_churn", "'train' AS data_split")
+    fit = boosted.fit_boosted(rows, rows, boosted.BoostedSettings(max_iterations=3), NUMERIC_FEATURES)
+    expected, measure, together = fit.learning_curve(rows).collect(), boosted.staged_quality, []
+    monkeypatch.setattr(boosted, "_SCORES_AT_ONCE", 2000)
+    monkeypatch.setattr(boosted, "staged_quality", lambda *given: together.append(given[2]) or measure(*given))
+    assert fit.learning_curve(rows).collect() == expected
+    assert together == [2, 1]
+
+
+def test_no_copy_of_the_rows_is_on_disk_while_packed_trees_grow(spark, monkeypatch):
+    before, rounds, left = shuffle_files(spark), boosted.Booster.rounds, []
+
+    def watched_rounds(booster, blocks):
+        for grown in rounds(booster, blocks):
+            left.append(shuffle_files(spark) - before)
+            yield grown
+
+    monkeypatch.setattr(inputs, "_FEWEST_ROWS_TO_PACK", 0)
+    monkeypatch.setattr(inputs, "materialize", lambda frame: pytest.fail("the wide rows were stored"))
+    monkeypatch.setattr(boosted.Booster, "rounds", watched_rounds)
+    rows = numeric_rows(spark, 0, 3000)
+    counts = inputs.both_classes(rows, "training")
+    monkeypatch.setattr(boosted, "both_classes", lambda *given: counts)
+    before |= shuffle_files(spark)
+    boosted.fit_boosted(rows, rows.coalesce(1), boosted.BoostedSettings(max_iterations=1), NUMERIC_FEATURES)
+    assert left == [set()]
