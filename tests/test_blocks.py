@@ -1,8 +1,10 @@
 """Blocks of rows that are cached for many passes."""
 
+import gc
+
 import numpy as np
 
-from stayscope.operators.blocks import as_blocks, cached, replaced, spread
+from stayscope.operators.blocks import as_blocks, cached, replaced, spread, summed
 
 
 def total(blocks) -> float:
@@ -17,3 +19,13 @@ def test_cached_blocks_need_no_unpacking_and_survive_the_loss_of_the_cache(spark
         assert total(later) == 4950
         blocks.unpersist(blocking=True)
         assert total(later.unpersist(blocking=True)) == 4950
+
+
+def test_after_a_pass_the_garbage_collector_no_longer_walks_the_libraries(spark):
+    def walks_numpy(_) -> bool:
+        namespace = vars(np)
+        return any(tracked is namespace for tracked in gc.get_objects())
+
+    tasks = spark.sparkContext.parallelize(range(64), 64)
+    assert summed(tasks.map(lambda number: (np.int64(number),))) == (2016,)
+    assert not all(tasks.map(walks_numpy).collect())
