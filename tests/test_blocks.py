@@ -4,7 +4,7 @@ import gc
 
 import numpy as np
 
-from stayscope.operators.blocks import as_blocks, cached, replaced, spread, summed
+from stayscope.operators.blocks import as_blocks, cached, replaced, spread, spread_evenly, summed
 
 
 def total(blocks) -> float:
@@ -29,3 +29,14 @@ def test_after_a_pass_the_garbage_collector_no_longer_walks_the_libraries(spark)
     tasks = spark.sparkContext.parallelize(range(64), 64)
     assert summed(tasks.map(lambda number: (np.int64(number),))) == (2016,)
     assert not all(tasks.map(walks_numpy).collect())
+
+
+def test_short_last_blocks_do_not_unbalance_the_tasks(spark):
+    def blocks(partition):
+        sizes = {0: 50, 50: 2}
+        return [{"partition": partition, "offset": offset, "churn": np.zeros(size)} for offset, size in sizes.items()]
+
+    partitions = 4 * spark.sparkContext.defaultParallelism
+    made = spark.sparkContext.parallelize(range(partitions), partitions).flatMap(blocks)
+    dealt = spread_evenly(made, 52 * partitions, 1).map(lambda block: len(block["churn"]))
+    assert dealt.glom().map(sum).collect() == [4 * 52] * (partitions // 4)
