@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from stayscope.models import boosted, inputs
 from stayscope.models.inputs import predict
+from stayscope.operators import stages
 from tests.builders import NUMERIC_FEATURES, numeric_rows
 from tests.comparison import pairwise_auc
 
@@ -31,6 +33,33 @@ def test_the_curve_is_exact_and_leaves_no_scores_on_disk(spark, monkeypatch):
         assert figures[iteration] == pytest.approx((pairwise_auc(scores.p, scores.churn), loss))
 
 
+@pytest.mark.parametrize("rows_per_band", [2000, 300, 20])
+def test_ties_and_certain_scores_are_measured_exactly_in_any_number_of_bands(spark, rows_per_band):
+    random = np.random.default_rng(3)
+    scores = random.permutation(np.r_[random.random(900).round(2), np.repeat([0, 0.5, 0.7, 1], 150)])
+    churn = (random.random(1500) < 0.2 + scores / 2).astype("u1")
+    blocks = [
+        {"score": scores[part::3], "churn": churn[part::3], "split": np.zeros(500), "partition": part, "offset": 0}
+        for part in range(3)
+    ]
+    dealt = spark.sparkContext.parallelize(blocks, 2)
+    found = stages.staged_quality(dealt, lambda block: [block["score"]], 1, 1500, rows_per_band)
+    chances = np.where(churn, scores, 1 - scores).clip(stages.PROBABILITY_CLIP, 1 - stages.PROBABILITY_CLIP)
+    expected = {
+        "auc": pairwise_auc(pd.Series(scores), pd.Series(churn)),
+        "log_loss": -np.log(chances).mean(),
+        "accuracy": np.mean((scores > 0.5) == churn),
+        "precision": churn[scores > 0.5].mean(),
+        "recall": np.mean(scores[churn == 1] > 0.5),
+    }
+    assert found == {(0, "train"): pytest.approx(expected, rel=1e-9)}
+
+
+def test_scores_are_not_sorted_before_they_meet_and_a_crowded_one_is_only_counted():
+    bands = stages._banded(np.array([0.9, 0.2, *[0.5] * 1000, 0.1, 0.6]), np.array([0.5, 0.5]))
+    assert [(on_edge, list(others)) for on_edge, others in bands] == [(0, [0.2, 0.1]), (0, []), (1000, [0.9, 0.6])]
+
+
 def test_more_rows_put_fewer_iterations_on_disk_together(spark, monkeypatch):
     rows = numeric_rows(spark, 0, 1000).selectExpr("*", "churn AS actual_churn", "'train' AS data_split")
     fit = boosted.fit_boosted(rows, rows, boosted.BoostedSettings(max_iterations=3), NUMERIC_FEATURES)
