@@ -1,13 +1,16 @@
 """Long tree models, which score a batch of rows at a time, against MLlib's own scores."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
+from stayscope.models import inputs
 from stayscope.models.inputs import predict, with_probability, with_vector
 from stayscope.models.saved_trees import SavedTrees
 from stayscope.models.trees import Node
+from stayscope.plans import scoring, streams
 from tests.builders import NUMERIC_FEATURES, numeric_rows
 from tests.comparison import physical_plan
 
@@ -39,3 +42,19 @@ def test_a_long_model_gives_mllibs_scores_without_walking_row_by_row(spark, save
     scores = both.select("found", "expected").toPandas()
     np.testing.assert_allclose(scores.found, scores.expected, rtol=0, atol=1e-14)
     assert scored.where("months < 0").collect() == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_score_customers,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_raw_customers_get_the_same_predictions_a_batch_at_a_time(spark, awkward_dir, store, query, monkeypatch):
+    expected = sorted(query(spark, awkward_dir, store).collect())
+    monkeypatch.setattr(inputs, "_FEWEST_TREES_TO_BATCH", 1)
+    monkeypatch.setattr(inputs, "with_probability", lambda *given: pytest.fail("rows were scored one by one"))
+    found = sorted(query(spark, awkward_dir, store).collect())
+    assert expected
+    pd.testing.assert_frame_equal(pd.DataFrame(found), pd.DataFrame(expected), rtol=0, atol=1e-14)
