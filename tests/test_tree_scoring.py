@@ -48,6 +48,7 @@ def test_a_long_model_gives_mllibs_scores_without_walking_row_by_row(spark, save
     "query",
     [
         streams.stream_score_customers,
+        scoring.score_new_customers,
     ],
     ids=lambda query: query.__name__,
 )
