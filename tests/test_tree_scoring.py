@@ -49,6 +49,7 @@ def test_a_long_model_gives_mllibs_scores_without_walking_row_by_row(spark, save
     [
         streams.stream_score_customers,
         scoring.score_new_customers,
+        scoring.score_uploaded_files,
     ],
     ids=lambda query: query.__name__,
 )
